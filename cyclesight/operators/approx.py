@@ -29,12 +29,12 @@ def sensor_quantiles(
         aggs += [F.count(v).alias(f"n__{s}"), F.percentile_approx(v, list(quantiles), accuracy).alias(f"q__{s}")]
     wide = df.groupBy(spec.fleet).agg(*aggs)
     rows = F.array(
-        *[F.struct(F.lit(s).alias("sensor"), F.col(f"n__{s}").alias("n"), F.col(f"q__{s}").alias("neg")) for s in spec.sensors]
+        *[F.struct(F.lit(s).alias("sensor"), F.col(f"n__{s}").alias("n"), F.col(f"q__{s}").alias("qs")) for s in spec.sensors]
     )
     out = wide.select(spec.fleet, F.explode(rows).alias("_r")).select(spec.fleet, "_r.*")
     names = [f"p{int(round(q * 100)):02d}" for q in quantiles]
     return out.select(
-        spec.fleet, "sensor", F.col("n").cast("long").alias("n"), *[F.col("q")[i].alias(nm) for i, nm in enumerate(names)]
+        spec.fleet, "sensor", F.col("n").cast("long").alias("n"), *[F.col("qs")[i].alias(nm) for i, nm in enumerate(names)]
     )
 
 
