@@ -134,6 +134,9 @@ def score_rows(X: np.ndarray, feature, threshold, leaf_value, psi: int, chunk: i
             xv = xs[r_idx, np.maximum(f, 0)]
             right = xv > threshold[t_idx, node]
             node = np.where(internal, 2 * node + 1 + right, node)
-        depth = leaf_value[t_idx, node].mean(axis=0)
+        paths = leaf_value[t_idx, node]
+        # Mean path length, taken relative to the first tree so that rows
+        # isolated alike in every tree get exactly that path length.
+        depth = paths[0] + (paths - paths[0]).mean(axis=0)
         out[start : start + chunk] = np.exp2(-depth / denom)
     return out

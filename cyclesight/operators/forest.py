@@ -118,6 +118,7 @@ _TREE_SCHEMA = T.StructType(
     [
         T.StructField("_tree", T.IntegerType()),
         T.StructField("_psi", T.IntegerType()),
+        T.StructField("_s", T.LongType()),
         T.StructField("_feature", T.ArrayType(T.IntegerType())),
         T.StructField("_threshold", T.ArrayType(T.DoubleType())),
         T.StructField("_leaf", T.ArrayType(T.DoubleType())),
@@ -132,7 +133,7 @@ def _fit_pooled(rows, sizes, group, features, n_trees, max_samples, seed, pool_r
     key_fields = [rows.schema[c] for c in group]
     schema = T.StructType([*key_fields, *_TREE_SCHEMA.fields])
 
-    def fit(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         X = _matrix(pdf, features)
         order = canonical_order(X, pdf["_u"].to_numpy())
         m = int(pdf["_m"].iloc[0])
@@ -141,6 +142,7 @@ def _fit_pooled(rows, sizes, group, features, n_trees, max_samples, seed, pool_r
             {
                 "_tree": np.arange(n_trees, dtype=np.int32),
                 "_psi": np.full(n_trees, psi, dtype=np.int32),
+                "_s": np.full(n_trees, max(1, -(-m // ROWS_PER_SCORE_TASK)), dtype=np.int64),
                 "_feature": list(feat),
                 "_threshold": list(thr),
                 "_leaf": list(leaf),
@@ -194,7 +196,7 @@ def _score_salted(rows, sizes, trees, group, features, carry) -> DataFrame:
     salted = rows.join(salts, group).withColumn(
         "_salt", F.pmod(F.xxhash64("_u", *features), F.col("_s")).cast("int")
     )
-    tree_copies = trees.join(salts, group).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)))
+    tree_copies = trees.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_s") - 1).cast("array<int>")))
     schema = _score_schema(rows, carry)
 
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
