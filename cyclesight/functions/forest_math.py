@@ -42,6 +42,51 @@ def canonical_order(X: np.ndarray, tiebreak: np.ndarray | None = None) -> np.nda
     return np.lexsort(keys)
 
 
+def _choose_splits(X, rows_sorted, starts, g_of_row, counts, may_split: bool, rng, tries: int = 4):
+    """Per node, a feature drawn uniformly among those not constant in the
+    node, with its min and max there; -1 where no feature varies.
+
+    Candidates are drawn uniformly and rejected while constant (rejection
+    sampling keeps the draw uniform over the varying features), which needs
+    one column per try instead of every column; nodes still undecided after
+    a few tries get the full per-feature check.
+    """
+    n_groups = len(starts)
+    n_feat = X.shape[1]
+    chosen = np.full(n_groups, -1, dtype=np.int64)
+    lo_f = np.zeros(n_groups)
+    hi_f = np.zeros(n_groups)
+    open_ = (counts > 1) if (may_split and n_feat) else np.zeros(n_groups, dtype=bool)
+    for _ in range(tries):
+        if not open_.any():
+            break
+        f_try = rng.integers(0, n_feat, size=n_groups)
+        x = X[rows_sorted, f_try[g_of_row]]
+        lo = np.minimum.reduceat(x, starts)
+        hi = np.maximum.reduceat(x, starts)
+        ok = open_ & (hi > lo)
+        chosen[ok], lo_f[ok], hi_f[ok] = f_try[ok], lo[ok], hi[ok]
+        open_ &= ~ok
+    if open_.any():
+        sel = open_[g_of_row]
+        sub_groups = np.flatnonzero(open_)
+        sub_counts = counts[open_]
+        sub_starts = np.r_[0, np.cumsum(sub_counts)[:-1]]
+        vals = X[rows_sorted[sel]]
+        lo = np.minimum.reduceat(vals, sub_starts, axis=0)
+        hi = np.maximum.reduceat(vals, sub_starts, axis=0)
+        varying = hi > lo
+        pick = np.where(varying, rng.random(varying.shape), -1.0)
+        f = np.argmax(pick, axis=1)
+        has = varying.any(axis=1)
+        rows_idx = np.arange(len(sub_groups))
+        g = sub_groups[has]
+        chosen[g] = f[has]
+        lo_f[g] = lo[rows_idx, f][has]
+        hi_f[g] = hi[rows_idx, f][has]
+    return chosen, lo_f, hi_f
+
+
 def grow_forest(X: np.ndarray, n_trees: int, max_samples: int, seed: int, group_size: int | None = None):
     """Grow ``n_trees`` isolation trees on the rows of ``X`` (finite doubles,
     already in canonical order).  ``group_size`` is the size of the group the
@@ -80,27 +125,21 @@ def grow_forest(X: np.ndarray, n_trees: int, max_samples: int, seed: int, group_
         counts = np.diff(np.r_[starts, gid_sorted.size])
         groups = gid_sorted[starts]
         g_tree, g_node = groups // n_nodes, groups % n_nodes
-        vals = X[rows[order]]
-        lo = np.minimum.reduceat(vals, starts, axis=0) if n_feat else np.zeros((len(starts), 0))
-        hi = np.maximum.reduceat(vals, starts, axis=0) if n_feat else np.zeros((len(starts), 0))
-        varying = hi > lo
-        splittable = (counts > 1) & varying.any(axis=1) & (depth < limit)
+        rows_sorted = rows[order]
+        idx = np.arange(len(groups))
+        g_of_row = np.repeat(idx, counts)
+        f, f_lo, f_hi = _choose_splits(X, rows_sorted, starts, g_of_row, counts, depth < limit, rng)
+        splittable = f >= 0
 
         leaves = ~splittable
         leaf_value[g_tree[leaves], g_node[leaves]] = depth + average_path_length(counts[leaves])
 
-        pick = rng.random((len(groups), max(n_feat, 1)))[:, :n_feat]
-        pick = np.where(varying, pick, -1.0)
-        f = np.argmax(pick, axis=1) if n_feat else np.zeros(len(groups), dtype=np.int64)
-        idx = np.arange(len(groups))
-        f_lo, f_hi = lo[idx, f], hi[idx, f]
         thr = f_lo + rng.random(len(groups)) * (f_hi - f_lo)
         thr = np.where(thr >= f_hi, f_lo, thr)
         feature[g_tree[splittable], g_node[splittable]] = f[splittable]
         threshold[g_tree[splittable], g_node[splittable]] = thr[splittable]
 
         # Route the rows of split nodes to their children; drop rows at leaves.
-        g_of_row = np.repeat(idx, counts)
         keep = splittable[g_of_row]
         rows_s, node_s, tree_s = rows[order][keep], node[order][keep], tree_of[order][keep]
         go_right = X[rows_s, f[g_of_row[keep]]] > thr[g_of_row[keep]]
