@@ -17,17 +17,31 @@ from pyspark.sql import functions as F
 from .broadcasting import maybe_broadcast
 
 SLICES = 256
+ROWS_PER_SLICE = 1_000_000
 QUANTILE_ACCURACY = 10000
 
 
 def slice_bounds(df: DataFrame, part: list[str], key: str, slices: int = SLICES) -> DataFrame:
-    """Per partition key, approximate quantile values of ``key`` (ascending)."""
+    """Per partition key, ``slices - 1`` approximate quantiles of ``key``
+    (ascending) and ``_slices``, the number of slices that key needs: one
+    per ``ROWS_PER_SLICE`` rows, so small keys are not cut at all."""
     fractions = [i / slices for i in range(1, slices)]
+    need = F.least(F.lit(slices), F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(ROWS_PER_SLICE))))
     return df.groupBy(*part).agg(
-        F.array_distinct(F.percentile_approx(key, fractions, QUANTILE_ACCURACY)).alias("_bounds")
+        F.percentile_approx(key, fractions, QUANTILE_ACCURACY).alias("_bounds"), need.cast("int").alias("_slices")
     )
 
 
+def with_slice(df: DataFrame, key: str, bounds: str, slices: int = SLICES) -> DataFrame:
+    """Add ``_slice`` in ``[0, _slices)``: the key's position among the
+    ascending ``bounds``, coarsened to the key's own slice count.  Keys that
+    need a single slice skip the lookup.  The lookup is one opaque
+    expression, so the optimizer never duplicates it into later grouping."""
+    below = F.size(F.filter(F.col(bounds), lambda b: b < F.col(key)))
+    coarse = F.floor(below * F.col("_slices") / F.lit(slices))
+    return df.withColumn("_slice", F.when(F.col("_slices") <= 1, F.lit(0)).otherwise(coarse).cast("int"))
+
+
 def running_totals(
     df: DataFrame,
     part: list[str],
@@ -49,9 +63,7 @@ def running_totals(
     ordered = df.withColumn("_key", -F.col(key) if descending else F.col(key))
     bounds = slice_bounds(ordered, part, "_key", slices)
     ordered = ordered.join(maybe_broadcast(bounds), part, "inner")
-    ordered = ordered.withColumn(
-        "_slice", F.size(F.filter("_bounds", lambda b: b < F.col("_key"))).cast("int")
-    ).drop("_bounds")
+    ordered = with_slice(ordered, "_key", "_bounds", slices).drop("_bounds", "_slices")
     totals = ordered.groupBy(*part, "_slice").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     w_off = Window.partitionBy(*part).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

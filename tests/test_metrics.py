@@ -41,6 +41,7 @@ def test_one_class_and_all_tied(spark):
 def test_brute_force_with_many_slices(spark, monkeypatch):
     """Exact AUC against the pairwise count; small slices exercise the offsets."""
     monkeypatch.setattr(prefix, "SLICES", 7)
+    monkeypatch.setattr(prefix, "ROWS_PER_SLICE", 20)
     rng = np.random.default_rng(3)
     scores = np.round(rng.normal(size=400), 1)
     labels = (rng.random(400) < 0.3).astype(int)

@@ -11,6 +11,7 @@ from cyclesight.operators.windows import (
     bucket_window_features_direct,
     series_window_features,
 )
+from cyclesight.operators import prefix
 from cyclesight.session import readings
 from cyclesight.spec import TelemetrySpec
 
@@ -42,9 +43,12 @@ def test_row_key_rejects_cycle_out_of_range(spark):
         df.select(row_key("u", "c")).collect()
 
 
-def test_bucket_windows_equal_one_big_window(spark, data_root):
+@pytest.mark.parametrize("rows_per_slice", [1_000_000, 7])
+def test_bucket_windows_equal_one_big_window(spark, data_root, monkeypatch, rows_per_slice):
     """The unit-sliced computation with halos equals one window per bucket,
-    including short units, repeats and nulls of the odd tables."""
+    including short units, repeats and nulls of the odd tables, with unit
+    positions summed in one slice or in many."""
+    monkeypatch.setattr(prefix, "ROWS_PER_SLICE", rows_per_slice)
     df = readings(spark, str(data_root / "odd")).withColumn(
         "rand_part", row_hash_bucket(row_key("unit_nr", "time_cycles")))
     sensors = ["s_2", "s_7", "s_9"]
