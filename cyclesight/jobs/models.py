@@ -144,6 +144,12 @@ def results_json_sink(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def detection_lead_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Per unit, the first cycle the flagship detector flags and how many
+    cycles before the unit's last recorded cycle that alarm came."""
+    return D.lead_time(_prepared(spark, tables), "C4_proposed")
+
+
 def tagged_config_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Row-level scores of all four configurations beside each row's label."""
     scores = D.config_scores(_prepared(spark, tables), CONFIGS)

@@ -43,15 +43,11 @@ def _weighted_kmeans(P: np.ndarray, w: np.ndarray, k: int, seed: int):
             centres.append(P[rng.choice(n, p=d2 / total)] if total > 0 else P[rng.choice(n)])
         C = np.array(centres, dtype=np.float64)
         for _ in range(MAX_ITER):
-            d = ((P[:, None, :] - C[None]) ** 2).sum(-1)
-            a = np.argmin(d, axis=1)
-            newC = C.copy()
-            for j in range(k):
-                sel = a == j
-                if sel.any():
-                    newC[j] = np.average(P[sel], axis=0, weights=w[sel])
-            if np.allclose(newC, C, rtol=0, atol=1e-12):
-                C = newC
+            a = np.argmin(((P[:, None, :] - C[None]) ** 2).sum(-1), axis=1)
+            mass = np.bincount(a, weights=w, minlength=k)
+            sums = np.stack([np.bincount(a, weights=w * P[:, j], minlength=k) for j in range(P.shape[1])], axis=1)
+            newC = np.where(mass[:, None] > 0, sums / np.maximum(mass, 1e-300)[:, None], C)
+            if np.array_equal(newC, C):
                 break
             C = newC
         cost = float((np.min(((P[:, None, :] - C[None]) ** 2).sum(-1), axis=1) * w).sum())
@@ -117,11 +113,11 @@ def assign_regimes(
     out = df.join(maybe_broadcast(table), spec.fleet, "left")
 
     def dist(c):
-        return F.aggregate(
-            F.array(*[(c[f"_c{i}"] - F.col(col)) * (c[f"_c{i}"] - F.col(col)) for i, col in enumerate(s)]),
-            F.lit(0.0),
-            lambda acc, x: acc + x,
-        )
+        terms = [(c[f"_c{i}"] - F.col(col)) * (c[f"_c{i}"] - F.col(col)) for i, col in enumerate(s)]
+        total = terms[0]
+        for t in terms[1:]:
+            total = total + t
+        return total
 
     nearest = F.array_min(F.transform("_centres", lambda c: F.struct(dist(c).alias("d"), c["cond"].alias("cond"))))
     any_null = F.greatest(*[F.col(c).isNull().cast("int") for c in s]) == 1
