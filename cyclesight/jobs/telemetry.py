@@ -14,8 +14,11 @@ from ..functions.columns import series_bucket as _series_bucket
 from ..operators import labels as L
 from ..operators import profile as P
 from ..operators import quality as Q
-from ..operators.windows import series_window_features
+from ..operators.windows import bucket_window_features as bucket_window_features_op
+from ..operators.windows import feature_names
+from ..operators.windows import series_window_features as series_window_features_op
 from ..session import read_table, readings, work_dir
+from .models import pooled_features
 from ..sources.store import read_store, write_by_fleet
 from ..spec import DEFAULT, SENSORS
 
@@ -145,7 +148,7 @@ def telemetry_quality_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def _window_job(spark, tables, stat: str) -> DataFrame:
     r = readings(spark, tables)
-    feats = series_window_features(r, SENSORS, stats=(stat,))
+    feats = series_window_features_op(r, SENSORS, stats=(stat,))
     return feats.select(*KEY3, *[f"{s}_{stat}" for s in SENSORS])
 
 
@@ -184,7 +187,7 @@ def unit_feature_trace(spark: SparkSession, tables: str, fleet: str = "FLT149",
                        n: int = 10) -> DataFrame:
     """One unit's first ``n`` cycles with a sensor and its window features."""
     rows = _first_unit_rows(readings(spark, tables), fleet)
-    feats = series_window_features(rows, [sensor])
+    feats = series_window_features_op(rows, [sensor])
     w = Window.partitionBy("fleet_code", "unit_nr").orderBy(*DEFAULT.tie_order)
     ranked = feats.withColumn("position", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("position") <= n).select(
@@ -194,3 +197,28 @@ def unit_feature_trace(spark: SparkSession, tables: str, fleet: str = "FLT149",
 
 def fleets_table(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "fleets")
+
+
+def series_window_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-unit window features of every sensor: rolling mean, rolling
+    deviation and 20-row delta, raw sensors first, over each unit's history."""
+    r = readings(spark, tables)
+    return series_window_features_op(r, SENSORS).select(*KEY3, *feature_names(SENSORS))
+
+
+def bucket_window_features(spark: SparkSession, tables: str) -> DataFrame:
+    """The same features computed over row-hash buckets ordered by (unit,
+    cycle), so frames skip cycles and run across units."""
+    r = readings(spark, tables)
+    rid = _row_key("unit_nr", "time_cycles")
+    r = r.withColumn("row_id", rid).withColumn("rand_part", _row_hash_bucket(rid))
+    return bucket_window_features_op(r, SENSORS, "rand_part").select(*KEY3, "row_id", "rand_part", *feature_names(SENSORS))
+
+
+def pooled_window_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Fleet-wide scoring features: pooled kept sensors with their rolling
+    mean and 20-row delta per series key, made finite."""
+    r = readings(spark, tables)
+    keep_row = P.pooled_informative_sensors(r).first()
+    feats, _ = pooled_features(r, list(keep_row["keep_sensors"]) if keep_row else [])
+    return feats
