@@ -26,10 +26,13 @@ def ingest_lines(spark: SparkSession, raw: DataFrame, store_path: str, quarantin
     """Parse ``raw`` lines, store valid rows by fleet (replacing only the
     fleets delivered) and append invalid ones to the quarantine.  Returns
     the stored rows of the fleets just written."""
-    parsed = text.parse_lines(raw)
-    text.quarantine(parsed).write.mode("append").parquet(quarantine_path)
-    valid = text.valid_rows(parsed)
-    store.write_by_fleet(valid, store_path)
+    # Parsed once, written twice (quarantine and store): keep the parse.
+    parsed = text.parse_lines(raw).persist()
+    try:
+        text.quarantine(parsed).write.mode("append").parquet(quarantine_path)
+        store.write_by_fleet(text.valid_rows(parsed), store_path)
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(store_path).select("source_file", "line_no", *TYPED)
 
 
