@@ -3,16 +3,14 @@
 Two kinds of small tables are joined back to row-level data here:
 
 * tables whose row count is bounded by construction, such as one row per
-  fleet or per (fleet, slice) with a fixed slice count.  They are broadcast
-  with ``maybe_broadcast``, which also checks the bound when the table is
-  already materialised (cached) and otherwise trusts the construction;
+  fleet or per (fleet, slice) with a capped slice count; fleets come from a
+  fixed catalog.  They are broadcast with ``maybe_broadcast``;
 * tables that may grow with the data, such as one row per unit.  Those are
   joined without a hint, and adaptive query execution picks a broadcast only
   when the runtime size is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
 
-``checked_broadcast`` is for fitted models: it counts the rows of a cached
-table and broadcasts only below a limit, returning ``None`` otherwise so the
-caller can take its shuffle-based path.
+Fitted isolation forests are broadcast only after checking their size
+(``operators.forest``), with a shuffle-based scoring path beyond the limit.
 """
 
 from __future__ import annotations
@@ -20,18 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def maybe_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast hint for a table bounded by construction (keys x constant)."""
     return F.broadcast(df)
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """Cache ``df``, count it, and return a broadcast hint if it is small enough."""
-    df = df.cache()
-    n = df.count()
-    if n > max_rows:
-        return None
-    return F.broadcast(df)

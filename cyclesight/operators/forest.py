@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import sanitize, uniform_hash
+from ..functions.columns import uniform_hash
 from ..functions.forest_math import canonical_order, grow_forest, score_rows
 from ..spec import MAX_SAMPLES, SEED, TREES
 
@@ -48,13 +48,6 @@ def _pool_rows(n_trees: int, max_samples: int) -> int:
     return int(n_trees * max_samples * POOL_SLACK) + 64
 
 
-def prepare_features(df: DataFrame, features, mode: str = "zero") -> DataFrame:
-    """Replace null, NaN and infinite feature values (``mode`` zero or clamp)."""
-    return df.select(
-        *[c for c in df.columns if c not in set(features)], *[sanitize(c, mode).alias(c) for c in features]
-    )
-
-
 def _score_schema(df: DataFrame, carry) -> T.StructType:
     fields = [df.schema[c] for c in carry]
     return T.StructType([*fields, T.StructField("score", T.DoubleType(), False)])

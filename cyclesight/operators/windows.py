@@ -116,13 +116,3 @@ def bucket_window_features(
     frame = lagged.rowsBetween(-(window - 1), 0)
     out = stream.select("*", *_feature_columns(sensors, frame, lagged, window, stats))
     return out.where(~F.col("_halo")).drop("_halo", "_target", "_from_end")
-
-
-def bucket_window_features_direct(
-    df: DataFrame, sensors, bucket: str, window: int = WINDOW, stats=STATS, spec: TelemetrySpec = DEFAULT
-) -> DataFrame:
-    """Plain single-window form of ``bucket_window_features``, for tests."""
-    order = [spec.unit, *[c for c in spec.tie_order if c in df.columns]]
-    lagged = Window.partitionBy(spec.fleet, bucket).orderBy(*order)
-    frame = lagged.rowsBetween(-(window - 1), 0)
-    return df.select("*", *_feature_columns(sensors, frame, lagged, window, stats))

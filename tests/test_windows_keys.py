@@ -6,11 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclesight.functions.columns import row_hash_bucket, row_key, series_bucket
-from cyclesight.operators.windows import (
-    bucket_window_features,
-    bucket_window_features_direct,
-    series_window_features,
-)
+from pyspark.sql import Window
+
+from cyclesight.operators.windows import _feature_columns, bucket_window_features, series_window_features
 from cyclesight.operators import prefix
 from cyclesight.session import readings
 from cyclesight.spec import TelemetrySpec
@@ -18,6 +16,14 @@ from cyclesight.spec import TelemetrySpec
 SPEC = TelemetrySpec(settings=(), sensors=("x",))
 
 
+def bucket_window_features_direct(df, sensors, bucket, window=20, stats=("rm", "rs", "dl"), spec=SPEC):
+    """The plain form: one window over each whole (fleet, bucket) stream."""
+    order = [spec.unit, *[c for c in spec.tie_order if c in df.columns]]
+    lagged = Window.partitionBy(spec.fleet, bucket).orderBy(*order)
+    frame = lagged.rowsBetween(-(window - 1), 0)
+    return df.select("*", *_feature_columns(sensors, frame, lagged, window, stats))
+
+
 def test_window_worked_example(spark):
     df = spark.createDataFrame([("F", 1, c, x) for c, x in enumerate([1.0, 2.0, 4.0, 8.0, 16.0], 1)],
                                "fleet_code string, unit_nr long, time_cycles long, x double")
