@@ -42,16 +42,18 @@ def canonical_order(X: np.ndarray, tiebreak: np.ndarray | None = None) -> np.nda
     return np.lexsort(keys)
 
 
-def _choose_splits(X, rows_sorted, starts, g_of_row, counts, may_split: bool, rng, tries: int = 4):
-    """Per node, a feature drawn uniformly among those not constant in the
-    node, with its min and max there; -1 where no feature varies.
+def _choose_splits(X, rows, gid, counts, may_split: bool, rng, tries: int = 4):
+    """Per node of one level, a feature drawn uniformly among those not
+    constant in the node, with its min and max there; -1 where no feature
+    varies (or the node may not split).
 
     Candidates are drawn uniformly and rejected while constant (rejection
     sampling keeps the draw uniform over the varying features), which needs
     one column per try instead of every column; nodes still undecided after
-    a few tries get the full per-feature check.
+    a few tries get the full per-feature check.  Group minima and maxima are
+    unbuffered ``ufunc.at`` reductions, so rows are never sorted.
     """
-    n_groups = len(starts)
+    n_groups = len(counts)
     n_feat = X.shape[1]
     chosen = np.full(n_groups, -1, dtype=np.int64)
     lo_f = np.zeros(n_groups)
@@ -61,29 +63,32 @@ def _choose_splits(X, rows_sorted, starts, g_of_row, counts, may_split: bool, rn
         if not open_.any():
             break
         f_try = rng.integers(0, n_feat, size=n_groups)
-        x = X[rows_sorted, f_try[g_of_row]]
-        lo = np.minimum.reduceat(x, starts)
-        hi = np.maximum.reduceat(x, starts)
+        x = X[rows, f_try[gid]]
+        lo = np.full(n_groups, np.inf)
+        hi = np.full(n_groups, -np.inf)
+        np.minimum.at(lo, gid, x)
+        np.maximum.at(hi, gid, x)
         ok = open_ & (hi > lo)
         chosen[ok], lo_f[ok], hi_f[ok] = f_try[ok], lo[ok], hi[ok]
         open_ &= ~ok
     if open_.any():
-        sel = open_[g_of_row]
-        sub_groups = np.flatnonzero(open_)
-        sub_counts = counts[open_]
-        sub_starts = np.r_[0, np.cumsum(sub_counts)[:-1]]
-        vals = X[rows_sorted[sel]]
-        lo = np.minimum.reduceat(vals, sub_starts, axis=0)
-        hi = np.maximum.reduceat(vals, sub_starts, axis=0)
+        sel = open_[gid]
+        compact = np.cumsum(open_) - 1
+        groups = np.flatnonzero(open_)
+        cg = compact[gid[sel]]
+        vals = X[rows[sel]]
+        lo = np.full((len(groups), n_feat), np.inf)
+        hi = np.full((len(groups), n_feat), -np.inf)
+        np.minimum.at(lo, cg, vals)
+        np.maximum.at(hi, cg, vals)
         varying = hi > lo
-        pick = np.where(varying, rng.random(varying.shape), -1.0)
-        f = np.argmax(pick, axis=1)
+        f = np.argmax(np.where(varying, rng.random(varying.shape), -1.0), axis=1)
         has = varying.any(axis=1)
-        rows_idx = np.arange(len(sub_groups))
-        g = sub_groups[has]
+        at = np.arange(len(groups))
+        g = groups[has]
         chosen[g] = f[has]
-        lo_f[g] = lo[rows_idx, f][has]
-        hi_f[g] = hi[rows_idx, f][has]
+        lo_f[g] = lo[at, f][has]
+        hi_f[g] = hi[at, f][has]
     return chosen, lo_f, hi_f
 
 
@@ -113,38 +118,32 @@ def grow_forest(X: np.ndarray, n_trees: int, max_samples: int, seed: int, group_
         sample = np.argpartition(rng.random((n_trees, m)), psi - 1, axis=1)[:, :psi]
     tree_of = np.repeat(np.arange(n_trees), psi)
     rows = sample.reshape(-1)
-    node = np.zeros(rows.shape[0], dtype=np.int64)
+    node = np.zeros(rows.shape[0], dtype=np.int64)  # position within the level
 
     for depth in range(limit + 1):
         if rows.size == 0:
             break
-        gid = tree_of.astype(np.int64) * n_nodes + node
-        order = np.argsort(gid, kind="stable")
-        gid_sorted = gid[order]
-        starts = np.flatnonzero(np.r_[True, gid_sorted[1:] != gid_sorted[:-1]])
-        counts = np.diff(np.r_[starts, gid_sorted.size])
-        groups = gid_sorted[starts]
-        g_tree, g_node = groups // n_nodes, groups % n_nodes
-        rows_sorted = rows[order]
-        idx = np.arange(len(groups))
-        g_of_row = np.repeat(idx, counts)
-        f, f_lo, f_hi = _choose_splits(X, rows_sorted, starts, g_of_row, counts, depth < limit, rng)
+        width = 2**depth
+        base = width - 1  # heap index of the level's first node
+        gid = tree_of * width + node
+        counts = np.bincount(gid, minlength=n_trees * width)
+        f, f_lo, f_hi = _choose_splits(X, rows, gid, counts, depth < limit, rng)
         splittable = f >= 0
 
-        leaves = ~splittable
-        leaf_value[g_tree[leaves], g_node[leaves]] = depth + average_path_length(counts[leaves])
+        leaves = np.flatnonzero((counts > 0) & ~splittable)
+        leaf_value[leaves // width, base + leaves % width] = depth + average_path_length(counts[leaves])
 
-        thr = f_lo + rng.random(len(groups)) * (f_hi - f_lo)
+        thr = f_lo + rng.random(len(counts)) * (f_hi - f_lo)
         thr = np.where(thr >= f_hi, f_lo, thr)
-        feature[g_tree[splittable], g_node[splittable]] = f[splittable]
-        threshold[g_tree[splittable], g_node[splittable]] = thr[splittable]
+        split = np.flatnonzero(splittable)
+        feature[split // width, base + split % width] = f[split]
+        threshold[split // width, base + split % width] = thr[split]
 
         # Route the rows of split nodes to their children; drop rows at leaves.
-        keep = splittable[g_of_row]
-        rows_s, node_s, tree_s = rows[order][keep], node[order][keep], tree_of[order][keep]
-        go_right = X[rows_s, f[g_of_row[keep]]] > thr[g_of_row[keep]]
-        rows, tree_of = rows_s, tree_s
-        node = 2 * node_s + 1 + go_right.astype(np.int64)
+        keep = splittable[gid]
+        rows, tree_of, node, g = rows[keep], tree_of[keep], node[keep], gid[keep]
+        go_right = X[rows, f[g]] > thr[g]
+        node = 2 * node + go_right.astype(np.int64)
 
     return feature, threshold, leaf_value, psi
 
