@@ -92,13 +92,20 @@ def _choose_splits(X, rows, gid, counts, may_split: bool, rng, tries: int = 4):
     return chosen, lo_f, hi_f
 
 
-def grow_forest(X: np.ndarray, n_trees: int, max_samples: int, seed: int, group_size: int | None = None):
+def grow_forest(
+    X: np.ndarray, n_trees: int, max_samples: int, seed: int, group_size: int | None = None, paths: np.ndarray | None = None
+):
     """Grow ``n_trees`` isolation trees on the rows of ``X`` (finite doubles,
     already in canonical order).  ``group_size`` is the size of the group the
     rows were drawn from (defaults to ``len(X)``); the subsample size is
     ``min(max_samples, group_size)``, capped by the rows at hand.
 
-    Returns ``(feature, threshold, leaf_value, psi)``.
+    Returns ``(feature, threshold, leaf_value, psi)``.  When every tree is
+    grown on all rows (``psi == len(X)``) and ``paths`` is given, each
+    training row's path length minus ``c(psi)`` is also summed into ``paths``
+    as its leaf is reached, which is exactly what scoring those rows would
+    compute (kept relative to ``c(psi)`` so a row isolated alike in every tree
+    gets exactly that path length).
     """
     m, n_feat = X.shape
     group_size = m if group_size is None else group_size
@@ -131,7 +138,13 @@ def grow_forest(X: np.ndarray, n_trees: int, max_samples: int, seed: int, group_
         splittable = f >= 0
 
         leaves = np.flatnonzero((counts > 0) & ~splittable)
-        leaf_value[leaves // width, base + leaves % width] = depth + average_path_length(counts[leaves])
+        values = depth + average_path_length(counts[leaves])
+        leaf_value[leaves // width, base + leaves % width] = values
+        if paths is not None and psi == m:
+            ended = ~splittable[gid]
+            level_value = np.zeros(len(counts))
+            level_value[leaves] = values - average_path_length(np.array([psi]))[0]
+            np.add.at(paths, rows[ended], level_value[gid[ended]])
 
         thr = f_lo + rng.random(len(counts)) * (f_hi - f_lo)
         thr = np.where(thr >= f_hi, f_lo, thr)
@@ -148,6 +161,30 @@ def grow_forest(X: np.ndarray, n_trees: int, max_samples: int, seed: int, group_
     return feature, threshold, leaf_value, psi
 
 
+def fit_score(X: np.ndarray, n_trees: int, max_samples: int, seed: int, tiebreak: np.ndarray | None = None):
+    """Fit a forest on the rows of X and score those same rows.
+
+    Rows are put in content order first, so the result does not depend on
+    input order.  Groups of at most ``max_samples`` rows (every tree sees
+    every row) take their scores from the growth itself; larger groups are
+    scored by walking the trees.
+    """
+    order = canonical_order(X, tiebreak)
+    Xs = X[order]
+    m = len(X)
+    paths = np.zeros(m) if m <= max_samples else None
+    feat, thr, leaf, psi = grow_forest(Xs, n_trees, max_samples, seed, paths=paths)
+    if paths is None:
+        return score_rows(X, feat, thr, leaf, psi)
+    denom = float(average_path_length(np.array([psi]))[0])
+    out = np.empty(m)
+    if denom == 0.0:
+        out.fill(0.5)
+        return out
+    out[order] = np.exp2(-(denom + paths / n_trees) / denom)
+    return out
+
+
 def score_rows(X: np.ndarray, feature, threshold, leaf_value, psi: int, chunk: int = 20000) -> np.ndarray:
     """Anomaly score ``2 ** (-mean path length / c(psi))`` of each row of X;
     0.5 when ``c(psi)`` is 0 (a forest fitted on one row)."""

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import uniform_hash
-from ..functions.forest_math import canonical_order, grow_forest, score_rows
+from ..functions.forest_math import canonical_order, fit_score, grow_forest, score_rows
 from ..spec import MAX_SAMPLES, SEED, TREES
 
 POOL_SLACK = 1.1
@@ -94,17 +94,54 @@ def isolation_forest(
 
 
 def _fit_and_score(rows, group, features, carry, n_trees, max_samples, seed) -> DataFrame:
-    schema = _score_schema(rows, carry)
+    """Fit and score every (small) group in one pass.
 
-    def fit_score(pdf: pd.DataFrame) -> pd.DataFrame:
-        X = _matrix(pdf, features)
-        order = canonical_order(X, pdf["_u"].to_numpy())
-        feat, thr, leaf, psi = grow_forest(X[order], n_trees, max_samples, seed)
-        out = pdf[carry].copy()
-        out["score"] = score_rows(X, feat, thr, leaf, psi)
+    Rows are hash-partitioned by group and sorted within partitions, so a
+    group's rows are contiguous; ``mapInPandas`` then receives large Arrow
+    batches and cuts them at group boundaries itself, instead of paying one
+    JVM-to-Python round trip per group.  A group cut by a batch boundary is
+    carried into the next batch (at most one group, bounded by the pool size).
+    """
+    schema = _score_schema(rows, carry)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def score_groups(pdf: pd.DataFrame) -> pd.DataFrame:
+        starts = _group_starts(pdf, group)
+        X_all = _matrix(pdf, features)
+        u_all = pdf["_u"].to_numpy()
+        scores = np.empty(len(pdf), dtype=np.float64)
+        for a, b in zip(starts, [*starts[1:], len(pdf)]):
+            scores[a:b] = fit_score(X_all[a:b], n_trees, max_samples, seed, u_all[a:b])
+        out = pdf[carry].reset_index(drop=True)
+        out["score"] = scores
         return out
 
-    return rows.groupBy(*group).applyInPandas(fit_score, schema)
+    def run(batches):
+        pending = None
+        for pdf in batches:
+            if pending is not None:
+                pdf = pd.concat([pending, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = int(_group_starts(pdf, group)[-1])
+            pending = pdf.iloc[last:]
+            if last:
+                yield score_groups(pdf.iloc[:last].reset_index(drop=True))
+        if pending is not None and not pending.empty:
+            yield score_groups(pending.reset_index(drop=True))
+
+    arranged = rows.repartition(partitions, *group).sortWithinPartitions(*group)
+    return arranged.mapInPandas(run, schema)
+
+
+def _group_starts(pdf: pd.DataFrame, group) -> np.ndarray:
+    """Row positions where a new group begins (rows sorted by group)."""
+    changed = np.zeros(len(pdf), dtype=bool)
+    changed[0] = True
+    for c in group:
+        v = pdf[c].to_numpy()
+        changed[1:] |= v[1:] != v[:-1]
+    return np.flatnonzero(changed)
 
 
 _TREE_SCHEMA = T.StructType(

@@ -87,5 +87,5 @@ def test_forest_plan_has_no_driver_collect_in_fast_path(spark):
     rows = [("x", k, float(k), 1.0, 2.0) for k in range(20)]
     out = isolation_forest(_frame(spark, rows), ["g"], FEATS, ["g", "k"])
     plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "FlatMapGroupsInPandas" in plan
+    assert "MapInPandas" in plan and "Exchange hashpartitioning(g" in plan
     assert out.where(F.col("score").isNull()).count() == 0

@@ -54,3 +54,28 @@ def test_stream_remaining_life_matches_batch(spark, data_root):
     want = horizon_label(spark.read.parquet(f"{tables}/cycle_readings.parquet")).select(
         "fleet_code", "unit_nr", "time_cycles", "RUL", "label")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_ingest_equals_batch_parse(spark, data_root):
+    from cyclesight.sources import text
+
+    tables = str(data_root / "sf0.001")
+    root = tempfile.mkdtemp(prefix="stream-ingest-")
+    lines = spark.read.parquet(f"{tables}/cycle_lines.parquet")
+    for _ in range(2):
+        src = S.table_stream(spark, tables, "cycle_lines", lines.schema)
+        S.run_to_end(S.ingest_stream(src, f"{root}/out", f"{root}/ck"))
+    got = S.read_ingested(spark, f"{root}/out")
+    want = text.valid_rows(text.parse_lines(lines)).select(*got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_unit_scores_laws(spark, data_root):
+    tables = str(data_root / "sf0.001")
+    root = tempfile.mkdtemp(prefix="stream-scores-")
+    rows = spark.read.parquet(f"{tables}/cycle_readings.parquet")
+    src = S.table_stream(spark, tables, "cycle_readings", rows.schema)
+    S.run_to_end(S.unit_score_stream(src, f"{root}/out", f"{root}/ck", n_trees=20))
+    got = S.latest_versions(spark, f"{root}/out", ["fleet_code", "unit_nr", "time_cycles", "score"])
+    assert got.count() == rows.count()
+    assert got.where((F.col("score") <= 0) | (F.col("score") > 1)).count() == 0
