@@ -2,9 +2,12 @@
 
 A unit's last recorded cycle is its failure.  ``RUL`` counts the cycles left
 until it and ``label`` marks the cycles within the failure horizon.  Both need
-the series' largest cycle, a per-series window: one shuffle by series key, no
-ordering, and the series stays small (lifetimes are bounded), so it never
-concentrates in one task the way a fleet-wide window would.
+the series' largest cycle.  It is a partial aggregate per series joined back
+to the rows, not a window: when the per-series table is small, adaptive
+execution broadcasts it and the rows are never shuffled; when it is large,
+the join is a sort-merge join whose skewed partitions (a series with a huge
+number of rows) adaptive execution splits across tasks, which a window over
+the series could not do.
 """
 
 from __future__ import annotations
@@ -17,8 +20,8 @@ from ..spec import DEFAULT, HORIZON, TelemetrySpec
 
 def series_lifetime(df: DataFrame, spec: TelemetrySpec = DEFAULT) -> DataFrame:
     """Add ``max_cycle``: the largest cycle of the row's series."""
-    w = Window.partitionBy(*spec.series)
-    return df.withColumn("max_cycle", F.max(spec.cycle).over(w).cast("long"))
+    last = df.groupBy(*spec.series).agg(F.max(spec.cycle).cast("long").alias("max_cycle"))
+    return df.join(last, list(spec.series), "left").select(*df.columns, "max_cycle")
 
 
 def remaining_life(df: DataFrame, spec: TelemetrySpec = DEFAULT) -> DataFrame:
