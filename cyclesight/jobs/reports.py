@@ -51,8 +51,11 @@ def results_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def auc_pivot(spark: SparkSession, tables: str) -> DataFrame:
-    """Current AUC of the four configurations side by side, per fleet."""
-    return R.auc_pivot(R.current_entries(result_docs(spark, tables)))
+    """Current AUC of the four configurations side by side, per fleet; a
+    fleet whose latest document holds no configuration gets a row of nulls."""
+    docs = result_docs(spark, tables)
+    fleets = R.latest_sources(docs).select("fleet_code")
+    return fleets.join(R.auc_pivot(R.current_entries(docs)), "fleet_code", "left")
 
 
 def run_records(runs: DataFrame) -> DataFrame:
