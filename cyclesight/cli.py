@@ -43,7 +43,8 @@ def score_sweep(spark: SparkSession, tables: str, log: str, workers: str, passes
         times.append(time.time() - t0)
     best = min(times)
     record = {"workers": workers, "rows": rows, "time_s": round(best, 2), "throughput_rows_s": int(rows / best)}
-    append_csv(spark.createDataFrame([record], RUN_RECORD).select(*RUN_RECORD.names), log)
+    # One record: one part file with its header line.
+    append_csv(spark.createDataFrame([record], RUN_RECORD).coalesce(1), log)
     return record
 
 
