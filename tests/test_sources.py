@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from cyclesight.sources import results as R
