@@ -16,27 +16,30 @@ from .broadcasting import maybe_broadcast
 from .profile import _unpivot_sensors
 
 
-def regime_stats(df: DataFrame, group: list[str], sensors) -> DataFrame:
-    """Wide table: mean, sample stddev, min, max and null count of every sensor per group."""
-    aggs = []
+def regime_stats(df: DataFrame, group: list[str], sensors, counts: bool = False) -> DataFrame:
+    """Wide table: mean, sample stddev, min and max of every sensor per group,
+    plus row and non-null counts when ``counts``.  Only what the caller needs
+    is aggregated: a narrower aggregate stays within whole-stage code
+    generation's field limit."""
+    aggs = [F.count(F.lit(1)).alias("_rows")] if counts else []
     for s in sensors:
         aggs += [
             F.avg(s).alias(f"mean__{s}"),
             F.stddev_samp(s).alias(f"stddev__{s}"),
             F.min(s).alias(f"min__{s}"),
             F.max(s).alias(f"max__{s}"),
-            F.count(F.lit(1)).alias(f"rows__{s}"),
-            F.count(s).alias(f"non_null__{s}"),
         ]
+        if counts:
+            aggs.append(F.count(s).alias(f"non_null__{s}"))
     return df.groupBy(*group).agg(*aggs)
 
 
 def regime_statistics(df: DataFrame, group: list[str], spec: TelemetrySpec = DEFAULT) -> DataFrame:
     """Long table: one row per group and sensor with mean, stddev, constant flag, null count."""
-    wide = regime_stats(df, group, spec.sensors)
+    wide = regime_stats(df, group, spec.sensors, counts=True)
     for s in spec.sensors:
         wide = wide.withColumn(f"constant__{s}", F.col(f"min__{s}") == F.col(f"max__{s}"))
-        wide = wide.withColumn(f"null_count__{s}", F.col(f"rows__{s}") - F.col(f"non_null__{s}"))
+        wide = wide.withColumn(f"null_count__{s}", F.col("_rows") - F.col(f"non_null__{s}"))
     return _unpivot_sensors(
         wide,
         group,
