@@ -71,3 +71,27 @@ def test_regimes_reach_the_best_objective_found_by_restarts(spark, data_root, re
                 D = np.array([np.average(P[a == j], axis=0, weights=w[a == j]) if (a == j).any() else D[j] for j in range(len(D))])
             best = min(best, _inertia(P, w, D))
         assert _inertia(P, w, C) <= best * (1 + 1e-9) + 1e-9
+
+
+def test_regime_statistics_match_pandas(spark, data_root, readings_pdf):
+    tables = str(data_root / "sf0.01")
+    centres = models.regime_centroids(spark, tables).toPandas()
+    stats = models.regime_statistics(spark, tables).toPandas().set_index(["fleet_code", "cond", "sensor"])
+    settings = ["setting_1", "setting_2", "setting_3"]
+    rows = readings_pdf.dropna(subset=settings)
+    for fleet, group in rows.groupby("fleet_code"):
+        C = centres[centres.fleet_code == fleet].sort_values("cond")
+        P = group[settings].to_numpy(float)
+        cond = ((P[:, None, :] - C[settings].to_numpy(float)[None]) ** 2).sum(-1).argmin(axis=1)
+        for c in np.unique(cond):
+            part = group[cond == c]
+            for s in ("s_2", "s_9", "s_11"):
+                got = stats.loc[(fleet, int(c), s)]
+                v = part[s]
+                assert got.null_count == v.isna().sum()
+                finite = v.dropna().to_numpy(float)
+                if len(finite) >= 2 and np.isfinite(finite).all():
+                    assert got["mean"] == pytest.approx(finite.mean(), rel=1e-9, abs=1e-9)
+                    assert got["stddev"] == pytest.approx(finite.std(ddof=1), rel=1e-6, abs=1e-9)
+                if len(finite):
+                    assert bool(got.constant) == (finite.min() == finite.max())
