@@ -14,6 +14,7 @@ from ..functions.columns import is_finite
 from ..spec import DEFAULT, TelemetrySpec
 from .broadcasting import maybe_broadcast
 from .curve import scored_rows
+from .prefix import count_below
 
 QUANTILES = (0.05, 0.5, 0.95)
 
@@ -56,9 +57,7 @@ def approx_roc_auc(df: DataFrame, keys: list[str], score: str = "score", label:
     rows = scored_rows(df, score)
     fractions = [i / bins for i in range(1, bins)]
     bounds = rows.groupBy(*keys).agg(F.array_distinct(F.percentile_approx(score, fractions, 10 * bins)).alias("_b"))
-    binned = rows.join(maybe_broadcast(bounds), keys).withColumn(
-        "_bin", F.size(F.filter("_b", lambda b: b < F.col(score)))
-    )
+    binned = rows.join(maybe_broadcast(bounds), keys).withColumn("_bin", count_below(score, "_b"))
     hist = binned.groupBy(*keys, "_bin").agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("double").alias("pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("double").alias("neg"),

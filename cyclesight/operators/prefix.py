@@ -32,12 +32,30 @@ def slice_bounds(df: DataFrame, part: list[str], key: str, slices: int = SLICES)
     )
 
 
+BLOCK = 32
+
+
+def count_below(key, bounds) -> F.Column:
+    """How many of the ascending ``bounds`` lie strictly below ``key``.
+
+    Two levels: first every ``BLOCK``-th bound, then the bounds inside the
+    block found, so a lookup costs about ``2 * BLOCK`` comparisons instead of
+    one per bound.  Each level is a single array expression, which the
+    optimizer never duplicates into later grouping keys.
+    """
+    key = F.col(key) if isinstance(key, str) else key
+    bounds = F.col(bounds) if isinstance(bounds, str) else bounds
+    coarse = F.filter(bounds, lambda b, i: (i + 1) % BLOCK == 0)
+    blocks = F.size(F.filter(coarse, lambda b: b < key))
+    inside = F.slice(bounds, blocks * BLOCK + 1, BLOCK - 1)
+    return blocks * BLOCK + F.size(F.filter(inside, lambda b: b < key))
+
+
 def with_slice(df: DataFrame, key: str, bounds: str, slices: int = SLICES) -> DataFrame:
     """Add ``_slice`` in ``[0, _slices)``: the key's position among the
     ascending ``bounds``, coarsened to the key's own slice count.  Keys that
-    need a single slice skip the lookup.  The lookup is one opaque
-    expression, so the optimizer never duplicates it into later grouping."""
-    below = F.size(F.filter(F.col(bounds), lambda b: b < F.col(key)))
+    need a single slice skip the lookup."""
+    below = count_below(key, bounds)
     coarse = F.floor(below * F.col("_slices") / F.lit(slices))
     return df.withColumn("_slice", F.when(F.col("_slices") <= 1, F.lit(0)).otherwise(coarse).cast("int"))
 
