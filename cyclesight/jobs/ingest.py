@@ -23,13 +23,14 @@ def quarantine_bad_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ingest_lines(spark: SparkSession, raw: DataFrame, store_path: str, quarantine_path: str) -> DataFrame:
-    """Parse ``raw`` lines, store valid rows by fleet (replacing only the
-    fleets delivered) and append invalid ones to the quarantine.  Returns
-    the stored rows of the fleets just written."""
+    """Parse ``raw`` lines and store valid rows and quarantined lines, each
+    partitioned by fleet, replacing only the fleets delivered; running it
+    again on the same delivery leaves both stores unchanged.  Returns the
+    typed store."""
     # Parsed once, written twice (quarantine and store): keep the parse.
     parsed = text.parse_lines(raw).persist()
     try:
-        text.quarantine(parsed).write.mode("append").parquet(quarantine_path)
+        store.write_by_fleet(text.quarantine(parsed, with_fleet=True), quarantine_path)
         store.write_by_fleet(text.valid_rows(parsed), store_path)
     finally:
         parsed.unpersist()

@@ -103,7 +103,7 @@ def _fit_and_score(rows, group, features, carry, n_trees, max_samples, seed) ->
     carried into the next batch (at most one group, bounded by the pool size).
     """
     schema = _score_schema(rows, carry)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(rows.sparkSession)
 
     def score_groups(pdf: pd.DataFrame) -> pd.DataFrame:
         starts = _group_starts(pdf, group)
@@ -134,6 +134,13 @@ def _fit_and_score(rows, group, features, carry, n_trees, max_samples, seed) ->
     return arranged.mapInPandas(run, schema)
 
 
+def _shuffle_partitions(spark) -> int:
+    try:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
+
+
 def _group_starts(pdf: pd.DataFrame, group) -> np.ndarray:
     """Row positions where a new group begins (rows sorted by group)."""
     changed = np.zeros(len(pdf), dtype=bool)

@@ -94,3 +94,14 @@ def test_run_log_round_trip(spark):
     back = read_csv(spark, path, df.schema).collect()
     assert len(back) == 4
     assert sorted(back) == sorted(df.collect() * 2)
+
+
+def test_ingest_twice_leaves_the_same_stores(spark, data_root):
+    from cyclesight.jobs.ingest import ingest_lines
+
+    root = tempfile.mkdtemp(prefix="ingest-")
+    raw = spark.read.parquet(str(data_root / "sf0.001" / "cycle_lines.parquet"))
+    first = ingest_lines(spark, raw, f"{root}/typed", f"{root}/quarantine").count()
+    bad = spark.read.parquet(f"{root}/quarantine").count()
+    again = ingest_lines(spark, raw, f"{root}/typed", f"{root}/quarantine").count()
+    assert first == again and spark.read.parquet(f"{root}/quarantine").count() == bad
