@@ -5,8 +5,9 @@ tasks (``functions.forest_math``); Spark does the partitioning:
 
 1. *Size.* Rows per group, a partial aggregate.
 2. *Small groups* (every group at most ``pool_rows`` rows, e.g. one forest per
-   unit history): one ``groupBy().applyInPandas`` fits and scores each group
-   in a single pass.  One shuffle of the feature rows, nothing on the driver.
+   unit history): rows are hash-partitioned by group and sorted, and one
+   ``mapInPandas`` pass fits and scores each group from large Arrow batches.
+   One shuffle of the feature rows, nothing on the driver.
 3. *Large groups* (a fleet, a bucket of a fleet): no task ever holds a whole
    group.  Each tree only ever sees ``min(256, m)`` rows, so a bounded,
    uniformly random pool of about ``trees x 256`` rows per group is drawn by
