@@ -16,7 +16,9 @@ from ..operators.windows import series_window_features
 from ..plans import detectors as D
 from ..plans.prepare import prepare_telemetry as _prepare
 from ..session import cut_lineage, fleets, readings, work_dir
+from ..session import lines as lines_table
 from ..sources import results as R
+from ..sources import text
 from ..spec import CONFIGS, SENSORS
 
 KEY3 = ["fleet_code", "unit_nr", "time_cycles"]
@@ -185,3 +187,42 @@ def approx_sensor_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 def approx_fleet_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate distinct units and exact rows per fleet."""
     return A.fleet_counts(readings(spark, tables))
+
+
+def regime_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """How far newly delivered readings move from the stored regime
+    statistics: the delivered text is parsed, assigned to the stored regime
+    centres of its fleet, and per (fleet, regime, sensor) its mean is
+    compared with the stored mean in units of the stored deviation."""
+    stored = readings(spark, tables)
+    counts = regime_counts(fleets(spark, tables))
+    # Fitted once and kept: both the stored and the delivered rows use them.
+    centres = cut_lineage(fit_regimes(stored, counts))
+    base = assign_regimes(stored, centres, counts, single_regime_zero=False).where(F.col("cond").isNotNull())
+    reference = _regime_statistics(base, ["fleet_code", "cond"])
+    delivered = text.valid_rows(text.parse_lines(lines_table(spark, tables)))
+    placed = assign_regimes(delivered, centres, counts, single_regime_zero=False).where(F.col("cond").isNotNull())
+    finite = {s: F.when(~F.isnan(s) & (F.abs(F.col(s)) != F.lit(float("inf"))), F.col(s)) for s in SENSORS}
+    new = placed.groupBy("fleet_code", "cond").agg(
+        *[F.avg(finite[s]).alias(f"mean__{s}") for s in SENSORS],
+        *[F.count(finite[s]).alias(f"n__{s}") for s in SENSORS],
+    )
+    new_long = new.select(
+        "fleet_code",
+        "cond",
+        F.explode(
+            F.array(*[F.struct(F.lit(s).alias("sensor"), F.col(f"mean__{s}").alias("new_mean"), F.col(f"n__{s}").alias("new_n")) for s in SENSORS])
+        ).alias("_s"),
+    ).select("fleet_code", "cond", "_s.*")
+    joined = new_long.join(reference, ["fleet_code", "cond", "sensor"], "inner")
+    shift = F.when(F.col("stddev") > 0, (F.col("new_mean") - F.col("mean")) / F.col("stddev"))
+    return joined.select(
+        "fleet_code",
+        "cond",
+        "sensor",
+        F.col("new_n").cast("long").alias("new_n"),
+        "new_mean",
+        F.col("mean").alias("stored_mean"),
+        F.col("stddev").alias("stored_stddev"),
+        shift.alias("mean_shift"),
+    )

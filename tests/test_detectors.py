@@ -41,3 +41,25 @@ def test_lead_time_laws(spark, data_root):
             assert 1 <= r.flagged_rows <= r.rows
         else:
             assert r.flagged_rows == 0 and r.lead_cycles is None
+
+
+def test_regime_drift_counts_and_shift(spark, data_root):
+    import math
+
+    import pandas as pd
+
+    from cyclesight.sources import text
+
+    tables = str(data_root / "sf0.01")
+    drift = models.regime_drift(spark, tables).toPandas()
+    assert len(drift) > 0
+    for r in drift.itertuples():
+        if r.stored_stddev and r.stored_stddev > 0 and r.new_mean is not None and not math.isnan(r.new_mean):
+            assert abs(r.mean_shift - (r.new_mean - r.stored_mean) / r.stored_stddev) < 1e-9
+    parsed = text.valid_rows(text.parse_lines(spark.read.parquet(f"{tables}/cycle_lines.parquet"))).toPandas()
+    parsed = parsed.dropna(subset=["setting_1", "setting_2", "setting_3"])
+    s2 = parsed[pd.notna(parsed.s_2) & parsed.s_2.apply(lambda x: math.isfinite(x))]
+    want = s2.groupby("fleet_code").size()
+    got = drift[drift.sensor == "s_2"].groupby("fleet_code").new_n.sum()
+    for fleet, n in got.items():
+        assert n == want[fleet]
