@@ -42,7 +42,8 @@ from ..spec import MAX_SAMPLES, SEED, TREES
 
 POOL_SLACK = 1.1
 ROWS_PER_SCORE_TASK = 200_000
-MAX_BROADCAST_NODES = 20_000_000
+# About 20 bytes per node (feature, threshold, leaf value): 10M nodes is ~200 MB.
+MAX_BROADCAST_NODES = 10_000_000
 
 
 def _pool_rows(n_trees: int, max_samples: int) -> int:
