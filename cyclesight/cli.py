@@ -39,7 +39,7 @@ def score_sweep(spark: SparkSession, tables: str, log: str, workers: str, passes
     times = []
     for _ in range(passes):
         t0 = time.time()
-        isolation_forest(feats, ["uid"], names, ["uid"]).write.format("noop").mode("overwrite").save()
+        isolation_forest(feats, ["uid"], names, ["uid"], materialise=False).write.format("noop").mode("overwrite").save()
         times.append(time.time() - t0)
     best = min(times)
     record = {"workers": workers, "rows": rows, "time_s": round(best, 2), "throughput_rows_s": int(rows / best)}

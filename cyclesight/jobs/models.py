@@ -73,7 +73,8 @@ def _raw_forest(spark: SparkSession, tables: str, group_of) -> DataFrame:
         *[sanitize(s, "zero").alias(s) for s in SENSORS],
     )
     rows, group = group_of(rows)
-    return isolation_forest(rows, group, list(SENSORS), [*KEY3, "row_id"])
+    # A projection of one scan: cheaper to read again than to store.
+    return isolation_forest(rows, group, list(SENSORS), [*KEY3, "row_id"], materialise=False)
 
 
 def global_isolation_forest(spark: SparkSession, tables: str) -> DataFrame:
@@ -175,7 +176,7 @@ def score_fleet(spark: SparkSession, tables: str) -> DataFrame:
     keep = list(keep_row["keep_sensors"]) if keep_row else []
     feats, names = pooled_features(r, keep)
     feats = cut_lineage(feats)
-    scores = isolation_forest(feats, ["uid"], names, ["uid", *KEY3])
+    scores = isolation_forest(feats, ["uid"], names, ["uid", *KEY3], materialise=False)
     return scores.select("uid", *KEY3, "score")
 
 

@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import uniform_hash
+from ..session import cut_lineage
 from ..functions.forest_math import canonical_order, fit_score, grow_forest, score_rows
 from ..spec import MAX_SAMPLES, SEED, TREES
 
@@ -70,16 +71,22 @@ def isolation_forest(
     max_samples: int = MAX_SAMPLES,
     seed: int = SEED,
     pool_rows: int | None = None,
+    materialise: bool = True,
 ) -> DataFrame:
     """Fit one forest per value of ``group`` and score that group's rows.
 
     ``features`` must hold finite doubles.  Returns ``carry`` columns plus
     ``score`` in (0, 1], higher meaning more anomalous; one row per input row.
+    The input is read twice (group sizes, then fitting and scoring), so it is
+    materialised once first unless ``materialise`` is false, for inputs that
+    are already stored or cheaper to recompute than to write.
     """
     group, features, carry = list(group), list(features), list(carry)
     pool_rows = pool_rows or _pool_rows(n_trees, max_samples)
     cols = list(dict.fromkeys([*group, *carry, *features]))
     rows = df.select(*cols).withColumn("_u", uniform_hash(*group, *features, seed=seed))
+    if materialise:
+        rows = cut_lineage(rows)
     if not group:
         rows, group = rows.withColumn("_g", F.lit(0)), ["_g"]
 
