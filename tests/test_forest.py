@@ -89,3 +89,12 @@ def test_forest_plan_has_no_driver_collect_in_fast_path(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "MapInPandas" in plan and "Exchange hashpartitioning(g" in plan
     assert out.where(F.col("score").isNull()).count() == 0
+
+
+def test_broadcast_scoring_does_not_shuffle_rows(spark):
+    rng = np.random.default_rng(9)
+    rows = [(g, k, *map(float, rng.normal(size=3))) for g in ("p", "q") for k in range(500)]
+    out = isolation_forest(_frame(spark, rows, 3), ["g"], FEATS, ["g", "k"], n_trees=10, pool_rows=200)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "Exchange" not in plan
+    assert out.count() == len(rows)
