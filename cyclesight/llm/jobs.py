@@ -7,9 +7,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cyclesight.llm.decontaminate import benchmark_passages
 from cyclesight.llm.language import document_languages
+from cyclesight.llm.licenses import scan_licenses
+from cyclesight.llm.lines import remove_repeated_lines
+from cyclesight.llm.mixture import mixed_occurrences
+from cyclesight.llm.packing import pack_documents
+from cyclesight.llm.sharding import shard_documents
 from cyclesight.llm.simhash import near_duplicates
 from cyclesight.llm.tables import documents
+from cyclesight.session import read_table
 
 
 def simhash_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
@@ -20,3 +27,33 @@ def simhash_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def language_mixtures(spark: SparkSession, tables: str) -> DataFrame:
     """Predicted language of every document with the shares of all languages in it."""
     return document_languages(documents(spark, tables))
+
+
+def license_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return scan_licenses(documents(spark, tables))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Test items whose text, edited or not, stands in a document."""
+    return benchmark_passages(documents(spark, tables), read_table(spark, tables, "benchmark"))
+
+
+def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
+    """Every use of a document in the training mixture, with its place in the order."""
+    return mixed_occurrences(documents(spark, tables))
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Shard and slot of every document, and its shard once there is one more."""
+    return shard_documents(documents(spark, tables))
+
+
+def line_deduplication(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the line runs that an earlier one has."""
+    return remove_repeated_lines(documents(spark, tables))
+
+
+def packed_token_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Token ids of all documents, packed into rows of 2,048."""
+    return pack_documents(documents(spark, tables))
