@@ -6,13 +6,16 @@ A job takes a session and the folder that holds the Parquet tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cyclesight.llm.decontaminate import benchmark_passages
 from cyclesight.llm.language import document_languages
 from cyclesight.llm.licenses import scan_licenses
 from cyclesight.llm.lines import remove_repeated_lines
 from cyclesight.llm.mixture import mixed_occurrences
+from cyclesight.llm.neighbours import nearest_neighbours
 from cyclesight.llm.packing import pack_documents
+from cyclesight.llm.pages import extract_pages
 from cyclesight.llm.sharding import shard_documents
 from cyclesight.llm.simhash import near_duplicates
 from cyclesight.llm.tables import documents
@@ -57,3 +60,14 @@ def line_deduplication(spark: SparkSession, tables: str) -> DataFrame:
 def packed_token_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Token ids of all documents, packed into rows of 2,048."""
     return pack_documents(documents(spark, tables))
+
+
+def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector, searched among all vectors."""
+    vectors = read_table(spark, tables, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_pages(read_table(spark, tables, "pages"))
