@@ -1,8 +1,8 @@
 """Benchmark passages in training documents, edited copies included.
 
-Word trigrams of the test items are counted over the whole corpus. The rarest one
-of every eight consecutive words of an item becomes a seed, so any eight words
-copied in a row hold one. Where a document has a seed, Smith-Waterman alignment
+Word trigrams of the test items are counted over the whole corpus. Of those that occur,
+the rarest one of every five consecutive words of an item becomes a seed, so any five
+words copied in a row hold one. Where a document has a seed, Smith-Waterman alignment
 compares the item with the text around it. Substituted, added and lost words
 only lower the score.
 """
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 #: Items are held in memory in blocks of about this many bytes of text.
 BLOCK_BYTES = 32_000_000
-#: Copied words in a row that are sure to hold a seed; shorter items take no part.
-SEED_SPAN = 8
+#: Copied words in a row that are sure to hold a seed.
+SEED_SPAN = 5
+#: Shorter items take no part: their words stand in many texts by chance.
+SHORTEST_ITEM = 8
 MATCH, MISMATCH, GAP = 1.0, 0.5, 0.5
 
 _SPACED = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
@@ -62,7 +64,7 @@ class ItemBlock:
     @classmethod
     def of(cls, rows: list[tuple[int, str]]) -> ItemBlock:
         vocabulary: dict[bytes, int] = {}
-        kept = [(i, w) for i, text in rows if len(w := normal_words(text)) >= SEED_SPAN]
+        kept = [(i, w) for i, text in rows if len(w := normal_words(text)) >= SHORTEST_ITEM]
         words = [np.array([vocabulary.setdefault(x, len(vocabulary)) for x in w]) for _, w in kept]
         block = cls([i for i, _ in kept], words, vocabulary)
         if kept:
@@ -95,10 +97,12 @@ class ItemBlock:
         places: dict[int, set[tuple[int, int]]] = {}
         for k, words in enumerate(self.words):
             codes, _ = self.codes(words)
-            rarity = counts[np.searchsorted(self.trigrams, codes)]
+            seen = counts[np.searchsorted(self.trigrams, codes)]
+            rarity = np.where(seen > 0, seen, np.iinfo(np.int64).max)
             for first in range(len(codes) - SEED_SPAN + 3):
                 at = first + int(rarity[first : first + SEED_SPAN - 2].argmin())
-                places.setdefault(int(codes[at]), set()).add((k, at))
+                if seen[at]:
+                    places.setdefault(int(codes[at]), set()).add((k, at))
         seeds = sorted(places)
         return ItemBlock(self.ids, self.words, self.vocabulary, np.array(seeds, np.int64), [sorted(places[s]) for s in seeds])
 
@@ -112,7 +116,7 @@ class ItemBlock:
                 first, last = max(0, at - offset - size // 2), min(len(ids), at - offset + size + size // 2)
                 known = spans.setdefault(item, [])
                 if known and first <= known[-1][1]:
-                    known[-1][1] = max(last, known[-1][1])
+                    known[-1] = [min(first, known[-1][0]), max(last, known[-1][1])]
                 else:
                     known.append([first, last])
         found = []
