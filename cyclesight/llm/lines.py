@@ -101,6 +101,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     gone = F.array_distinct(F.flatten(F.collect_set("lines")))
     deleted = stored(lines.groupBy("id", "at").agg(gone.alias("gone")), "repeated-lines")
 
+    # Deletions grow with the documents, so they are never broadcast.
+    deleted = deleted.hint("merge")
     marked = keyed.join(deleted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("row") == F.col("at")), "left")
     text_lines = F.split("text", "\n")
     kept = F.filter(text_lines, lambda _, i: ~F.array_contains("gone", i))
