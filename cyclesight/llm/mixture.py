@@ -76,13 +76,14 @@ def mix_sources(docs: DataFrame, entropy: float = 0.9, most_passes: float = 4.0,
     tokens = np.array([r["tokens"] for r in totals], float)
     weights = _weights(tokens, temperature(tokens, entropy, most_passes)) if len(tokens) else tokens
     passes = np.round(_passes(tokens, weights), 9) if len(tokens) else tokens
-    plan = docs.sparkSession.createDataFrame(
+    # One row per source, made here, so broadcasting it adds no new bound.
+    plan = F.broadcast(docs.sparkSession.createDataFrame(
         [
             (None if r["source"] is None else str(r["source"]), float(w), float(p), float(r["tokens"] * (p % 1)))
             for r, w, p in zip(totals, weights, passes, strict=True)
         ],
         "mix_source string, weight double, passes double, last_budget double",
-    )
+    ))
 
     def dealt(rows: DataFrame, source: str, doc_id: str) -> DataFrame:
         """A row for each document and pass, with its block in that pass."""
@@ -106,7 +107,7 @@ def mix_sources(docs: DataFrame, entropy: float = 0.9, most_passes: float = 4.0,
     )
     return (
         dealt(docs.select(F.struct("*").alias("doc")), "doc.source", "doc.doc_id")
-        .join(last_blocks, F.col("mix_source").eqNullSafe(F.col("cut_source")), "left")
+        .join(F.broadcast(last_blocks), F.col("mix_source").eqNullSafe(F.col("cut_source")), "left")
         .where("pass < floor(passes) or block <= last_block")
         .select("doc", "pass", "weight", F.least(F.lit(1.0), (F.col("pass") + F.col("place")) / F.col("passes")).alias("mix_order"))
     )
