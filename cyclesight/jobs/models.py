@@ -15,16 +15,24 @@ from ..operators.scaling import regime_statistics as _regime_statistics
 from ..operators.windows import series_window_features
 from ..plans import detectors as D
 from ..plans.prepare import prepare_telemetry as _prepare
-from ..session import cut_lineage, fleets, readings, work_dir
+from ..session import cut_lineage, fleets, kept_dir, readings, work_dir
 from ..session import lines as lines_table
 from ..sources import results as R
 from ..sources import text
 from ..spec import CONFIGS, SENSORS
+from .ingest import ingest_lines
 
 KEY3 = ["fleet_code", "unit_nr", "time_cycles"]
 REPORT = ["auc", "ap", "precision", "recall", "f1", "n", "anomaly_rate"]
 
 
+def _keep(df: DataFrame, name: str, tables: str) -> DataFrame:
+    """Store fitted values where later runs over the same tables find them."""
+    path = f"{kept_dir(df.sparkSession, name, tables)}/current"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def operating_regimes(spark: SparkSession, tables: str) -> DataFrame:
     """Each reading's operating regime: nearest of its fleet's k-means centres."""
     r = readings(spark, tables)
@@ -38,9 +46,7 @@ def regime_centroids(spark: SparkSession, tables: str) -> DataFrame:
     their assigned rows; stored for assigning later deliveries."""
     r = readings(spark, tables)
     centres = fit_regimes(r, regime_counts(fleets(spark, tables)))
-    path = work_dir(spark, "regime-centres")
-    centres.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _keep(centres, "regime-centres", tables)
 
 
 def regime_statistics(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,20 +54,17 @@ def regime_statistics(spark: SparkSession, tables: str) -> DataFrame:
     and sensor, stored so later deliveries can be scaled alike."""
     r = readings(spark, tables)
     counts = regime_counts(fleets(spark, tables))
-    centres = fit_regimes(r, counts)
+    centres = regime_centroids(spark, tables)
     assigned = assign_regimes(r, centres, counts, single_regime_zero=False).where(F.col("cond").isNotNull())
     stats = _regime_statistics(assigned, ["fleet_code", "cond"])
-    path = work_dir(spark, "regime-statistics")
-    stats.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _keep(stats, "regime-statistics", tables)
 
 
 def prepare_telemetry(spark: SparkSession, tables: str) -> DataFrame:
     """Labels, kept sensors, regimes, z-scores, keys and buckets, per fleet;
     the regime centres are stored for reuse."""
     prepared = _prepare(readings(spark, tables), fleets(spark, tables))
-    path = work_dir(spark, "regime-centres")
-    prepared.centres.write.mode("overwrite").parquet(path)
+    _keep(prepared.centres, "regime-centres", tables)
     return prepared.rows
 
 
@@ -139,6 +142,43 @@ def compare_all_subsets(spark: SparkSession, tables: str, document_path: str | N
     return report.select("fleet_code", "config", *REPORT, "keep_sensors", "n_win_feats")
 
 
+def detect_text_folder(spark: SparkSession, folder: str, fleet_catalog: DataFrame, out: str) -> DataFrame:
+    """From delivered text files to detection metrics: ingest all files
+    ``train_<fleet>.txt`` below ``folder``, run the four configurations on every
+    fleet, write the results document and return its entries as read back.
+
+    ``out`` gets the folders ``telemetry``, ``quarantine`` and ``results``.
+    """
+    rows = ingest_lines(spark, text.read_text_files(spark, folder), f"{out}/telemetry", f"{out}/quarantine")
+    report = cut_lineage(D.compare(_prepare(rows, fleet_catalog)))
+    R.write_document(R.document_entries(report), f"{out}/results")
+    entries = R.read_document(spark, f"{out}/results")
+    return entries.select("fleet_code", "config", *REPORT, "keep_sensors", "n_win_feats")
+
+
+def sensor_wear_trends(spark: SparkSession, tables: str) -> DataFrame:
+    """How each kept sensor's scaled readings follow wear, per fleet: their
+    correlation with remaining life, and their means in healthy and in degraded
+    cycles."""
+    prepared = _prepare(readings(spark, tables), fleets(spark, tables))
+    values = F.explode(F.array(*[F.struct(F.lit(s).alias("sensor"), F.col(s).alias("z")) for s in SENSORS])).alias("_v")
+    rows = prepared.rows.join(prepared.keep, "fleet_code").select("fleet_code", "RUL", "label", "keep_sensors", values)
+    rows = rows.select("fleet_code", "RUL", "label", "keep_sensors", "_v.*").where(F.array_contains("keep_sensors", F.col("sensor")))
+    used = F.col("z").isNotNull()
+    life = F.when(used, F.col("RUL").cast("double"))
+    trends = rows.groupBy("fleet_code", "sensor").agg(
+        F.count("z").alias("rows"),
+        ((F.min("z") < F.max("z")) & (F.min(life) < F.max(life))).alias("_varies"),
+        F.covar_pop("z", life).alias("_together"),
+        (F.stddev_pop("z") * F.stddev_pop(life)).alias("_apart"),
+        F.round(F.avg(F.when(F.col("label") == 0, F.col("z"))), 6).alias("healthy_mean"),
+        F.round(F.avg(F.when(F.col("label") == 1, F.col("z"))), 6).alias("degraded_mean"),
+    )
+    corr = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide("_together", "_apart")))
+    corr = F.round(F.when(F.col("_varies"), corr), 6).alias("life_corr")
+    return trends.select("fleet_code", "sensor", "rows", corr, "healthy_mean", "degraded_mean")
+
+
 def results_json_sink(spark: SparkSession, tables: str) -> DataFrame:
     """Run every fleet, write the nested results document, and return it
     read back from storage as text (one JSON object)."""
@@ -175,8 +215,8 @@ def score_fleet(spark: SparkSession, tables: str) -> DataFrame:
     keep_row = informative_sensors(r, by=()).first()
     keep = list(keep_row["keep_sensors"]) if keep_row else []
     feats, names = pooled_features(r, keep)
-    feats = cut_lineage(feats)
-    scores = isolation_forest(feats, ["uid"], names, ["uid", *KEY3], materialise=False)
+    # The windows leave each series together in one partition: its forest is fitted there.
+    scores = isolation_forest(feats, ["uid"], names, ["uid", *KEY3], clustered=True)
     return scores.select("uid", *KEY3, "score")
 
 
@@ -195,13 +235,12 @@ def regime_drift(spark: SparkSession, tables: str) -> DataFrame:
     statistics: the delivered text is parsed, assigned to the stored regime
     centres of its fleet, and per (fleet, regime, sensor) its mean is
     compared with the stored mean in units of the stored deviation."""
-    stored = readings(spark, tables)
     counts = regime_counts(fleets(spark, tables))
-    # Fitted once and kept: both the stored and the delivered rows use them.
-    centres = cut_lineage(fit_regimes(stored, counts))
-    base = assign_regimes(stored, centres, counts, single_regime_zero=False).where(F.col("cond").isNotNull())
-    reference = _regime_statistics(base, ["fleet_code", "cond"])
+    # Centres and statistics are fitted on the stored readings and kept; deliveries only read them.
+    reference = regime_statistics(spark, tables)
+    centres = spark.read.parquet(f"{kept_dir(spark, 'regime-centres', tables)}/current")
     delivered = text.valid_rows(text.parse_lines(lines_table(spark, tables)))
+    delivered = delivered.where(~(F.isnan("setting_1") | F.isnan("setting_2") | F.isnan("setting_3")))
     placed = assign_regimes(delivered, centres, counts, single_regime_zero=False).where(F.col("cond").isNotNull())
     finite = {s: F.when(~F.isnan(s) & (F.abs(F.col(s)) != F.lit(float("inf"))), F.col(s)) for s in SENSORS}
     new = placed.groupBy("fleet_code", "cond").agg(

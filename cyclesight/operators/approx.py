@@ -57,7 +57,7 @@ def approx_roc_auc(df: DataFrame, keys: list[str], score: str = "score", label:
     rows = scored_rows(df, score)
     fractions = [i / bins for i in range(1, bins)]
     bounds = rows.groupBy(*keys).agg(F.array_distinct(F.percentile_approx(score, fractions, 10 * bins)).alias("_b"))
-    binned = rows.join(maybe_broadcast(bounds), keys).withColumn("_bin", count_below(score, "_b"))
+    binned = rows.join(bounds, keys).withColumn("_bin", count_below(score, "_b"))
     hist = binned.groupBy(*keys, "_bin").agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("double").alias("pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("double").alias("neg"),
@@ -98,7 +98,7 @@ def approx_prevalence_threshold(
     thr = summary.select(
         *keys, "k", F.when(F.col("k") == 0, F.col("_max") + 1).otherwise(F.element_at("_q", idx)).alias("threshold")
     )
-    flagged = rows.join(maybe_broadcast(thr), keys).groupBy(*keys).agg(
+    flagged = rows.join(thr, keys).groupBy(*keys).agg(
         F.sum(F.when(F.col(score) >= F.col("threshold"), 1).otherwise(0)).cast("long").alias("flagged_approx")
     )
     return thr.join(flagged, keys)

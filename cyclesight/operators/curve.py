@@ -18,10 +18,9 @@ score slices so a large fleet is not summed in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .broadcasting import maybe_broadcast
 from .prefix import running_totals
 
 
@@ -53,7 +52,7 @@ def score_curve(df: DataFrame, keys: list[str], score: str = "score", label: str
     curve = curve.withColumnRenamed("cum_pos", "tp_cum").withColumnRenamed("cum_neg", "fp_cum")
     if keys:
         totals = pts.groupBy(*keys).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
-        return curve.join(maybe_broadcast(totals), keys)
+        return curve.join(totals, keys)
     totals = pts.agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg")).withColumn("_all", F.lit(0))
     return curve.withColumn("_all", F.lit(0)).join(F.broadcast(totals), "_all").drop("_all")
 
@@ -111,11 +110,43 @@ def flag_anomalies(df: DataFrame, keys: list[str], score: str = "score", label:
     """Every scored row with ``flagged = score >= threshold`` of its key."""
     rows = scored_rows(df, score)
     thr = prevalence_threshold(rows, keys, score, label)
-    return rows.join(maybe_broadcast(thr.select(*keys, "threshold")), keys).withColumn(
+    return rows.join(thr.select(*keys, "threshold"), keys).withColumn(
         "flagged", F.col(score) >= F.col("threshold")
     )
 
 
+def alarm_episodes(df: DataFrame, keys: list[str], unit: str = "unit_nr", cycle: str = "time_cycles") -> DataFrame:
+    """Runs of flagged cycles of each unit, thresholds being those of ``keys``.
+
+    A cycle counts if one of its rows has a score, and as flagged if one is
+    flagged.  Cycles without a score neither end a run nor lengthen it.  Returns
+    ``episode`` from 1, ``first_cycle``, ``last_cycle``, ``cycles``,
+    ``peak_score`` and ``cycles_left``: from the first alarm to the unit's last cycle.
+    """
+    series = [*keys, unit]
+    cycles = flag_anomalies(df, keys).groupBy(*series, cycle).agg(F.max("flagged").alias("_flag"), F.max("score").alias("_peak"))
+    order = Window.partitionBy(*series).orderBy(cycle)
+    # Cycles of one run have the same number of unflagged cycles before them.
+    runs = cycles.withColumn("_run", F.sum((~F.col("_flag")).cast("int")).over(order)).where(F.col("_flag"))
+    episodes = runs.groupBy(*series, "_run").agg(
+        F.min(cycle).alias("first_cycle"),
+        F.max(cycle).alias("last_cycle"),
+        F.count(F.lit(1)).alias("cycles"),
+        F.max("_peak").alias("peak_score"),
+    )
+    last = df.groupBy(*series).agg(F.max(cycle).alias("_last"))
+    number = F.row_number().over(Window.partitionBy(*series).orderBy("first_cycle"))
+    return episodes.join(last, series).select(
+        *series,
+        number.alias("episode"),
+        "first_cycle",
+        "last_cycle",
+        "cycles",
+        "peak_score",
+        (F.col("_last") - F.col("first_cycle")).alias("cycles_left"),
+    )
+
+
 def join_labels(scores: DataFrame, labels: DataFrame, keys: list[str], label: str = "label") -> DataFrame:
     """Attach to every score the label of the same key; a score without a
     label fails the job.  Labels of unscored keys are ignored."""

@@ -3,17 +3,15 @@
 MLlib has no isolation forest, so the tree arithmetic is NumPy inside Spark
 tasks (``functions.forest_math``); Spark does the partitioning:
 
-1. *Size.* Rows per group, a partial aggregate.
-2. *Small groups* (every group at most ``pool_rows`` rows, e.g. one forest per
-   unit history): rows are hash-partitioned by group and sorted, and one
-   ``mapInPandas`` pass fits and scores each group from large Arrow batches.
-   One shuffle of the feature rows, nothing on the driver.
-3. *Large groups* (a fleet, a bucket of a fleet): no task ever holds a whole
-   group.  Each tree only ever sees ``min(256, m)`` rows, so a bounded,
-   uniformly random pool of about ``trees x 256`` rows per group is drawn by
-   a content hash (a filter, pushed below the shuffle); the pool is fitted
-   in ``applyInPandas`` and every tree's subsample is a uniform draw from it.
-   Scoring then walks the trees where the rows already are:
+1. *Small groups* (at most ``group_rows`` rows, e.g. one unit's history): rows
+   are hash-partitioned by group and sorted, and one ``mapInPandas`` pass fits
+   and scores each group from large Arrow batches.  One shuffle of the feature
+   rows, nothing on the driver.
+2. *Large groups* (a fleet, a bucket of a fleet): no task holds a whole group.
+   Every tree draws its own rows from the whole group by content hashes; exact
+   copies are counted first and drawn as often as their count asks for.  Trees
+   are grown a few at a time, each from a few hundred rows.  Rows are then
+   scored where they are:
 
    * if the fitted forests are small enough (checked), they are broadcast
      and rows are scored in ``mapInPandas`` with no shuffle at all;
@@ -21,9 +19,9 @@ tasks (``functions.forest_math``); Spark does the partitioning:
      the trees are replicated per salt, and a cogrouped ``applyInPandas``
      scores each (group, salt) pair in a bounded task.
 
-Randomness comes only from the seed and the content of the rows, so scores
-do not depend on input order or partitioning, and every group uses the same
-seed.  Features must already be finite (see ``functions.columns.sanitize``).
+A group's path depends on its own size only.  Randomness comes from the seed and
+the content of the rows, so scores do not depend on input order or partitioning.
+Features must already be finite (see ``functions.columns.sanitize``).
 """
 
 from __future__ import annotations
@@ -37,20 +35,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import uniform_hash
+from ..functions.forest_math import fit_score, grow_forest, score_rows
 from ..session import cut_lineage
-from ..functions.forest_math import canonical_order, fit_score, grow_forest, score_rows
 from ..spec import MAX_SAMPLES, SEED, TREES
 
-POOL_SLACK = 1.1
+# Rows drawn per tree beyond its sample, so that chance rarely leaves it short.
+DRAW_SLACK = 1.25
+GROUP_ROWS = 28_000
+TREES_PER_TASK = 10
 ROWS_PER_SCORE_TASK = 200_000
 # About 20 bytes per node (feature, threshold, leaf value): 10M nodes is ~200 MB.
 MAX_BROADCAST_NODES = 10_000_000
 
 
-def _pool_rows(n_trees: int, max_samples: int) -> int:
-    return int(n_trees * max_samples * POOL_SLACK) + 64
-
-
 def _score_schema(df: DataFrame, carry) -> T.StructType:
     fields = [df.schema[c] for c in carry]
     return T.StructType([*fields, T.StructField("score", T.DoubleType(), False)])
@@ -70,49 +67,63 @@ def isolation_forest(
     n_trees: int = TREES,
     max_samples: int = MAX_SAMPLES,
     seed: int = SEED,
-    pool_rows: int | None = None,
+    group_rows: int = GROUP_ROWS,
     materialise: bool = True,
+    clustered: bool = False,
 ) -> DataFrame:
     """Fit one forest per value of ``group`` and score that group's rows.
 
     ``features`` must hold finite doubles.  Returns ``carry`` columns plus
     ``score`` in (0, 1], higher meaning more anomalous; one row per input row.
-    The input is read twice (group sizes, then fitting and scoring), so it is
-    materialised once first unless ``materialise`` is false, for inputs that
-    are already stored or cheaper to recompute than to write.
+    The input is read more than once (group sizes, then fitting and scoring), so
+    it is stored once first unless ``materialise`` is false, for inputs that
+    are already stored or cheaper to recompute than to write.  With
+    ``clustered`` the rows of each group already stand together in one
+    partition, as after a window over the group, and groups are small: they are
+    fitted right there.
     """
     group, features, carry = list(group), list(features), list(carry)
-    pool_rows = pool_rows or _pool_rows(n_trees, max_samples)
     cols = list(dict.fromkeys([*group, *carry, *features]))
     rows = df.select(*cols).withColumn("_u", uniform_hash(*group, *features, seed=seed))
+    if clustered:
+        return _fit_and_score(rows, group, features, carry, n_trees, max_samples, seed)
     if materialise:
         rows = cut_lineage(rows)
     if not group:
         rows, group = rows.withColumn("_g", F.lit(0)), ["_g"]
 
-    sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_m"))
-    stats = sizes.agg(F.max("_m").alias("mx"), F.count(F.lit(1)).alias("groups")).first()
-    largest = int(stats["mx"] or 0)
-    if largest <= pool_rows:
-        return _fit_and_score(rows, group, features, carry, n_trees, max_samples, seed)
-    trees = _fit_pooled(rows, sizes, group, features, n_trees, max_samples, seed, pool_rows)
+    sizes = cut_lineage(rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_m")))
+    is_large = F.col("_m") > group_rows
+    groups, large = sizes.agg(F.count("*"), F.count(F.when(is_large, 1))).first()
+    if not large:
+        return _fit_and_score(_arranged(rows, group), group, features, carry, n_trees, max_samples, seed)
+    big = rows.join(sizes.where(is_large), group)
+    trees = _fit_drawn(big, group, features, n_trees, max_samples, seed)
     n_nodes = 2 ** (math.ceil(math.log2(max_samples)) + 1) - 1
-    if int(stats["groups"]) * n_trees * n_nodes <= MAX_BROADCAST_NODES:
-        return _score_broadcast(rows, trees, group, features, carry)
-    return _score_salted(rows, sizes, trees, group, features, carry)
+    if large * n_trees * n_nodes > MAX_BROADCAST_NODES:
+        scored = _score_salted(big, trees, group, features, carry)
+    else:
+        scored = _score_broadcast(rows if large == groups else big, trees, group, features, carry)
+    if large == groups:
+        return scored
+    small = _arranged(rows.join(sizes.where(~is_large), group, "left_semi"), group)
+    return scored.unionByName(_fit_and_score(small, group, features, carry, n_trees, max_samples, seed))
+
+
+def _arranged(rows: DataFrame, group) -> DataFrame:
+    """Rows hash-partitioned by group and sorted, so that a group stands together."""
+    return rows.repartition(_shuffle_partitions(rows.sparkSession), *group).sortWithinPartitions(*group)
 
 
 def _fit_and_score(rows, group, features, carry, n_trees, max_samples, seed) -> DataFrame:
     """Fit and score every (small) group in one pass.
 
-    Rows are hash-partitioned by group and sorted within partitions, so a
-    group's rows are contiguous; ``mapInPandas`` then receives large Arrow
+    A group's rows are contiguous; ``mapInPandas`` receives large Arrow
     batches and cuts them at group boundaries itself, instead of paying one
     JVM-to-Python round trip per group.  A group cut by a batch boundary is
-    carried into the next batch (at most one group, bounded by the pool size).
+    carried into the next batch.
     """
     schema = _score_schema(rows, carry)
-    partitions = _shuffle_partitions(rows.sparkSession)
 
     def score_groups(pdf: pd.DataFrame) -> pd.DataFrame:
         starts = _group_starts(pdf, group)
@@ -139,8 +150,7 @@ def _fit_and_score(rows, group, features, carry, n_trees, max_samples, seed) ->
         if pending is not None and not pending.empty:
             yield score_groups(pending.reset_index(drop=True))
 
-    arranged = rows.repartition(partitions, *group).sortWithinPartitions(*group)
-    return arranged.mapInPandas(run, schema)
+    return rows.mapInPandas(run, schema)
 
 
 def _shuffle_partitions(spark) -> int:
@@ -160,53 +170,61 @@ def _group_starts(pdf: pd.DataFrame, group) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
-_TREE_SCHEMA = T.StructType(
-    [
-        T.StructField("_tree", T.IntegerType()),
-        T.StructField("_psi", T.IntegerType()),
-        T.StructField("_s", T.LongType()),
-        T.StructField("_feature", T.ArrayType(T.IntegerType())),
-        T.StructField("_threshold", T.ArrayType(T.DoubleType())),
-        T.StructField("_leaf", T.ArrayType(T.DoubleType())),
-    ]
-)
+def _tree_draws(big, group, features, n_trees, max_samples, seed) -> DataFrame:
+    """The rows that each tree draws from its group, as ``_tree`` and ``_order``.
+
+    All draws of a group add up to ``n_trees * max_samples`` and some slack.  A
+    row's share of them is its number of copies over the group's size; the
+    fraction that remains is drawn by the row's hash.
+    """
+    rows = big.withColumn("_content", F.xxhash64(*group, *features, F.lit(seed)))
+    copies = rows.groupBy(*group, "_content").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
+    share = F.coalesce("_copies", F.lit(1)) * F.lit(n_trees * max_samples * DRAW_SLACK) / F.col("_m")
+    drawn = (
+        rows.join(copies, [*group, "_content"], "left")
+        .withColumn("_draws", F.floor(share + F.col("_u")).cast("int"))
+        .where(F.col("_draws") > 0)
+        .dropDuplicates([*group, "_content"])
+        .withColumn("_draw", F.explode(F.sequence(F.lit(1), F.col("_draws"))))
+    )
+    return drawn.select(
+        *group,
+        *features,
+        F.pmod(F.xxhash64("_content", "_draw", F.lit(1)), F.lit(n_trees)).cast("int").alias("_tree"),
+        F.xxhash64("_content", "_draw", F.lit(2)).alias("_order"),
+        F.greatest(F.lit(1), F.ceil(F.col("_m") / ROWS_PER_SCORE_TASK)).cast("long").alias("_s"),
+    )
 
 
-def _fit_pooled(rows, sizes, group, features, n_trees, max_samples, seed, pool_rows) -> DataFrame:
-    """Draw a bounded uniform pool per group and fit its trees (one row per tree)."""
-    cutoff = F.least(F.lit(1.0), F.lit(float(pool_rows)) / F.col("_m"))
-    pool = rows.join(sizes, group).where(F.col("_u") < cutoff)
-    key_fields = [rows.schema[c] for c in group]
-    schema = T.StructType([*key_fields, *_TREE_SCHEMA.fields])
+def _fit_drawn(big, group, features, n_trees, max_samples, seed) -> DataFrame:
+    """Grow every tree from its own draws; one row per tree, its arrays as bytes."""
+    draws = _tree_draws(big, group, features, n_trees, max_samples, seed)
+    keys = [draws.schema[c] for c in group]
+    tree = "_tree int, _psi int, _s long, _feature binary, _threshold binary, _leaf binary"
+    schema = T.StructType([*keys, *T.StructType.fromDDL(tree).fields])
 
     def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        X = _matrix(pdf, features)
-        order = canonical_order(X, pdf["_u"].to_numpy())
-        m = int(pdf["_m"].iloc[0])
-        feat, thr, leaf, psi = grow_forest(X[order], n_trees, max_samples, seed, group_size=m)
-        out = pd.DataFrame(
-            {
-                "_tree": np.arange(n_trees, dtype=np.int32),
-                "_psi": np.full(n_trees, psi, dtype=np.int32),
-                "_s": np.full(n_trees, max(1, -(-m // ROWS_PER_SCORE_TASK)), dtype=np.int64),
-                "_feature": list(feat),
-                "_threshold": list(thr),
-                "_leaf": list(leaf),
-            }
-        )
-        for name, value in zip(group, key):
-            out.insert(0, name, value)
-        return out[[f.name for f in schema.fields]]
-
-    return pool.groupBy(*group).applyInPandas(fit, schema)
+        grown = []
+        for number, own in pdf.sort_values(["_tree", "_order"]).groupby("_tree"):
+            feat, thr, leaf, psi = grow_forest(_matrix(own.iloc[:max_samples], features), 1, max_samples, seed + int(number))
+            grown.append((*key[:-1], number, psi, own["_s"].iloc[0], feat[0].tobytes(), thr[0].tobytes(), leaf[0].tobytes()))
+        return pd.DataFrame(grown, columns=schema.names)
+
+    return draws.groupBy(*group, F.floor(F.col("_tree") / TREES_PER_TASK).alias("_part")).applyInPandas(fit, schema)
 
 
 def _stack_trees(pdf: pd.DataFrame):
+    """A group's trees as arrays with a row per tree; shallower trees are filled up with leaves."""
     pdf = pdf.sort_values("_tree")
-    feat = np.stack(pdf["_feature"].to_numpy()).astype(np.int32)
-    thr = np.stack(pdf["_threshold"].to_numpy()).astype(np.float64)
-    leaf = np.stack(pdf["_leaf"].to_numpy()).astype(np.float64)
-    return feat, thr, leaf, int(pdf["_psi"].iloc[0])
+
+    def stacked(column: str, dtype, fill) -> np.ndarray:
+        trees = [np.frombuffer(x, dtype) for x in pdf[column]]
+        out = np.full((len(trees), max(map(len, trees))), fill, dtype)
+        for row, tree in zip(out, trees):
+            row[: len(tree)] = tree
+        return out
+
+    return stacked("_feature", np.int32, -1), stacked("_threshold", np.float64, 0), stacked("_leaf", np.float64, 0), int(pdf["_psi"].max())
 
 
 def _score_broadcast(rows, trees, group, features, carry) -> DataFrame:
@@ -235,13 +253,11 @@ def _score_broadcast(rows, trees, group, features, carry) -> DataFrame:
     return rows.mapInPandas(score, schema)
 
 
-def _score_salted(rows, sizes, trees, group, features, carry) -> DataFrame:
+def _score_salted(rows, trees, group, features, carry) -> DataFrame:
     """Score without collecting the forests: split each group into salts of
     bounded size, copy its trees to every salt, cogroup (group, salt)."""
-    salts = sizes.select(*group, F.greatest(F.lit(1), F.ceil(F.col("_m") / ROWS_PER_SCORE_TASK)).alias("_s"))
-    salted = rows.join(salts, group).withColumn(
-        "_salt", F.pmod(F.xxhash64("_u", *features), F.col("_s")).cast("int")
-    )
+    salts = F.greatest(F.lit(1), F.ceil(F.col("_m") / ROWS_PER_SCORE_TASK))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*carry, *features), salts).cast("int"))
     tree_copies = trees.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_s") - 1).cast("array<int>")))
     schema = _score_schema(rows, carry)
 

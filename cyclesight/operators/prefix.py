@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .broadcasting import maybe_broadcast
 
 SLICES = 256
 ROWS_PER_SLICE = 1_000_000
@@ -80,14 +79,14 @@ def running_totals(
         df, part = df.withColumn("_all", F.lit(0)), ["_all"]
     ordered = df.withColumn("_key", -F.col(key) if descending else F.col(key))
     bounds = slice_bounds(ordered, part, "_key", slices)
-    ordered = ordered.join(maybe_broadcast(bounds), part, "inner")
+    ordered = ordered.join(bounds, part, "inner")
     ordered = with_slice(ordered, "_key", "_bounds", slices).drop("_bounds", "_slices")
     totals = ordered.groupBy(*part, "_slice").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     w_off = Window.partitionBy(*part).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *part, "_slice", *[F.coalesce(F.sum(f"_t_{v}").over(w_off), F.lit(0)).alias(f"_o_{v}") for v in values]
     )
-    ordered = ordered.join(maybe_broadcast(offsets), [*part, "_slice"], "inner")
+    ordered = ordered.join(offsets, [*part, "_slice"], "inner")
     w = Window.partitionBy(*part, "_slice").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
     out = ordered.select(
         "*", *[(F.sum(v).over(w) + F.col(f"_o_{v}")).alias(f"{prefix}{v}") for v in values]

@@ -23,7 +23,6 @@ from ..spec import DEFAULT, SEED, TelemetrySpec
 from .broadcasting import maybe_broadcast
 
 RESTARTS = 8
-MAX_ITER = 100
 
 
 def regime_counts(fleets: DataFrame, spec: TelemetrySpec = DEFAULT) -> DataFrame:
@@ -41,16 +40,16 @@ def _weighted_kmeans(P: np.ndarray, w: np.ndarray, k: int, seed: int):
             d2 = np.min(((P[:, None, :] - np.array(centres)[None]) ** 2).sum(-1), axis=1) * w
             total = d2.sum()
             centres.append(P[rng.choice(n, p=d2 / total)] if total > 0 else P[rng.choice(n)])
-        C = np.array(centres, dtype=np.float64)
-        for _ in range(MAX_ITER):
+        C, last = np.array(centres, dtype=np.float64), np.inf
+        while True:
             a = np.argmin(((P[:, None, :] - C[None]) ** 2).sum(-1), axis=1)
             mass = np.bincount(a, weights=w, minlength=k)
             sums = np.stack([np.bincount(a, weights=w * P[:, j], minlength=k) for j in range(P.shape[1])], axis=1)
             newC = np.where(mass[:, None] > 0, sums / np.maximum(mass, 1e-300)[:, None], C)
-            if np.array_equal(newC, C):
+            cost = float((np.min(((P[:, None, :] - newC[None]) ** 2).sum(-1), axis=1) * w).sum())
+            if np.array_equal(newC, C) or cost >= last:
                 break
-            C = newC
-        cost = float((np.min(((P[:, None, :] - C[None]) ** 2).sum(-1), axis=1) * w).sum())
+            C, last = newC, cost
         if cost < best_cost - 1e-12:
             best, best_cost = C, cost
     return best, best_cost
@@ -109,8 +108,7 @@ def assign_regimes(
     table = centres.groupBy(spec.fleet).agg(
         F.collect_list(F.struct(F.col("cond"), *[F.col(c).alias(f"_c{i}") for i, c in enumerate(s)])).alias("_centres")
     )
-    table = table.join(maybe_broadcast(counts), spec.fleet, "left").withColumn("_k", F.coalesce("k", F.lit(1))).drop("k")
-    out = df.join(maybe_broadcast(table), spec.fleet, "left")
+    out = df.join(maybe_broadcast(table), spec.fleet, "left").join(maybe_broadcast(counts), spec.fleet, "left")
 
     def dist(c):
         terms = [(c[f"_c{i}"] - F.col(col)) * (c[f"_c{i}"] - F.col(col)) for i, col in enumerate(s)]
@@ -123,5 +121,6 @@ def assign_regimes(
     any_null = F.greatest(*[F.col(c).isNull().cast("int") for c in s]) == 1
     cond = F.when(any_null, F.lit(None)).otherwise(nearest["cond"])
     if single_regime_zero:
-        cond = F.when(F.col("_k") <= 1, F.lit(0)).otherwise(cond)
-    return out.withColumn("cond", cond.cast("int")).drop("_centres", "_k")
+        # Fleets without complete settings have no centres, and those with k <= 1 need none.
+        cond = F.when(F.coalesce("k", F.lit(1)) <= 1, F.lit(0)).otherwise(cond)
+    return out.withColumn("cond", cond.cast("int")).drop("_centres", "k")

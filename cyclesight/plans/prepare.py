@@ -20,6 +20,7 @@ from ..operators.labels import horizon_label
 from ..operators.profile import informative_sensors
 from ..operators.regimes import assign_regimes, fit_regimes, regime_counts
 from ..operators.scaling import regime_zscore
+from ..session import cut_lineage
 from ..spec import BUCKETS, DEFAULT, HORIZON, SEED, TelemetrySpec
 
 PREPARED_EXTRA = ("max_cycle", "RUL", "label", "cond", "row_id", "rand_part", "eng_part")
@@ -50,7 +51,8 @@ def prepare_telemetry(
 ) -> Prepared:
     counts = regime_counts(fleets, spec)
     keep = informative_sensors(readings, spec)
-    centres = fit_regimes(readings, counts, spec, seed)
+    # Fitted once: the rows and every later reader take the stored centres.
+    centres = cut_lineage(fit_regimes(readings, counts, spec, seed))
     rows = horizon_label(readings, horizon, spec)
     rows = assign_regimes(rows, centres, counts, spec)
     rows = regime_zscore(rows, [spec.fleet, "cond"], spec.sensors, keep=keep, spec=spec)

@@ -8,6 +8,7 @@ folder, so tests and laptops work without configuration.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -43,6 +44,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def kept_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder in which a job keeps what later runs over the same tables use."""
+    path = f"{checkpoint_root(spark)}/{name}-{hashlib.sha1(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
+    if "://" not in path:
+        os.makedirs(path, exist_ok=True)
+    return path
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -69,10 +78,12 @@ def result_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (in the shared checkpoint folder).
+    """Store ``df`` as Parquet in the shared work folder and read it back.
 
-    Used where a result is read by several later stages: a reliable
-    checkpoint survives the loss of executors, unlike a cached copy.
+    Used where a result is read by several later stages: they read only the
+    columns they need, and the table survives the loss of executors, unlike a
+    cached copy.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

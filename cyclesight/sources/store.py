@@ -3,8 +3,10 @@
 Writes use dynamic partition overwrite: rewriting a fleet replaces only that
 fleet's folder and leaves every other fleet untouched, and writing the same
 rows again leaves the same stored content, so a re-run after a failure is
-safe.  Reads of one fleet filter on the partition column, which Spark turns
-into partition pruning: only that fleet's folder is listed and read.
+safe.  Rows are rebalanced by fleet before the write, so the number of files
+follows the data and a large fleet is written by several tasks.  Reads of one
+fleet filter on the partition column, which Spark turns into partition
+pruning: only that fleet's folder is listed and read.
 """
 
 from __future__ import annotations
@@ -18,13 +20,30 @@ from ..spec import DEFAULT, TelemetrySpec
 def write_by_fleet(df: DataFrame, path: str, spec: TelemetrySpec = DEFAULT, mode: str = "overwrite") -> None:
     """Store ``df`` partitioned by fleet; ``overwrite`` replaces only the fleets present."""
     (
-        df.write.mode(mode)
+        df.hint("rebalance", F.col(spec.fleet))
+        .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(spec.fleet)
         .parquet(path)
     )
 
 
+def replace_fleets(df: DataFrame, delivered: DataFrame, path: str, spec: TelemetrySpec = DEFAULT) -> None:
+    """Store ``df`` and replace every fleet of ``delivered``.
+
+    A delivered fleet without rows gets one row of nulls, so that its earlier
+    copy goes too; ``read_delivered`` leaves such rows out.
+    """
+    fleets = delivered.select(spec.fleet).distinct()
+    without_rows = fleets.join(df.select(spec.fleet).distinct(), spec.fleet, "left_anti")
+    write_by_fleet(df.unionByName(without_rows, allowMissingColumns=True), path, spec)
+
+
+def read_delivered(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows of a store that ``replace_fleets`` keeps."""
+    return spark.read.schema(schema).parquet(path).where(F.col("line_no").isNotNull())
+
+
 def _reader(spark: SparkSession, schema):
     # An explicit schema keeps the fleet column a string even when a fleet
     # code looks like a number (partition type inference is skipped).

@@ -64,25 +64,47 @@ def test_identical_rows_score_equally_and_order_does_not_matter(spark):
     assert len({a[("x", 1000 + k)] for k in range(5)}) == 1
 
 
-def test_pooled_paths_agree(spark, monkeypatch):
-    """Large groups are sampled into a pool; broadcast and salted scoring
-    apply the same trees, so they give the same scores."""
+def test_large_group_paths_agree(spark, monkeypatch):
+    """Broadcast and salted scoring of large groups apply the same trees, so
+    they give the same scores."""
     rng = np.random.default_rng(2)
     rows = [(g, k, *map(float, rng.normal(size=3))) for g in ("p", "q") for k in range(600)]
     rows.append(("p", 5000, 9.0, 9.0, -9.0))
     df = _frame(spark, rows, 4)
-    broadcast = _scores(df, n_trees=20, pool_rows=300)
+    broadcast = _scores(df, n_trees=20, group_rows=300)
     monkeypatch.setattr(forest_mod, "MAX_BROADCAST_NODES", 0)
     monkeypatch.setattr(forest_mod, "ROWS_PER_SCORE_TASK", 100)
-    salted = _scores(df, n_trees=20, pool_rows=300)
+    salted = _scores(df, n_trees=20, group_rows=300)
     assert broadcast.keys() == salted.keys()
     assert all(broadcast[k] == pytest.approx(salted[k], abs=1e-12) for k in broadcast)
     top = max((s, k) for (g, k), s in broadcast.items() if g == "p")
     assert top[1] == 5000
-    again = _scores(_frame(spark, list(reversed(rows)), 2), n_trees=20, pool_rows=300)
+    again = _scores(_frame(spark, list(reversed(rows)), 2), n_trees=20, group_rows=300)
     assert again == broadcast
 
 
+def test_small_and_large_groups_together(spark):
+    rng = np.random.default_rng(3)
+    rows = [("big", k, *map(float, rng.normal(size=3))) for k in range(700)]
+    rows += [("small", k, *map(float, rng.normal(size=3))) for k in range(90)]
+    together = _scores(_frame(spark, rows), n_trees=20, group_rows=300)
+    alone = _scores(_frame(spark, rows[700:]), n_trees=20, group_rows=300)
+    assert len(together) == len(rows)
+    assert {k: s for k, s in together.items() if k[0] == "small"} == alone
+
+
+def test_copies_of_a_row_enter_trees_by_their_number(spark):
+    rng = np.random.default_rng(4)
+    same = [("same", 1, 5.0, 5.0, 5.0)] * 2000
+    assert set(_scores(_frame(spark, same), n_trees=20, group_rows=500).values()) == {0.5}
+    half = [("half", 1, 5.0, 5.0, 5.0)] * 2000 + [("half", k, *map(float, rng.normal(size=3))) for k in range(2000)]
+    big = _frame(spark, half).withColumn("_m", F.lit(4000)).withColumn("_u", forest_mod.uniform_hash("g", *FEATS))
+    draws = forest_mod._tree_draws(big, ["g"], FEATS, 20, 256, 42)
+    per_tree = draws.groupBy("_tree").agg(F.count("*").alias("n"), F.avg((F.col("a") == 5.0).cast("int")).alias("copies")).collect()
+    assert len(per_tree) == 20
+    assert all(r.n >= 200 and 0.35 < r.copies < 0.65 for r in per_tree)
+
+
 def test_forest_plan_has_no_driver_collect_in_fast_path(spark):
     rows = [("x", k, float(k), 1.0, 2.0) for k in range(20)]
     out = isolation_forest(_frame(spark, rows), ["g"], FEATS, ["g", "k"])
@@ -94,7 +116,7 @@ def test_forest_plan_has_no_driver_collect_in_fast_path(spark):
 def test_broadcast_scoring_does_not_shuffle_rows(spark):
     rng = np.random.default_rng(9)
     rows = [(g, k, *map(float, rng.normal(size=3))) for g in ("p", "q") for k in range(500)]
-    out = isolation_forest(_frame(spark, rows, 3), ["g"], FEATS, ["g", "k"], n_trees=10, pool_rows=200)
+    out = isolation_forest(_frame(spark, rows, 3), ["g"], FEATS, ["g", "k"], n_trees=10, group_rows=200)
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "MapInPandas" in plan and "Exchange" not in plan
     assert out.count() == len(rows)

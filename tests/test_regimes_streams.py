@@ -49,13 +49,38 @@ def test_stream_remaining_life_matches_batch(spark, data_root):
     schema = spark.read.parquet(f"{tables}/cycle_readings.parquet").schema
     src = S.table_stream(spark, tables, "cycle_readings", schema)
     S.run_to_end(S.remaining_life_stream(src, f"{root}/out", f"{root}/ck"))
-    got = S.latest_versions(spark, f"{root}/out", ["fleet_code", "unit_nr", "time_cycles", "RUL", "label"])
+    got = S.read_remaining_life(spark, f"{root}/out")
     from cyclesight.operators.labels import horizon_label
     want = horizon_label(spark.read.parquet(f"{tables}/cycle_readings.parquet")).select(
         "fleet_code", "unit_nr", "time_cycles", "RUL", "label")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_streams_of_a_table_that_grows_by_part_files(spark, data_root, tmp_path):
+    """A stop between deliveries loses nothing, repeats nothing and rewrites nothing."""
+    from cyclesight.operators.labels import horizon_label
+
+    rows = spark.read.parquet(str(data_root / "sf0.001" / "cycle_readings.parquet"))
+    table = f"{tmp_path}/cycle_readings.parquet"
+    for part in range(3):
+        rows.where(F.pmod("time_cycles", F.lit(3)) == part).repartition(2).write.mode("append").parquet(table)
+        S.run_to_end(S.remaining_life_stream(S.table_stream(spark, str(tmp_path), "cycle_readings", rows.schema), f"{tmp_path}/life", f"{tmp_path}/ck1"))
+        S.run_to_end(S.unit_count_stream(S.table_stream(spark, str(tmp_path), "cycle_readings", rows.schema), f"{tmp_path}/counts", f"{tmp_path}/ck2"))
+    got = S.read_remaining_life(spark, f"{tmp_path}/life")
+    want = horizon_label(rows).select(*got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert spark.read.parquet(f"{tmp_path}/life/readings").count() == rows.count()
+    counts = S.fleet_summary_from_counts(S.latest_unit_counts(spark, f"{tmp_path}/counts"))
+    assert counts.agg(F.sum("rows")).first()[0] == rows.count()
+
+
+def test_fleets_with_one_regime_give_every_row_zero(spark):
+    schema = "fleet_code string, unit_nr long, time_cycles long, setting_1 double, setting_2 double, setting_3 double"
+    df = spark.createDataFrame([("B", 1, 1, None, 0.1, 100.0), ("B", 1, 2, None, None, None)], schema)
+    counts = spark.createDataFrame([("B", 1)], "fleet_code string, k int")
+    assert [r.cond for r in assign_regimes(df, fit_regimes(df, counts), counts).collect()] == [0, 0]
+
+
 def test_stream_ingest_equals_batch_parse(spark, data_root):
     from cyclesight.sources import text
 

@@ -75,6 +75,7 @@ def test_result_documents(spark):
     ]
     df = spark.createDataFrame(docs, "doc_id long, written_at string, body string").withColumn(
         "written_at", F.to_timestamp("written_at"))
+    df = R.parse_documents(df)
     bad = {r.doc_id: r.reason for r in R.invalid_documents(df).collect()}
     assert bad == {3: "not_json", 4: "not_json", 5: "not_object"}
     flat = R.flatten_entries(df).collect()
