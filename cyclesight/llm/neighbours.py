@@ -28,7 +28,7 @@ from cyclesight.llm.tables import stored
 CELL_ROWS = 16384
 LEAF_ROWS = 128
 #: Projected points that place the cells' borders; all points are indexed.
-BORDER_SAMPLE = 50_000
+BORDER_SAMPLE = 10_000
 PROJECTIONS = 12
 #: Normal quantile of the stopping test: a neighbour is missed with a chance of about 1 %.
 CONFIDENCE = 2.33
@@ -89,23 +89,36 @@ def search_cell(queries: pa.Table, cell: pa.Table, projection: Projection, k: in
     points = projection.stored(vectors)
     leaves = split_points(points, LEAF_ROWS)
     low, high = (np.array([f(points[x], axis=0) for x in leaves]) for f in (np.min, np.max))
+    order = np.concatenate(leaves)
+    vectors, ids = vectors[order], ids[order]
+    ends = np.cumsum([len(x) for x in leaves]).tolist()
+    starts = [0, *ends[:-1]]
     wanted, names = _vectors(queries["embedding"]), queries["query_id"].to_numpy()
     bounds = queries["bound"].to_numpy()
     limit = chi_square_bound(PROJECTIONS)
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for q, name, bound, point in zip(wanted, names, bounds, projection.query(wanted), strict=True):
         distances = box_distance(point[None], low, high)[0]
-        length = projection.longest**2 + q @ q
+        nearest = np.argsort(distances, kind="stable")
+        length, reached = projection.longest**2 + q @ q, bound
+        # Matrix products may differ from the exact sums in the last digits.
+        slack = 1e-9 * length
         best_ids, best = np.empty(0, np.int64), np.empty(0)
-        for leaf in np.argsort(distances, kind="stable"):
-            reached = max(bound, best[-1] if len(best) == k else -np.inf)
-            if np.isfinite(reached) and distances[leaf] > limit * max(length - 2 * reached, 0):
+        for leaf, distance in zip(nearest.tolist(), distances[nearest].tolist(), strict=True):
+            if distance > limit * max(length - 2 * reached, 0):
                 break
-            rows = leaves[leaf][ids[leaves[leaf]] != name]
-            scores = np.concatenate((best, (vectors[rows] * q).sum(axis=1)))
-            found = np.concatenate((best_ids, ids[rows]))
+            block = vectors[starts[leaf] : ends[leaf]]
+            hopeful = np.flatnonzero(block @ q >= reached - slack)
+            if not len(hopeful):
+                continue
+            own = ids[starts[leaf] + hopeful]
+            hopeful, own = hopeful[own != name], own[own != name]
+            scores = np.concatenate((best, (block[hopeful] * q).sum(axis=1)))
+            found = np.concatenate((best_ids, own))
             order = np.lexsort((found, -scores))[:k]
             best_ids, best = found[order], scores[order]
+            if len(best) == k:
+                reached = max(bound, best[-1])
         out.append((np.full(len(best), name), best_ids, best))
     columns = [np.concatenate([x[i] for x in out]) for i in range(3)]
     return pa.table(dict(query_id=columns[0], vec_id=columns[1], score=columns[2]))
