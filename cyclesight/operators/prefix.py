@@ -2,11 +2,11 @@
 
 A running-sum window partitioned by a low-cardinality key (a fleet, a
 fleet-and-configuration) sends every row of that key to a single task.  Here
-each key's order range is first cut into slices at approximate quantiles; the
-slices are summed, the (small) slice totals are turned into offsets, and the
-running sum inside each slice is shifted by its offset.  The quantiles only
-balance the work: the result is exact whatever bounds are chosen, because all
-rows with equal order value always fall in the same slice.
+rows are first range-partitioned by key and order value, and each partition is
+a slice.  The slices are summed, their totals (one row per key and slice) are
+turned into offsets, and the running sum inside each slice is shifted by its
+offset.  The number of slices is that of the session's shuffle partitions, so
+it is sized along with the data; the result is exact wherever the cuts fall.
 """
 
 from __future__ import annotations
@@ -14,59 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-SLICES = 256
-ROWS_PER_SLICE = 1_000_000
-QUANTILE_ACCURACY = 10000
-
-
-def slice_bounds(df: DataFrame, part: list[str], key: str, slices: int = SLICES) -> DataFrame:
-    """Per partition key, ``slices - 1`` approximate quantiles of ``key``
-    (ascending) and ``_slices``, the number of slices that key needs: one
-    per ``ROWS_PER_SLICE`` rows, so small keys are not cut at all."""
-    fractions = [i / slices for i in range(1, slices)]
-    need = F.least(F.lit(slices), F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(ROWS_PER_SLICE))))
-    return df.groupBy(*part).agg(
-        F.percentile_approx(key, fractions, QUANTILE_ACCURACY).alias("_bounds"), need.cast("int").alias("_slices")
-    )
-
-
-BLOCK = 32
-
-
-def count_below(key, bounds) -> F.Column:
-    """How many of the ascending ``bounds`` lie strictly below ``key``.
-
-    Two levels: first every ``BLOCK``-th bound, then the bounds inside the
-    block found, so a lookup costs about ``2 * BLOCK`` comparisons instead of
-    one per bound.  Each level is a single array expression, which the
-    optimizer never duplicates into later grouping keys.
-    """
-    key = F.col(key) if isinstance(key, str) else key
-    bounds = F.col(bounds) if isinstance(bounds, str) else bounds
-    coarse = F.filter(bounds, lambda b, i: (i + 1) % BLOCK == 0)
-    blocks = F.size(F.filter(coarse, lambda b: b < key))
-    inside = F.slice(bounds, blocks * BLOCK + 1, BLOCK - 1)
-    return blocks * BLOCK + F.size(F.filter(inside, lambda b: b < key))
-
-
-def with_slice(df: DataFrame, key: str, bounds: str, slices: int = SLICES) -> DataFrame:
-    """Add ``_slice`` in ``[0, _slices)``: the key's position among the
-    ascending ``bounds``, coarsened to the key's own slice count.  Keys that
-    need a single slice skip the lookup."""
-    below = count_below(key, bounds)
-    coarse = F.floor(below * F.col("_slices") / F.lit(slices))
-    return df.withColumn("_slice", F.when(F.col("_slices") <= 1, F.lit(0)).otherwise(coarse).cast("int"))
+from ..session import cut_lineage
 
 
 def running_totals(
-    df: DataFrame,
-    part: list[str],
-    key: str,
-    values: list[str],
-    slices: int = SLICES,
-    descending: bool = False,
-    prefix: str = "cum_",
+    df: DataFrame, part: list[str], key: str, values: list[str], descending: bool = False, prefix: str = "cum_"
 ) -> DataFrame:
     """Add ``<prefix><v>``: the sum of ``v`` over all rows of the same ``part``
     whose ``key`` comes at or before this row's in the given direction.
@@ -74,22 +26,16 @@ def running_totals(
     ``key`` must be unique within ``part`` (pre-aggregate ties first) and
     must not be null or NaN.
     """
-    drop_all = not part
-    if drop_all:
-        df, part = df.withColumn("_all", F.lit(0)), ["_all"]
-    ordered = df.withColumn("_key", -F.col(key) if descending else F.col(key))
-    bounds = slice_bounds(ordered, part, "_key", slices)
-    ordered = ordered.join(bounds, part, "inner")
-    ordered = with_slice(ordered, "_key", "_bounds", slices).drop("_bounds", "_slices")
-    totals = ordered.groupBy(*part, "_slice").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
-    w_off = Window.partitionBy(*part).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = df.withColumn("_key", -F.col(key) if descending else F.col(key)).repartitionByRange(*part, "_key")
+    # Stored, because the totals and the rows must see the same cuts.
+    sliced = cut_lineage(ordered.withColumn("_slice", F.spark_partition_id()))
+    totals = sliced.groupBy(*part, "_slice").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    before = Window.partitionBy(*part).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *part, "_slice", *[F.coalesce(F.sum(f"_t_{v}").over(w_off), F.lit(0)).alias(f"_o_{v}") for v in values]
+        *part, "_slice", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values]
     )
-    ordered = ordered.join(offsets, [*part, "_slice"], "inner")
-    w = Window.partitionBy(*part, "_slice").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
-    out = ordered.select(
-        "*", *[(F.sum(v).over(w) + F.col(f"_o_{v}")).alias(f"{prefix}{v}") for v in values]
+    inside = Window.partitionBy(*part, "_slice").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
+    out = sliced.join(offsets, [*part, "_slice"]).select(
+        "*", *[(F.sum(v).over(inside) + F.col(f"_o_{v}")).alias(f"{prefix}{v}") for v in values]
     )
-    out = out.drop("_key", "_slice", *[f"_o_{v}" for v in values])
-    return out.drop("_all") if drop_all else out
+    return out.drop("_key", "_slice", *[f"_o_{v}" for v in values])

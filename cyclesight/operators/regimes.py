@@ -1,11 +1,10 @@
 """Operating regimes: k-means on the three operating settings, per fleet.
 
-Readings are first reduced to their distinct setting tuples with a weight
-(a partial aggregate).  The k-means objective over weighted distinct points
-equals the objective over the rows, and the number of distinct tuples is
-bounded by the settings' resolution, not by the row count, so each fleet's
-fit (weighted k-means++ with restarts, then Lloyd iterations, in NumPy
-inside one ``applyInPandas`` task per fleet) stays small at any scale.
+Readings are first reduced to their distinct setting tuples with a weight; the
+k-means objective over these equals the one over the rows.  Starting centres
+come from a bounded sample of each fleet's tuples (weighted k-means++ with
+restarts).  Lloyd steps then run over all tuples of all fleets at once, each one
+a Spark aggregate, until no centre moves.  No task holds a whole fleet.
 Centres are numbered in ascending lexicographic order of their coordinates,
 and rows are assigned to the nearest centre by a JVM-side expression
 against the broadcast centre table (one row per fleet and regime).
@@ -15,14 +14,17 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import cut_lineage
 from ..spec import DEFAULT, SEED, TelemetrySpec
 from .broadcasting import maybe_broadcast
 
 RESTARTS = 8
+#: Distinct setting tuples per fleet from which the starting centres are chosen.
+START_POINTS = 2000
 
 
 def regime_counts(fleets: DataFrame, spec: TelemetrySpec = DEFAULT) -> DataFrame:
@@ -55,45 +57,59 @@ def _weighted_kmeans(P: np.ndarray, w: np.ndarray, k: int, seed: int):
     return best, best_cost
 
 
-def fit_regimes(df: DataFrame, counts: DataFrame, spec: TelemetrySpec = DEFAULT, seed: int = SEED) -> DataFrame:
-    """Regime centres per fleet: ``fleet, cond, <settings>, rows``.
-
-    Fleets without a regime count use k = 1: one centre, the mean of all
-    rows with complete settings.
-    """
+def _starting_centres(points: DataFrame, counts: DataFrame, spec: TelemetrySpec, seed: int) -> DataFrame:
+    """``fleet, cond, <settings>``: k-means centres of ``START_POINTS`` tuples per fleet, drawn by hash."""
     s = list(spec.settings)
-    complete = df.where(F.greatest(*[F.col(c).isNull().cast("int") for c in s]) == 0)
-    pts = complete.groupBy(spec.fleet, *s).agg(F.count(F.lit(1)).alias("_w"))
-    pts = pts.join(maybe_broadcast(counts), spec.fleet, "left").withColumn("k", F.coalesce("k", F.lit(1)))
-    schema = T.StructType(
-        [
-            T.StructField(spec.fleet, T.StringType()),
-            T.StructField("cond", T.IntegerType()),
-            *[T.StructField(c, T.DoubleType()) for c in s],
-            T.StructField("rows", T.LongType()),
-        ]
-    )
+    drawn = Window.partitionBy(spec.fleet).orderBy(F.xxhash64(*s, F.lit(seed)), *s)
+    sample = points.withColumn("_draw", F.row_number().over(drawn)).where(F.col("_draw") <= START_POINTS)
+    sample = sample.join(maybe_broadcast(counts), spec.fleet, "left").withColumn("k", F.coalesce("k", F.lit(1)))
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(s, kind="mergesort")
+        pdf = pdf.sort_values("_draw")
         P = pdf[s].to_numpy(dtype=np.float64)
-        w = pdf["_w"].to_numpy(dtype=np.float64)
-        k = max(1, int(pdf["k"].iloc[0]))
-        k = min(k, len(P))
-        if k == 1:
-            C = np.average(P, axis=0, weights=w)[None, :]
-        else:
-            C, _ = _weighted_kmeans(P, w, k, seed)
-        C = C[np.lexsort([C[:, j] for j in range(C.shape[1] - 1, -1, -1)])]
-        a = np.argmin(((P[:, None, :] - C[None]) ** 2).sum(-1), axis=1)
-        rows = np.bincount(a, weights=w, minlength=len(C)).astype(np.int64)
+        k = min(max(1, int(pdf["k"].iloc[0])), len(P))
+        C, _ = _weighted_kmeans(P, pdf["_w"].to_numpy(dtype=np.float64), k, seed)
         out = pd.DataFrame(C, columns=s)
         out.insert(0, "cond", np.arange(len(C), dtype=np.int32))
         out.insert(0, spec.fleet, pdf[spec.fleet].iloc[0])
-        out["rows"] = rows
         return out
 
-    return pts.groupBy(spec.fleet).applyInPandas(fit, schema)
+    return sample.groupBy(spec.fleet).applyInPandas(fit, _centre_schema(spec))
+
+
+def _centre_schema(spec: TelemetrySpec) -> T.StructType:
+    settings = [T.StructField(c, T.DoubleType()) for c in spec.settings]
+    return T.StructType([T.StructField(spec.fleet, T.StringType()), T.StructField("cond", T.IntegerType()), *settings])
+
+
+def fit_regimes(df: DataFrame, counts: DataFrame, spec: TelemetrySpec = DEFAULT, seed: int = SEED) -> DataFrame:
+    """Regime centres per fleet: ``fleet, cond, <settings>, rows``.
+
+    Fleets without a regime count use k = 1: one centre, the mean of all
+    rows with complete settings.  Between steps the centres, one row per fleet
+    and regime, pass through Spark's driver.
+    """
+    s, spark = list(spec.settings), df.sparkSession
+    complete = df.dropna(subset=[spec.fleet, *s])
+    points = cut_lineage(complete.groupBy(spec.fleet, *s).agg(F.count(F.lit(1)).alias("_w")))
+    means = [(F.sum(F.col(c) * F.col("_w")) / F.sum("_w")).alias(c) for c in s]
+
+    centres = {(r[0], r[1]): tuple(r[2:]) for r in _starting_centres(points, counts, spec, seed).collect()}
+    rows, settled = {}, not centres
+    while not settled:
+        table = spark.createDataFrame([(*key, *at) for key, at in centres.items()], _centre_schema(spec))
+        placed = assign_regimes(points, table, counts, spec, single_regime_zero=False)
+        step = placed.groupBy(spec.fleet, "cond").agg(*means, F.sum("_w").alias("rows")).collect()
+        moved = centres | {(r[0], r[1]): tuple(r[2:-1]) for r in step}
+        # Sums differ in their last digits from run to run, so a standstill is one up to rounding.
+        settled = np.allclose(list(moved.values()), list(centres.values()), rtol=1e-9, atol=1e-9, equal_nan=True)
+        centres, rows = moved, {(r[0], r[1]): r["rows"] for r in step}
+
+    fitted, number = [], {}
+    for key, at in sorted(centres.items(), key=lambda entry: (entry[0][0], entry[1])):
+        number[key[0]] = number.get(key[0], -1) + 1
+        fitted.append((key[0], number[key[0]], *at, rows.get(key, 0)))
+    return spark.createDataFrame(fitted, _centre_schema(spec).add("rows", T.LongType()))
 
 
 def assign_regimes(

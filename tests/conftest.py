@@ -42,3 +42,12 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return str(data_root / "odd")
+
+
+@pytest.fixture
+def many_slices(spark):
+    """Small shuffle partitions stay apart, so that tests see several of them."""
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    yield
+    spark.conf.unset(merging)

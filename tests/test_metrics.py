@@ -6,10 +6,11 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cyclesight.operators import curve
-from cyclesight.operators import prefix
 from cyclesight.operators.approx import approx_prevalence_threshold, approx_roc_auc
+from cyclesight.operators.prefix import running_totals
 
 
 def _df(spark, pairs, key="f"):
@@ -38,14 +39,14 @@ def test_one_class_and_all_tied(spark):
     assert tied.ap == pytest.approx(1 / 3)
 
 
-def test_brute_force_with_many_slices(spark, monkeypatch):
+def test_brute_force_with_many_slices(spark, many_slices):
     """Exact AUC against the pairwise count; small slices exercise the offsets."""
-    monkeypatch.setattr(prefix, "SLICES", 7)
-    monkeypatch.setattr(prefix, "ROWS_PER_SLICE", 20)
     rng = np.random.default_rng(3)
     scores = np.round(rng.normal(size=400), 1)
     labels = (rng.random(400) < 0.3).astype(int)
     df = _df(spark, list(zip(scores.tolist(), labels.tolist())))
+    points = df.groupBy("g", "score").count()
+    assert len({r[0] for r in running_totals(points, ["g"], "score", ["count"]).select(F.spark_partition_id()).collect()}) > 1
     m = curve.curve_metrics(curve.score_curve(df, ["g"]), ["g"]).first()
     pos = scores[labels == 1]
     neg = scores[labels == 0]

@@ -7,6 +7,7 @@ import tempfile
 import numpy as np
 from pyspark.sql import functions as F
 
+from cyclesight.operators import regimes
 from cyclesight.operators.regimes import assign_regimes, fit_regimes
 from cyclesight.streaming import telemetry as S
 
@@ -30,6 +31,18 @@ def test_kmeans_recovers_regimes_in_lexicographic_order(spark):
     assert out[1] == 0 and out[2] == 1 and out[0] == 2 and out[999] is None
 
 
+def test_centres_are_means_of_all_rows_beyond_the_starting_sample(spark, monkeypatch):
+    monkeypatch.setattr(regimes, "START_POINTS", 5)
+    rng = np.random.default_rng(6)
+    points = np.concatenate([rng.normal(c, 1.0, (300, 3)) for c in (0.0, 20.0)])
+    rows = [("A", *p) for p in points.tolist()] + [("A", None, 1.0, 1.0), (None, 1.0, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "fleet_code string, setting_1 double, setting_2 double, setting_3 double")
+    fitted = fit_regimes(df, spark.createDataFrame([("A", 2)], "fleet_code string, k int")).orderBy("cond").collect()
+    assert [r.rows for r in fitted] == [300, 300]
+    assert np.allclose([r[2:5] for r in fitted], [points[:300].mean(axis=0), points[300:].mean(axis=0)])
+    assert fit_regimes(df.limit(0), spark.createDataFrame([("A", 2)], "fleet_code string, k int")).count() == 0
+
+
 def test_stream_counts_survive_restart(spark, data_root):
     tables = str(data_root / "sf0.001")
     root = tempfile.mkdtemp(prefix="stream-")

@@ -9,7 +9,6 @@ from cyclesight.functions.columns import row_hash_bucket, row_key, series_bucket
 from pyspark.sql import Window
 
 from cyclesight.operators.windows import _feature_columns, bucket_window_features, series_window_features
-from cyclesight.operators import prefix
 from cyclesight.session import readings
 from cyclesight.spec import TelemetrySpec
 
@@ -49,12 +48,10 @@ def test_row_key_rejects_cycle_out_of_range(spark):
         df.select(row_key("u", "c")).collect()
 
 
-@pytest.mark.parametrize("rows_per_slice", [1_000_000, 7])
-def test_bucket_windows_equal_one_big_window(spark, data_root, monkeypatch, rows_per_slice):
+def test_bucket_windows_equal_one_big_window(spark, data_root, many_slices):
     """The unit-sliced computation with halos equals one window per bucket,
     including short units, repeats and nulls of the odd tables, with unit
-    positions summed in one slice or in many."""
-    monkeypatch.setattr(prefix, "ROWS_PER_SLICE", rows_per_slice)
+    positions summed over many slices."""
     df = readings(spark, str(data_root / "odd")).withColumn(
         "rand_part", row_hash_bucket(row_key("unit_nr", "time_cycles")))
     sensors = ["s_2", "s_7", "s_9"]
