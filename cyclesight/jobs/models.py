@@ -14,6 +14,7 @@ from ..operators.regimes import assign_regimes, fit_regimes, regime_counts
 from ..operators.scaling import regime_statistics as _regime_statistics
 from ..operators.windows import series_window_features
 from ..plans import detectors as D
+from ..plans.deliveries import fit_detector, score_deliveries
 from ..plans.prepare import prepare_telemetry as _prepare
 from ..session import cut_lineage, fleets, kept_dir, readings, work_dir
 from ..session import lines as lines_table
@@ -220,6 +221,20 @@ def score_fleet(spark: SparkSession, tables: str) -> DataFrame:
     return scores.select("uid", *KEY3, "score")
 
 
+def stored_detector(spark: SparkSession, tables: str) -> str:
+    """Fit the detector on all stored readings and return the folder that holds it."""
+    path = f"{work_dir(spark, 'detector')}/fitted"
+    fit_detector(readings(spark, tables), fleets(spark, tables), path)
+    return path
+
+
+def score_new_deliveries(spark: SparkSession, tables: str) -> DataFrame:
+    """Every valid delivered line with its anomaly score under the detector of
+    the stored readings, and whether that reaches its fleet's threshold."""
+    delivered = cut_lineage(text.valid_rows(text.parse_lines(lines_table(spark, tables))))
+    return score_deliveries(delivered, fleets(spark, tables), stored_detector(spark, tables))
+
+
 def approx_sensor_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of every sensor per fleet."""
     return A.sensor_quantiles(readings(spark, tables))

@@ -110,6 +110,26 @@ def isolation_forest(
     return scored.unionByName(_fit_and_score(small, group, features, carry, n_trees, max_samples, seed))
 
 
+def fit_forests(
+    df: DataFrame, group: list[str], features: list[str], n_trees: int = TREES, max_samples: int = MAX_SAMPLES, seed: int = SEED
+) -> DataFrame:
+    """One forest per value of ``group`` as a table with a row per tree, to be
+    stored and applied to other rows with ``apply_forests``."""
+    rows = df.select(*group, *features).withColumn("_u", uniform_hash(*group, *features, seed=seed))
+    sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_m"))
+    return _fit_drawn(rows.join(sizes, group), group, features, n_trees, max_samples, seed)
+
+
+def apply_forests(df: DataFrame, trees: DataFrame, group: list[str], features: list[str], carry: list[str]) -> DataFrame:
+    """``carry`` columns and ``score`` of the rows whose group has a forest in ``trees``."""
+    fitted = trees.groupBy(*group).agg((F.max("_s") * ROWS_PER_SCORE_TASK).alias("_m"))
+    rows = df.select(*dict.fromkeys([*group, *carry, *features])).join(fitted, group)
+    # Feature numbers take four bytes a node.
+    nodes = trees.agg(F.sum(F.octet_length("_feature")) / 4).first()[0] or 0
+    score = _score_salted if nodes > MAX_BROADCAST_NODES else _score_broadcast
+    return score(rows, trees, group, features, carry)
+
+
 def _arranged(rows: DataFrame, group) -> DataFrame:
     """Rows hash-partitioned by group and sorted, so that a group stands together."""
     return rows.repartition(_shuffle_partitions(rows.sparkSession), *group).sortWithinPartitions(*group)

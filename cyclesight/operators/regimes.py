@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,13 +92,17 @@ def fit_regimes(df: DataFrame, counts: DataFrame, spec: TelemetrySpec = DEFAULT,
     s, spark = list(spec.settings), df.sparkSession
     complete = df.dropna(subset=[spec.fleet, *s])
     points = cut_lineage(complete.groupBy(spec.fleet, *s).agg(F.count(F.lit(1)).alias("_w")))
+    listed = ", ".join(["cond: int", *[f"_c{i}: double" for i in range(len(s))]])
     means = [(F.sum(F.col(c) * F.col("_w")) / F.sum("_w")).alias(c) for c in s]
 
     centres = {(r[0], r[1]): tuple(r[2:]) for r in _starting_centres(points, counts, spec, seed).collect()}
     rows, settled = {}, not centres
     while not settled:
-        table = spark.createDataFrame([(*key, *at) for key, at in centres.items()], _centre_schema(spec))
-        placed = assign_regimes(points, table, counts, spec, single_regime_zero=False)
+        by_fleet = {}
+        for (fleet, cond), at in centres.items():
+            by_fleet.setdefault(fleet, []).append((cond, *at))
+        table = spark.createDataFrame(list(by_fleet.items()), f"`{spec.fleet}` string, _centres array<struct<{listed}>>")
+        placed = points.join(maybe_broadcast(table), spec.fleet).withColumn("cond", _nearest_centre(spec))
         step = placed.groupBy(spec.fleet, "cond").agg(*means, F.sum("_w").alias("rows")).collect()
         moved = centres | {(r[0], r[1]): tuple(r[2:-1]) for r in step}
         # Sums differ in their last digits from run to run, so a standstill is one up to rounding.
@@ -112,6 +116,15 @@ def fit_regimes(df: DataFrame, counts: DataFrame, spec: TelemetrySpec = DEFAULT,
     return spark.createDataFrame(fitted, _centre_schema(spec).add("rows", T.LongType()))
 
 
+def _nearest_centre(spec: TelemetrySpec) -> Column:
+    """Number of the nearest of the centres in ``_centres``."""
+
+    def distance(c: Column) -> Column:
+        return sum(((c[f"_c{i}"] - F.col(col)) * (c[f"_c{i}"] - F.col(col)) for i, col in enumerate(spec.settings)), F.lit(0.0))
+
+    return F.array_min(F.transform("_centres", lambda c: F.struct(distance(c).alias("d"), c["cond"].alias("cond"))))["cond"]
+
+
 def assign_regimes(
     df: DataFrame, centres: DataFrame, counts: DataFrame, spec: TelemetrySpec = DEFAULT, single_regime_zero: bool = True
 ) -> DataFrame:
@@ -126,16 +139,8 @@ def assign_regimes(
     )
     out = df.join(maybe_broadcast(table), spec.fleet, "left").join(maybe_broadcast(counts), spec.fleet, "left")
 
-    def dist(c):
-        terms = [(c[f"_c{i}"] - F.col(col)) * (c[f"_c{i}"] - F.col(col)) for i, col in enumerate(s)]
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        return total
-
-    nearest = F.array_min(F.transform("_centres", lambda c: F.struct(dist(c).alias("d"), c["cond"].alias("cond"))))
     any_null = F.greatest(*[F.col(c).isNull().cast("int") for c in s]) == 1
-    cond = F.when(any_null, F.lit(None)).otherwise(nearest["cond"])
+    cond = F.when(any_null, F.lit(None)).otherwise(_nearest_centre(spec))
     if single_regime_zero:
         # Fleets without complete settings have no centres, and those with k <= 1 need none.
         cond = F.when(F.coalesce("k", F.lit(1)) <= 1, F.lit(0)).otherwise(cond)

@@ -69,13 +69,16 @@ def regime_zscore(
     keep: DataFrame | None = None,
     eps: float = ZSCORE_EPS,
     spec: TelemetrySpec = DEFAULT,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each sensor by ``(x - mean) / (stddev + eps)`` within its group;
     exactly 0 where the group's min equals its max; null for a null value or
     a null group key.  With ``keep`` (a per-fleet keep-list table) only the
     kept sensors of each fleet are scaled and the others keep raw values.
+    ``stats``, as ``regime_stats`` gives them, replace those of ``df``'s own rows.
     """
-    stats = regime_stats(df.where(F.col(group[-1]).isNotNull()), group, sensors)
+    if stats is None:
+        stats = regime_stats(df.where(F.col(group[-1]).isNotNull()), group, sensors)
     drop = [c for c in stats.columns if c not in group]
     out = df.join(maybe_broadcast(stats), group, "left")
     zs = zscore_columns(sensors, eps, cond=group[-1])

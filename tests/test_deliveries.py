@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from cyclesight.jobs import ingest, models
+from cyclesight.plans import deliveries
 from cyclesight.sources import text
 
 LINES = "source_file string, line_no long, value string, received_at timestamp"
@@ -96,3 +98,37 @@ def test_text_folder_to_metrics(spark, tmp_path):
         assert 0 <= r.auc <= 1 and 0 <= r.f1 <= 1
     bad = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
     assert bad.where(F.col("value").isNotNull()).count() == 3
+
+
+def test_deliveries_are_scored_by_the_stored_detector(spark, tmp_path):
+    """Readings made up for the test: worn cycles and one delivered outlier have high sensor values."""
+    sensors = [f"s_{i}" for i in range(1, 22)]
+    columns = ["fleet_code", "unit_nr", "time_cycles", "setting_1", "setting_2", "setting_3", *sensors]
+    rng = random.Random(4)
+
+    def row(fleet, unit, cycle, shift=0.0):
+        return (fleet, unit, cycle, 0.0, 0.0, 100.0, *[shift + rng.random() for _ in sensors])
+
+    stored = [row("A", unit, cycle, 5.0 * (cycle > 75)) for unit in (1, 2, 3) for cycle in range(1, 81)]
+    readings = spark.createDataFrame(stored, columns)
+    fleets = spark.createDataFrame([("A", 1)], "fleet_code string, regime_count int")
+    deliveries.fit_detector(readings, fleets, f"{tmp_path}/detector")
+
+    new = [("f", k, *row("A", 9, k, 50.0 * (k == 30))) for k in range(1, 31)] + [("g", 1, *row("B", 1, 1))]
+    new.append(("f", 99, *new[0][2:]))
+    rows = spark.createDataFrame(new, ["source_file", "line_no", *columns])
+    scored = {(r.source_file, r.line_no): r for r in deliveries.score_deliveries(rows, fleets, f"{tmp_path}/detector").collect()}
+    assert len(scored) == len(new)
+    assert scored["g", 1].score is None and scored["g", 1].threshold is None and scored["g", 1].flagged is None
+    own = [r for r in scored.values() if r.fleet_code == "A"]
+    assert max(own, key=lambda r: r.score).line_no == 30
+    assert all(r.flagged == (r.score >= r.threshold) for r in own) and len({r.threshold for r in own}) == 1
+
+    few = deliveries.score_deliveries(rows.where("unit_nr = 9 and line_no = 1"), fleets, f"{tmp_path}/detector").collect()
+    assert [r.threshold for r in few] == [own[0].threshold]
+
+    lives = spark.createDataFrame([("A", 9, 10), ("B", 1, 0)], "fleet_code string, unit_nr long, remaining_life long")
+    report = deliveries.evaluate_units(rows, lives, fleets, f"{tmp_path}/detector").collect()
+    # Failure is at cycle 40, so cycles 10 to 30 count as worn.
+    assert [(r.fleet_code, r.units, r.n) for r in report] == [("A", 1, 31)]
+    assert report[0].anomaly_rate == pytest.approx(21 / 31)
