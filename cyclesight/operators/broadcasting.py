@@ -3,8 +3,7 @@
 Two kinds of small tables are joined back to row-level data here:
 
 * tables whose row count is bounded by construction, such as one row per
-  fleet or per (fleet, slice) with a capped slice count; fleets come from a
-  fixed catalog.  They are broadcast with ``maybe_broadcast``;
+  fleet or per fleet and regime; fleets come from a fixed catalog.  They are broadcast with ``maybe_broadcast``;
 * tables that may grow with the data, such as one row per unit.  Those are
   joined without a hint, and adaptive query execution picks a broadcast only
   when the runtime size is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
