@@ -13,7 +13,7 @@ are taken as they are. The last one stops at the block that fills the budget.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclesight.llm.tables import stored
@@ -52,6 +52,12 @@ def temperature(tokens: np.ndarray, entropy: float, most_passes: float) -> float
     return high
 
 
+def token_count(text: Column) -> Column:
+    """Words between white space, plus one for the document's end."""
+    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
+    return (F.size(words) + 1).cast("long")
+
+
 def mix_sources(docs: DataFrame, entropy: float = 0.9, most_passes: float = 4.0, seed: int = 42) -> DataFrame:
     """Repeat documents so that sources reach their mixing weights; none is dropped.
 
@@ -69,9 +75,7 @@ def mix_sources(docs: DataFrame, entropy: float = 0.9, most_passes: float = 4.0,
         is a source of its own; a null text has one token. An empty table gives
         no rows.
     """
-    words = F.coalesce(F.size(F.split("text", r"\s+")), F.lit(0))
-    words = F.when(F.col("text").isNull(), 0).otherwise(words)
-    sized = stored(docs.select("doc_id", "source", (words + 1).cast("long").alias("tokens")), "source-tokens")
+    sized = stored(docs.select("doc_id", "source", token_count(F.col("text")).alias("tokens")), "source-tokens")
     totals = sized.groupBy("source").agg(F.sum("tokens").alias("tokens")).orderBy("source").collect()
     tokens = np.array([r["tokens"] for r in totals], float)
     weights = _weights(tokens, temperature(tokens, entropy, most_passes)) if len(tokens) else tokens

@@ -6,7 +6,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from cyclesight.llm.mixture import _weights, mix_sources, mixed_documents, temperature
+from cyclesight.llm.mixture import _weights, mix_sources, mixed_documents, temperature, token_count
 from cyclesight.llm.sharding import shard_documents
 
 
@@ -68,3 +68,8 @@ def test_shards_of_odd_rows(odd_docs, make_docs):
     assert len({(r.shard, r.slot) for r in found}) == len(found)
     assert len({r.shard for r in found if r.doc_id == 5}) == 1
     assert shard_documents(make_docs([])).count() == 0
+
+
+def test_tokens_are_words_and_an_end(spark):
+    texts = spark.createDataFrame([(None,), ("",), (" \n",), (" two words\n",)], "text string")
+    assert [r[0] for r in texts.select(token_count(texts["text"])).collect()] == [1, 1, 1, 3]
