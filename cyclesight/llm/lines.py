@@ -1,5 +1,8 @@
 """Removal of line runs that repeat across documents.
 
+Extraction joins and wraps lines at will, so a line here also ends where a sentence
+does, and before a capitalised word. A passage then has the same lines wherever it stands.
+
 Documents are sequences of line ids. Prefix doubling names the run of 1, 2, 4, ...
 lines at every position: a run's name is made from the names of its halves, and
 equal names mean equal runs. Two overlapping runs of a power of two name a run of any
@@ -9,21 +12,54 @@ that common prefix.
 A run is long enough once it has ``min_words`` words. The shortest such run from each
 line on, and up to each line, cover every maximal repeated run between them. So it
 is enough to group those, keep the first copy and delete the lines of the others.
+
+Equal runs have the same smallest line id. Only runs whose smallest one stands
+elsewhere too are named, which spares most of the text that second step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from cyclesight.llm.tables import stored, text_bytes
+from cyclesight.llm.tables import stored
 
 _MIX = np.array([[0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], [0x165667B19E3779F9, 0xD6E8FEB86659FD93]], np.uint64)
+SPACE, CAPITAL, SENTENCE_END = 1, 2, 3
+
+
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """What each character means for the end of a line."""
+    kinds = np.zeros(0x110000, np.uint8)
+    for code in range(0x110000):
+        if chr(code).isspace():
+            kinds[code] = SPACE
+        elif chr(code).isupper():
+            kinds[code] = CAPITAL
+    kinds[[ord(x) for x in ".!?。！？"]] = SENTENCE_END
+    return kinds
+
+
+def cut_lines(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Characters and words before each line, and in the whole text; white space ends the line before it."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    kinds = _kinds()[codes]
+    edges = np.flatnonzero(np.diff(kinds == SPACE, prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return np.zeros(1, np.int64), np.zeros(1, np.int64)
+    breaks = np.searchsorted(np.flatnonzero(codes == 10), starts)
+    new = (kinds[starts[1:]] == CAPITAL) | (kinds[ends[:-1] - 1] == SENTENCE_END) | (breaks[1:] > breaks[:-1])
+    words = np.concatenate(([0], np.flatnonzero(new) + 1))
+    return np.concatenate(([0], starts[words[1:]], [len(codes)])), np.append(words, len(starts))
 
 
 def _combined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -34,27 +70,72 @@ def _combined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-def long_runs(text: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First line, number of lines and name of the shortest long runs that start or end at each line."""
-    lines = [b" ".join(x.split()) for x in text.split(b"\n")]
-    total = np.concatenate(([0], np.cumsum([x.count(b" ") + bool(x) for x in lines])))
-    if total[-1] < min_words:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, 2), np.uint64)
-    names = [np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, lines)), np.uint64).reshape(-1, 2)]
-    starts = np.flatnonzero(total[:-1] + min_words <= total[-1])
-    ends = np.flatnonzero(total >= min_words)
-    forward = np.searchsorted(total, total[starts] + min_words)
-    backward = np.searchsorted(total, total[ends] - min_words, "right") - 1
-    spans = np.unique(np.stack([np.append(starts, backward), np.append(forward, ends)], 1), axis=0)
-    first, length = spans[:, 0], spans[:, 1] - spans[:, 0]
+def _over_runs(values: np.ndarray, combine: Callable, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Combine the lines' values over each run, by doubling the length that a value stands for."""
     level = np.floor(np.log2(length)).astype(np.int64)
-    out = np.empty((len(first), 2), np.uint64)
+    out = np.empty((len(first), *values.shape[1:]), values.dtype)
     for k in range(int(level.max()) + 1):
         at = level == k
-        out[at] = _combined(names[k][first[at]], names[k][first[at] + length[at] - (1 << k)])
-        if len(names[k]) > 1 << k:
-            names.append(_combined(names[k][: -(1 << k)], names[k][1 << k :]))
-    return first, length, _combined(out, np.stack([length, length], 1).astype(np.uint64))
+        out[at] = combine(values[first[at]], values[first[at] + length[at] - (1 << k)])
+        if len(values) > 1 << k:
+            values = combine(values[: -(1 << k)], values[1 << k :])
+    return out
+
+
+class LongRuns:
+    """The shortest runs of at least ``min_words`` words that start or end at each line of a text."""
+
+    def __init__(self, text: str, min_words: int):
+        at, total = cut_lines(text)
+        self.first = self.length = np.empty(0, np.int64)
+        self.ids = np.empty((0, 2), np.uint64)
+        self.smallest = np.empty(0, np.uint64)
+        if total[-1] < min_words:
+            return
+        cuts = at.tolist()
+        lines = (" ".join(text[a:b].split()).encode() for a, b in zip(cuts[:-1], cuts[1:], strict=True))
+        self.ids = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, lines)), np.uint64).reshape(-1, 2)
+        starts = np.flatnonzero(total[:-1] + min_words <= total[-1])
+        ends = np.flatnonzero(total >= min_words)
+        forward = np.searchsorted(total, total[starts] + min_words)
+        backward = np.searchsorted(total, total[ends] - min_words, "right") - 1
+        runs = np.unique(np.stack([np.append(starts, backward), np.append(forward, ends)], 1), axis=0)
+        self.first, self.length = runs[:, 0], runs[:, 1] - runs[:, 0]
+        self.smallest = _over_runs(self.ids[:, 0], np.minimum, self.first, self.length)
+
+    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        """The runs' smallest line ids, and how many lines of the text have each."""
+        ids, counts = np.unique(self.ids[:, 0], return_counts=True)
+        chosen = np.unique(self.smallest)
+        return chosen, counts[np.searchsorted(ids, chosen)]
+
+    def named(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First line, number of lines and name of the runs whose smallest line id is among ``anchors``."""
+        kept = np.isin(self.smallest, anchors)
+        first, length = self.first[kept], self.length[kept]
+        if not len(first):
+            return first, length, np.empty((0, 2), np.uint64)
+        names = _over_runs(self.ids, _combined, first, length)
+        return first, length, _combined(names, np.stack([length, length], 1).astype(np.uint64))
+
+
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *(x.view(np.int64) for x in parts)])
+
+
+@F.arrow_udf(StringType())
+def _without_lines(texts: pa.Array, gone: pa.Array) -> pa.Array:
+    """Texts without the lines whose numbers are listed."""
+    out = []
+    for text, lines in zip(texts, gone, strict=True):
+        text, lines = text.as_py(), lines.as_py()
+        if lines:
+            cuts = cut_lines(text)[0].tolist()
+            dropped = set(lines)
+            left = "".join(text[cuts[i] : cuts[i + 1]] for i in range(len(cuts) - 1) if i not in dropped)
+            text = left.rstrip() if len(cuts) - 2 in dropped else left
+        out.append(text)
+    return pa.array(out, pa.string())
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -67,48 +148,52 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Returns:
         One row per input row: ``doc_id``, ``text`` without the deleted lines,
-        ``n_lines`` and ``n_deleted``. The first copy, by doc_id and then by
+        and ``n_deleted``, their number. The first copy, by doc_id and then by
         line, stays. Of overlapping copies in one document, what comes first
         stays. A document whose lines all go has an empty text; a null text
-        stays null with no lines. Rows that agree in doc_id and text count as
-        one document and are treated alike.
+        stays null. Texts without a repeated run stay as they are. Rows that
+        agree in doc_id and text count as one document and are treated alike.
     """
 
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [LongRuns(x.as_py() or "", min_words).anchors() for x in batch.column(2)]
+            doc = pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found]))
+            columns = [batch.column(0).take(doc), batch.column(1).take(doc), *(pa.array(_joined([x[k] for x in found])) for k in (0, 1))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "anchor", "n"])
+
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, rows = batch.column(0), batch.column(1)
-            found = [long_runs(x.as_py() or b"", min_words) for x in batch.column(2)]
+            shared = (np.array(x.as_py(), np.int64).view(np.uint64) for x in batch.column(3))
+            found = [LongRuns(x.as_py(), min_words).named(a) for x, a in zip(batch.column(2), shared, strict=True)]
             doc = pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found]))
-            names = np.concatenate([np.empty((0, 2), np.uint64), *(x[2] for x in found)]).view(np.int64)
-            columns = [ids.take(doc), rows.take(doc)]
-            columns += [pa.array(np.concatenate([np.empty(0, np.int64), *(x[k] for x in found)]), pa.int32()) for k in (0, 1)]
-            columns += [pa.array(names[:, 0].copy()), pa.array(names[:, 1].copy())]
+            columns = [batch.column(0).take(doc), batch.column(1).take(doc)]
+            columns += [pa.array(_joined([x[k] for x in found]), pa.int32()) for k in (0, 1)]
+            columns += [pa.array(_joined([x[2][:, k].copy() for x in found])) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "first", "n", "name", "name2"])
 
     keyed = docs.select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("row"), F.col("text").cast("string").alias("text")
     )
-    named = stored(
-        keyed.select("doc_id", "row", text_bytes()).mapInArrow(
-            runs, "doc_id long, row long, first int, n int, name long, name2 long"
-        ),
-        "line-runs",
-    )
+    found = stored(keyed.mapInArrow(anchors, "doc_id long, row long, anchor long, n long"), "line-anchors")
+    elsewhere = found.groupBy("anchor").agg(F.sum("n").alias("places")).where("places > 1").select("anchor")
+    suspects = found.join(elsewhere, "anchor").groupBy(F.col("doc_id").alias("id"), F.col("row").alias("at"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("row") == F.col("at"))
+
+    # What is joined to the documents grows with them, so it is never broadcast.
+    suspects = suspects.agg(F.collect_set("anchor").alias("anchors")).hint("merge")
+    marked = stored(keyed.join(suspects, same, "left").select(*keyed.columns, "anchors"), "line-suspects")
+    suspected = marked.where("anchors is not null")
+
+    named = stored(suspected.mapInArrow(runs, "doc_id long, row long, first int, n int, name long, name2 long"), "line-runs")
     place = F.struct("doc_id", "row", "first")
     repeated = named.groupBy("name", "name2").agg(F.min(place).alias("kept"), F.max(place).alias("other")).where("kept != other")
     copies = named.join(repeated.select("name", "name2", "kept"), ["name", "name2"]).where(place != F.col("kept"))
     lines = copies.select(F.col("doc_id").alias("id"), F.col("row").alias("at"), F.sequence("first", F.col("first") + F.col("n") - 1).alias("lines"))
     gone = F.array_distinct(F.flatten(F.collect_set("lines")))
-    deleted = stored(lines.groupBy("id", "at").agg(gone.alias("gone")), "repeated-lines")
-
-    # Deletions grow with the documents, so they are never broadcast.
-    deleted = deleted.hint("merge")
-    marked = keyed.join(deleted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("row") == F.col("at")), "left")
-    text_lines = F.split("text", "\n")
-    kept = F.filter(text_lines, lambda _, i: ~F.array_contains("gone", i))
-    return marked.select(
-        "doc_id",
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce(F.when(F.col("text").isNotNull(), F.size(text_lines)), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.when(F.col("gone").isNotNull(), F.size("gone")), F.lit(0)).alias("n_deleted"),
+    deleted = lines.groupBy("id", "at").agg(gone.alias("gone")).hint("merge")
+
+    changed = suspected.join(deleted, same, "left").select(
+        "doc_id", _without_lines("text", "gone").alias("text"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_deleted")
     )
+    return marked.where("anchors is null").select("doc_id", "text", F.lit(0).alias("n_deleted")).unionByName(changed)

@@ -2,7 +2,7 @@
 
 import random
 
-from cyclesight.llm.lines import remove_repeated_lines
+from cyclesight.llm.lines import cut_lines, remove_repeated_lines
 
 
 def slow_removal(docs, min_words):
@@ -21,18 +21,35 @@ def slow_removal(docs, min_words):
 
 def test_matches_brute_force(make_docs):
     rng = random.Random(10)
-    pool = [" ".join("w" * rng.randint(1, 9) for _ in range(rng.randint(0, 6))) for _ in range(12)]
+    pool = [" ".join(["W" * rng.randint(1, 9), *("w" * rng.randint(1, 9) for _ in range(rng.randint(0, 5)))]) for _ in range(12)]
     docs = {d: rng.choices(pool, k=rng.randint(1, 12)) for d in range(40)}
     for d in range(40, 60):
         source = docs[rng.randrange(40)]
         docs[d] = rng.choices(pool, k=3) + source[rng.randint(0, 3) :] + rng.choices(pool, k=2)
+    texts = [(d, "".join(line + rng.choice([" ", "\n", "\n \n"]) for line in lines)) for d, lines in docs.items()]
     for min_words in (4, 10):
-        found = remove_repeated_lines(make_docs([(d, "\n".join(x)) for d, x in docs.items()]), min_words).collect()
         gone = slow_removal(docs, min_words)
+        found = remove_repeated_lines(make_docs(texts), min_words).collect()
+        assert sorted(r.doc_id for r in found) == sorted(docs)
         for r in found:
-            lines = docs[r.doc_id]
-            assert r.text == "\n".join(x for i, x in enumerate(lines) if i not in gone[r.doc_id]), r.doc_id
-            assert (r.n_lines, r.n_deleted) == (len(lines), len(gone[r.doc_id]))
+            left = [x for i, x in enumerate(docs[r.doc_id]) if i not in gone[r.doc_id]]
+            assert r.text.split() == " ".join(left).split(), r.doc_id
+            assert r.n_deleted == len(gone[r.doc_id])
+            assert gone[r.doc_id] or r.text == dict(texts)[r.doc_id]
+
+
+def test_lines_end_with_sentences_and_before_capitals():
+    text = "  one two. three\tfour Five\nsix  \n\n Élan? "
+    cuts, words = cut_lines(text)
+    assert [text[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)] == ["  one two. ", "three\tfour ", "Five\n", "six  \n\n ", "Élan? "]
+    assert words.tolist() == [0, 2, 4, 5, 6, 7]
+
+
+def test_passage_inside_a_line(make_docs):
+    passage = "This passage " + "goes on and on. " * 11 + "Then it, at last, comes to its end."
+    rows = [(1, f"a document that holds {passage} and goes on"), (2, f"Another. It has {passage}\nand more")]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(make_docs(rows)).collect()}
+    assert found == {1: rows[0][1], 2: "Another. It has and more"}
 
 
 def test_shared_passage_stays_once(make_docs):
