@@ -13,14 +13,16 @@ A run is long enough once it has ``min_words`` words. The shortest such run from
 line on, and up to each line, cover every maximal repeated run between them. So it
 is enough to group those, keep the first copy and delete the lines of the others.
 
-Equal runs have the same smallest line id. Only runs whose smallest one stands
-elsewhere too are named, which spares most of the text that second step.
+Equal runs have the same longest line. Only runs whose longest line stands elsewhere
+too are named, and only once for all documents with the same text, which spares most
+of the text that second step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -86,32 +88,38 @@ class LongRuns:
     """The shortest runs of at least ``min_words`` words that start or end at each line of a text."""
 
     def __init__(self, text: str, min_words: int):
-        at, total = cut_lines(text)
+        _, total = cut_lines(text)
         self.first = self.length = np.empty(0, np.int64)
         self.ids = np.empty((0, 2), np.uint64)
-        self.smallest = np.empty(0, np.uint64)
+        self.keys = self.longest = np.empty(0, np.uint64)
         if total[-1] < min_words:
             return
-        cuts = at.tolist()
-        lines = (" ".join(text[a:b].split()).encode() for a, b in zip(cuts[:-1], cuts[1:], strict=True))
+        words = text.split()
+        spaced = " ".join(words)
+        at = np.cumsum(np.fromiter(chain((0,), map(len, words)), np.int64, len(words) + 1) + 1)[total] - 1
+        lines = map(spaced.__getitem__, map(slice, at[:-1].tolist(), (at[1:] - 1).tolist()))
         self.ids = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, lines)), np.uint64).reshape(-1, 2)
         starts = np.flatnonzero(total[:-1] + min_words <= total[-1])
         ends = np.flatnonzero(total >= min_words)
         forward = np.searchsorted(total, total[starts] + min_words)
         backward = np.searchsorted(total, total[ends] - min_words, "right") - 1
-        runs = np.unique(np.stack([np.append(starts, backward), np.append(forward, ends)], 1), axis=0)
-        self.first, self.length = runs[:, 0], runs[:, 1] - runs[:, 0]
-        self.smallest = _over_runs(self.ids[:, 0], np.minimum, self.first, self.length)
+        runs = np.unique(np.concatenate((starts << 32 | forward, backward << 32 | ends)))
+        self.first = runs >> 32
+        self.length = (runs & 0xFFFFFFFF) - self.first
+        # The smallest key is that of the longest line.
+        shortness = (255 - np.minimum(np.diff(total), 255)).astype(np.uint64)
+        self.keys = shortness << np.uint64(56) | self.ids[:, 0] >> np.uint64(8)
+        self.longest = _over_runs(self.keys, np.minimum, self.first, self.length)
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        """The runs' smallest line ids, and how many lines of the text have each."""
-        ids, counts = np.unique(self.ids[:, 0], return_counts=True)
-        chosen = np.unique(self.smallest)
-        return chosen, counts[np.searchsorted(ids, chosen)]
+        """The keys of the runs' longest lines, and how many lines of the text have each."""
+        keys, counts = np.unique(self.keys, return_counts=True)
+        chosen = np.unique(self.longest)
+        return chosen, counts[np.searchsorted(keys, chosen)]
 
     def named(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First line, number of lines and name of the runs whose smallest line id is among ``anchors``."""
-        kept = np.isin(self.smallest, anchors)
+        """First line, number of lines and name of the runs whose longest line is among ``anchors``."""
+        kept = np.isin(self.longest, anchors)
         first, length = self.first[kept], self.length[kept]
         if not len(first):
             return first, length, np.empty((0, 2), np.uint64)
@@ -157,10 +165,13 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [LongRuns(x.as_py() or "", min_words).anchors() for x in batch.column(2)]
-            doc = pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found]))
+            texts = [LongRuns(x.as_py() or "", min_words) for x in batch.column(2)]
+            found = [x.anchors() for x in texts]
+            sizes = [len(x[0]) for x in found]
+            doc = pa.array(np.repeat(np.arange(len(found)), sizes))
             columns = [batch.column(0).take(doc), batch.column(1).take(doc), *(pa.array(_joined([x[k] for x in found])) for k in (0, 1))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "anchor", "n"])
+            columns.append(pa.array(np.repeat([len(x.ids) for x in texts], sizes), pa.int32()))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "same", "anchor", "n", "n_lines"])
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,30 +181,48 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
             columns = [batch.column(0).take(doc), batch.column(1).take(doc)]
             columns += [pa.array(_joined([x[k] for x in found]), pa.int32()) for k in (0, 1)]
             columns += [pa.array(_joined([x[2][:, k].copy() for x in found])) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "first", "n", "name", "name2"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "same", "first", "n", "name", "name2"])
 
-    keyed = docs.select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("row"), F.col("text").cast("string").alias("text")
-    )
-    found = stored(keyed.mapInArrow(anchors, "doc_id long, row long, anchor long, n long"), "line-anchors")
-    elsewhere = found.groupBy("anchor").agg(F.sum("n").alias("places")).where("places > 1").select("anchor")
-    suspects = found.join(elsewhere, "anchor").groupBy(F.col("doc_id").alias("id"), F.col("row").alias("at"))
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("row") == F.col("at"))
+    text_key = F.struct(F.xxhash64("text").alias("a"), F.hash("text").alias("b"))
+    key_type = "same struct<a: bigint, b: int>"
+    keyed = docs.select(F.col("doc_id").cast("long"), text_key.alias("same"), F.col("text").cast("string").alias("text"))
+    found = stored(keyed.mapInArrow(anchors, f"doc_id long, {key_type}, anchor long, n long, n_lines int"), "line-anchors")
 
+    # One row for each text and anchor, with the first and last document that have the text.
+    owner = F.struct("doc_id")
+    texts = found.groupBy("same", "anchor").agg(
+        F.min(owner).alias("owner"), F.max(owner).alias("last"), F.max("n").alias("n"), F.max("n_lines").alias("n_lines")
+    )
+    texts = stored(texts, "line-texts")
+    elsewhere = texts.groupBy("anchor").agg(F.sum("n").alias("places")).where("places > 1")
+    suspects = (
+        texts.join(elsewhere, "anchor", "left")
+        .where("places > 1 or owner != last")
+        .groupBy("same")
+        .agg(F.min("owner").alias("owner"), F.max("n_lines").alias("n_lines"), F.collect_set(F.when(F.col("places") > 1, F.col("anchor"))).alias("anchors"))
+    )
     # What is joined to the documents grows with them, so it is never broadcast.
-    suspects = suspects.agg(F.collect_set("anchor").alias("anchors")).hint("merge")
-    marked = stored(keyed.join(suspects, same, "left").select(*keyed.columns, "anchors"), "line-suspects")
-    suspected = marked.where("anchors is not null")
-
-    named = stored(suspected.mapInArrow(runs, "doc_id long, row long, first int, n int, name long, name2 long"), "line-runs")
-    place = F.struct("doc_id", "row", "first")
+    marked = stored(keyed.join(suspects.hint("merge"), "same", "left"), "line-suspects")
+    copy = F.col("owner").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("owner.doc_id"))
+    searched = F.col("owner").isNotNull() & ~copy & (F.size("anchors") > 0)
+
+    named = stored(
+        marked.where(searched).select("doc_id", "same", "text", "anchors").mapInArrow(
+            runs, f"doc_id long, {key_type}, first int, n int, name long, name2 long"
+        ),
+        "line-runs",
+    )
+    place = F.struct("doc_id", "same", "first")
     repeated = named.groupBy("name", "name2").agg(F.min(place).alias("kept"), F.max(place).alias("other")).where("kept != other")
     copies = named.join(repeated.select("name", "name2", "kept"), ["name", "name2"]).where(place != F.col("kept"))
-    lines = copies.select(F.col("doc_id").alias("id"), F.col("row").alias("at"), F.sequence("first", F.col("first") + F.col("n") - 1).alias("lines"))
-    gone = F.array_distinct(F.flatten(F.collect_set("lines")))
-    deleted = lines.groupBy("id", "at").agg(gone.alias("gone")).hint("merge")
+    lines = copies.select("same", F.sequence("first", F.col("first") + F.col("n") - 1).alias("lines"))
+    deleted = lines.groupBy("same").agg(F.array_distinct(F.flatten(F.collect_set("lines"))).alias("gone"))
 
-    changed = suspected.join(deleted, same, "left").select(
+    changed = marked.where(searched).join(deleted.hint("merge"), "same", "left").select(
         "doc_id", _without_lines("text", "gone").alias("text"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_deleted")
     )
-    return marked.where("anchors is null").select("doc_id", "text", F.lit(0).alias("n_deleted")).unionByName(changed)
+    return marked.where(~searched).select(
+        "doc_id",
+        F.when(copy, "").otherwise(F.col("text")).alias("text"),
+        F.when(copy, F.col("n_lines")).otherwise(0).alias("n_deleted"),
+    ).unionByName(changed)

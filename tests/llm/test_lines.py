@@ -26,7 +26,9 @@ def test_matches_brute_force(make_docs):
     for d in range(40, 60):
         source = docs[rng.randrange(40)]
         docs[d] = rng.choices(pool, k=3) + source[rng.randint(0, 3) :] + rng.choices(pool, k=2)
+    docs |= {d: docs[d % 7] for d in range(60, 70)}
     texts = [(d, "".join(line + rng.choice([" ", "\n", "\n \n"]) for line in lines)) for d, lines in docs.items()]
+    texts = texts[:-3] + [(d, texts[d % 7][1]) for d, _ in texts[-3:]]
     for min_words in (4, 10):
         gone = slow_removal(docs, min_words)
         found = remove_repeated_lines(make_docs(texts), min_words).collect()
