@@ -33,7 +33,7 @@ def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Repeat documents of small sources until the sources have their weights."""
+    """Repeat documents until the sources have their weights."""
     return mixed_documents(docs)
 
 

@@ -1,9 +1,9 @@
 """Temperature mixing of sources.
 
 Each source's share of all tokens is raised to an exponent and the results are
-scaled to weights. Exponent 1 keeps the shares, 0 makes all sources equal. The
-exponent is found by bisection: the weights reach a target entropy, unless a
-small source would then be repeated too often.
+scaled to weights. Exponent 1 keeps the shares, 0 makes all sources equal, and
+above 1 large sources gain. The exponent is found by bisection: the weights reach
+a target entropy, unless a source would then be repeated too often.
 
 The weights are realised as passes over permuted blocks. In every pass a hash
 deals a source's documents into blocks, in a new order each time. Whole passes
@@ -24,7 +24,7 @@ BLOCKS = 1 << 16
 
 def _weights(tokens: np.ndarray, exponent: float) -> np.ndarray:
     """Shares raised to the exponent and scaled to sum 1."""
-    powered = (tokens / tokens.sum()) ** exponent
+    powered = np.exp(exponent * np.log(tokens / tokens.max()))
     return powered / powered.sum()
 
 
@@ -36,20 +36,33 @@ def _passes(tokens: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def temperature(tokens: np.ndarray, entropy: float, most_passes: float) -> float:
     """Exponent at which the weights reach a share ``entropy`` of the largest
-    possible entropy, raised as far as ``most_passes`` asks for."""
+    possible entropy, or the nearest to it that ``most_passes`` allows.
 
-    def too_flat(exponent: float) -> bool:
+    It is above 1 if the sources' own shares are more even than that. Sources
+    of exactly equal size have equal weights at any exponent, and get 1.
+    """
+
+    def too_even(exponent: float) -> bool:
         w = _weights(tokens, exponent)
-        spread = -(w * np.log(w)).sum() / max(np.log(len(w)), 1e-12)
-        return bool(spread > entropy or _passes(tokens, w).max() > most_passes)
+        seen = w[w > 0]
+        return bool(-(seen * np.log(seen)).sum() / max(np.log(len(w)), 1e-12) > entropy)
+
+    def too_flat(exponent: float) -> bool:
+        return too_even(exponent) or bool(_passes(tokens, _weights(tokens, exponent)).max() > most_passes)
 
-    low, high = 0.0, 1.0
+    low, high, beyond = 0.0, 1.0, too_flat
     if not too_flat(low):
         return low
+    if too_even(high):
+        range_of_sizes = -np.log(tokens.min() / tokens.max())
+        if not range_of_sizes:
+            return high
+        # Here the largest source is repeated as often as allowed.
+        low, high, beyond = high, high + np.log(most_passes) / range_of_sizes, too_even
     for _ in range(50):
         middle = (low + high) / 2
-        low, high = (middle, high) if too_flat(middle) else (low, middle)
-    return high
+        low, high = (middle, high) if beyond(middle) else (low, middle)
+    return float(high)
 
 
 def token_count(text: Column) -> Column:

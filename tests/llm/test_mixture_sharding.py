@@ -19,6 +19,24 @@ def test_bisection_meets_the_entropy():
     assert temperature(np.array([5.0]), 0.9, 4.0) in (0.0, 1.0)
 
 
+def test_sources_more_even_than_the_target():
+    tokens = np.array([5e5, 3e5, 3e5, 2e5, 2e5])
+    w = _weights(tokens, temperature(tokens, 0.9, 1e9))
+    assert -(w * np.log(w)).sum() / np.log(5) == pytest.approx(0.9, abs=1e-6)
+    for near in (np.array([1.1e6, 1.05e6, 1e6]), np.array([1e9 + 1, 1e9, 1e9])):
+        limited = _weights(near, temperature(near, 0.5, 4.0)) / near
+        assert limited[0] / limited.min() == pytest.approx(4.0, abs=1e-6)
+    assert temperature(np.array([7.0, 7.0]), 0.9, 4.0) == 1.0
+
+
+def test_near_equal_sources_are_mixed(make_docs):
+    rows = [(i, "w " * 9, "en", "a" if i < 1100 else "b") for i in range(2100)]
+    used = Counter(r.source for r in mixed_documents(make_docs(rows)).collect())
+    shares = np.array([used["a"], used["b"]]) / sum(used.values())
+    assert -(shares * np.log2(shares)).sum() == pytest.approx(0.9, abs=0.02)
+    assert used["b"] == 1000
+
+
 def test_sources_reach_their_weights(make_docs):
     rows = [(i, "w " * 9 + "w", "en", "big" if i % 10 else ("small" if i % 20 else None)) for i in range(8000)]
     used = mix_sources(make_docs(rows)).select("doc.doc_id", "doc.source", "pass", "weight", "mix_order").collect()
