@@ -1,16 +1,15 @@
 """Benchmark passages in training documents, edited copies included.
 
-Word trigrams of the test items are counted over the whole corpus. Of those that occur,
-the rarest one of every five consecutive words of an item becomes a seed, so any five
-words copied in a row hold one. Where a document has a seed, Smith-Waterman alignment
-compares the item with the text around it. Substituted, added and lost words
-only lower the score.
+Smith-Waterman alignment compares a test item with the text around a likely copy.
+Substituted, added and lost words only lower the score. A copy that scores enough
+has few of them, so a known number of the item's word pairs stay whole, close
+together. Texts are searched for such pairs first; no copy is lost by that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import repeat
 from math import ceil
 
@@ -21,8 +20,6 @@ from pyspark.sql import functions as F
 
 #: Items are held in memory in blocks of about this many bytes of text.
 BLOCK_BYTES = 32_000_000
-#: Copied words in a row that are sure to hold a seed.
-SEED_SPAN = 5
 #: Shorter items take no part: their words stand in many texts by chance.
 SHORTEST_ITEM = 8
 MATCH, MISMATCH, GAP = 1.0, 0.5, 0.5
@@ -51,24 +48,39 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
+def copy_bounds(size: int, least: float) -> tuple[int, int]:
+    """Fewest word pairs of an item that a copy keeps, and most words that it spans.
+
+    A copy with m of n words and e edits scores m - e/2, at least ``least`` * n.
+    So e is at most 2 (m - least * n), and m - 1 - e pairs stay whole.
+    """
+    return max(1, ceil((2 * least - 1) * size - 1 - 1e-9)), int((3 - 2 * least) * size + 1e-9)
+
+
 @dataclass
 class ItemBlock:
-    """Some test items as word ids, with the trigrams that seed a search."""
+    """Some test items as word ids, with an index of their word pairs."""
 
     ids: list[int]
     words: list[np.ndarray]
     vocabulary: dict[bytes, int]
-    trigrams: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
-    places: list[list[tuple[int, int]]] = field(default_factory=list)
+    #: Codes of all pairs; the items that hold pair k are holders[starts[k] : starts[k + 1]].
+    pairs: np.ndarray
+    starts: np.ndarray
+    holders: np.ndarray
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]]) -> ItemBlock:
         vocabulary: dict[bytes, int] = {}
         kept = [(i, w) for i, text in rows if len(w := normal_words(text)) >= SHORTEST_ITEM]
         words = [np.array([vocabulary.setdefault(x, len(vocabulary)) for x in w]) for _, w in kept]
-        block = cls([i for i, _ in kept], words, vocabulary)
-        if kept:
-            block.trigrams = np.unique(np.concatenate([block.codes(w)[0] for w in words]))
+        none = np.empty(0, np.int64)
+        block = cls([i for i, _ in kept], words, vocabulary, none, none, none)
+        codes = np.concatenate([none, *(block.codes(w)[0] for w in words)])
+        order = np.argsort(codes, kind="stable")
+        block.pairs, starts = np.unique(codes[order], return_index=True)
+        block.starts = np.append(starts, len(codes))
+        block.holders = np.repeat(np.arange(len(words)), [len(w) - 1 for w in words])[order]
         return block
 
     def word_ids(self, text: str | None) -> np.ndarray:
@@ -77,52 +89,38 @@ class ItemBlock:
         return np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int64, len(words))
 
     def codes(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Codes of the trigrams whose words all occur in items, and where they start."""
+        """Codes of the word pairs whose words both occur in items, and where they start."""
         known = ids >= 0
-        at = np.flatnonzero(known[:-2] & known[1:-1] & known[2:]) if len(ids) > 2 else np.empty(0, np.int64)
-        size = len(self.vocabulary)
-        return (ids[at] * size + ids[at + 1]) * size + ids[at + 2], at
+        at = np.flatnonzero(known[:-1] & known[1:])
+        return ids[at] * len(self.vocabulary) + ids[at + 1], at
 
     def hits(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the listed trigrams in a text, and where they start."""
+        """Numbers of the items' word pairs in a text, and where they start."""
         codes, at = self.codes(ids)
-        if not len(codes) or not len(self.trigrams):
+        if not len(codes) or not len(self.pairs):
             return np.empty(0, np.int64), at[:0]
-        number = np.minimum(np.searchsorted(self.trigrams, codes), len(self.trigrams) - 1)
-        found = self.trigrams[number] == codes
+        number = np.minimum(np.searchsorted(self.pairs, codes), len(self.pairs) - 1)
+        found = self.pairs[number] == codes
         return number[found], at[found]
 
-    def seeded(self, counts: np.ndarray) -> ItemBlock:
-        """The same items with only their seeds listed, given each trigram's count in the corpus."""
-        places: dict[int, set[tuple[int, int]]] = {}
-        for k, words in enumerate(self.words):
-            codes, _ = self.codes(words)
-            seen = counts[np.searchsorted(self.trigrams, codes)]
-            rarity = np.where(seen > 0, seen, np.iinfo(np.int64).max)
-            for first in range(len(codes) - SEED_SPAN + 3):
-                at = first + int(rarity[first : first + SEED_SPAN - 2].argmin())
-                if seen[at]:
-                    places.setdefault(int(codes[at]), set()).add((k, at))
-        seeds = sorted(places)
-        return ItemBlock(self.ids, self.words, self.vocabulary, np.array(seeds, np.int64), [sorted(places[s]) for s in seeds])
+    def pairs_kept(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items that hold some of the given distinct pairs, and how many of their pairs these are."""
+        first, count = self.starts[numbers], self.starts[numbers + 1] - self.starts[numbers]
+        at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        return np.unique(self.holders[at], return_counts=True)
 
     def find(self, text: str | None, least: float) -> list[dict]:
         """Items that a text holds with at least the share ``least`` of their full score."""
         ids = self.word_ids(text)
-        spans: dict[int, list[list[int]]] = {}
-        for number, at in zip(*(x.tolist() for x in self.hits(ids)), strict=True):
-            for item, offset in self.places[number]:
-                size = len(self.words[item])
-                first, last = max(0, at - offset - size // 2), min(len(ids), at - offset + size + size // 2)
-                known = spans.setdefault(item, [])
-                if known and first <= known[-1][1]:
-                    known[-1] = [min(first, known[-1][0]), max(last, known[-1][1])]
-                else:
-                    known.append([first, last])
+        numbers, at = self.hits(ids)
         found = []
-        for item, regions in sorted(spans.items()):
+        for item, kept in zip(*(x.tolist() for x in self.pairs_kept(np.unique(numbers))), strict=True):
             words, best = self.words[item], (0.0, 0, 0)
-            for first, last in regions:
+            fewest, longest = copy_bounds(len(words), least)
+            if kept < fewest:
+                continue
+            places = at[np.isin(self.pairs[numbers], self.codes(words)[0])]
+            for first, last in _regions(places, fewest, longest, len(ids)):
                 region = ids[first:last]
                 if np.isin(words, region).mean() < least:
                     continue
@@ -135,26 +133,19 @@ class ItemBlock:
         return found
 
 
-def _count_trigrams(docs: DataFrame, block: ItemBlock) -> np.ndarray:
-    """How often each of the block's trigrams occurs in all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(block.trigrams), np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                seen += np.bincount(block.hits(block.word_ids(text.as_py()))[0], minlength=len(seen))
-        at = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["trigram", "n"])
-
-    counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "trigram long, n long")
-    table = counted.groupBy("trigram").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(len(block.trigrams), np.int64)
-    counts[table.column("trigram").to_numpy()] = table.column("n").to_numpy()
-    return counts
+def _regions(places: np.ndarray, fewest: int, longest: int, size: int) -> list[tuple[int, int]]:
+    """Parts of a text that hold every passage of up to ``longest`` words with ``fewest`` of the word pairs at ``places``."""
+    low, high = places[: len(places) - fewest + 1], places[fewest - 1 :]
+    near = high - low + 2 <= longest
+    first, last = np.maximum(high[near] + 2 - longest, 0), np.minimum(low[near] + longest, size)
+    if not len(first):
+        return []
+    apart = first[1:] > last[:-1]
+    return list(zip(first[np.append(True, apart)].tolist(), last[np.append(apart, True)].tolist(), strict=True))
 
 
-def item_blocks(docs: DataFrame, items: DataFrame) -> Iterator[ItemBlock]:
-    """The test items in blocks of bounded size, seeded with trigrams that are rare in ``docs``."""
+def item_blocks(items: DataFrame) -> Iterator[ItemBlock]:
+    """The test items in blocks of bounded size."""
     items = items.where("text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, ceil(size / BLOCK_BYTES))
@@ -162,7 +153,7 @@ def item_blocks(docs: DataFrame, items: DataFrame) -> Iterator[ItemBlock]:
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
         block = ItemBlock.of([(r["item_id"], r["text"]) for r in rows])
         if block.ids:
-            yield block.seeded(_count_trigrams(docs, block))
+            yield block
 
 
 def passages(block: ItemBlock, text: Column, least: float) -> Column:
@@ -191,7 +182,7 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, least: float = 0.6) ->
         texts are all listed; repeated documents are listed each time.
     """
     out = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double, first_word int, last_word int")
-    for block in item_blocks(docs, items):
+    for block in item_blocks(items):
         found = docs.select(F.col("doc_id").cast("long"), F.explode(passages(block, F.col("text"), least)).alias("p"))
         out = out.unionByName(found.select("doc_id", "p.*"))
     return out
@@ -200,6 +191,6 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, least: float = 0.6) ->
 def without_benchmark_passages(docs: DataFrame, items: DataFrame, least: float = 0.6) -> DataFrame:
     """The documents that hold no test item; all their columns stay."""
     clean = docs
-    for block in item_blocks(docs, items):
+    for block in item_blocks(items):
         clean = clean.where(F.size(passages(block, F.col("text"), least)) == 0)
     return clean

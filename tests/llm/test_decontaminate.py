@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from cyclesight.llm.decontaminate import align, benchmark_passages, without_benchmark_passages
+from cyclesight.llm.decontaminate import ItemBlock, align, benchmark_passages, without_benchmark_passages
 
 
 def slow_align(item, text):
@@ -56,6 +56,32 @@ def test_planted_passages_are_found(corpus):
         assert len(passage) <= 1.2 * sizes[r.item_id] and any(w.isupper() for w in passage)
 
 
+def test_edited_copy_beside_a_verbatim_one(spark, make_docs):
+    item = [f"w{k}" for k in range(20)]
+    edited = [w if k % 5 != 4 else "other" for k, w in enumerate(item)]
+    spread = [x for k, w in enumerate(item) for x in ([w, "added"] if k % 2 else [w])]
+    docs = make_docs([(k, " ".join(["before", *words, "after"])) for k, words in enumerate((item, edited, spread))])
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id: r.score for r in benchmark_passages(docs, items).collect()} == pytest.approx({0: 1.0, 1: 0.725, 2: 0.775})
+    assert without_benchmark_passages(docs, items).count() == 0
+
+
+def test_no_copy_that_scores_enough_is_missed():
+    rng = random.Random(15)
+    words = [f"w{k}" for k in range(60)]
+    items = [rng.choices(words, k=rng.randint(8, 24)) for _ in range(20)]
+    block = ItemBlock.of([(k, " ".join(w)) for k, w in enumerate(items)])
+    scores = []
+    for _ in range(300):
+        copy = [x for w in rng.choice(items) for x in rng.choices([[w], [rng.choice(words)], [], [w, "new"]], [7, 1, 1, 1])[0]]
+        text = rng.choices(words, k=rng.randint(0, 40)) + copy + rng.choices(words, k=rng.randint(0, 40))
+        ids = block.word_ids(" ".join(text))
+        expected = {k: s for k, w in enumerate(block.words) if (s := align(w, ids)[0] / len(w)) >= 0.6}
+        assert {r["item_id"]: r["score"] for r in block.find(" ".join(text), 0.6)} == pytest.approx(expected)
+        scores += expected.values()
+    assert len(scores) > 100 and min(scores) < 0.65
+
+
 def test_clean_documents_stay(corpus):
     docs, items, truth = corpus
     kept = without_benchmark_passages(docs, items)
