@@ -60,15 +60,17 @@ def fingerprint(text: bytes | None, shingle: int = 4) -> int:
     return int(np.packbits(votes * 2 > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and ``fp`` (the fingerprint as a signed long) of every row."""
+def fingerprints(docs: DataFrame, shingle: int = 4, *others: Column) -> DataFrame:
+    """``doc_id``, the ``others`` and ``fp`` (the fingerprint as a signed long) of every row."""
+    rows = docs.select(F.col("doc_id").cast("long"), *others, text_bytes())
+    kept = rows.dtypes[:-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fps = np.array([fingerprint(x.as_py(), shingle) for x in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+            fps = np.array([fingerprint(x.as_py(), shingle) for x in batch.columns[-1]], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(fps.view(np.int64))], [*(name for name, _ in kept), "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), text_bytes()).mapInArrow(run, "doc_id long, fp long")
+    return rows.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in [*kept, ("fp", "long")]))
 
 
 def position_triples() -> list[tuple[int, int, int]]:
@@ -213,9 +215,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFra
 def one_per_group(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
     """The documents without near copies: of each group the smallest doc_id stays.
 
-    Keeps the columns of ``docs``. Of rows that repeat the doc_id one stays.
-    Rows with a null doc_id are dropped if their group has an id, else one stays.
+    Keeps the columns of ``docs``. Groups are made of texts alone, so rows that
+    share a doc_id, or have none, stay if their texts differ. A row with a null
+    doc_id gives way to one with an id. Of rows that repeat both doc_id and
+    text one stays.
     """
-    groups = near_duplicates(docs, shingle, bits)
-    kept = groups.where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    text_key = F.md5(F.coalesce(text_bytes(), F.lit(b""))).alias("text_key")
+    row_key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")
+    nodes = stored(
+        fingerprints(docs, shingle, text_key).groupBy("fp").agg(F.min(row_key).alias("first")), "fingerprint-nodes"
+    )
+    found = connected_components(close_links(nodes.select("fp", F.col("fp").alias("id")), bits))
+    kept = (
+        nodes.join(found, nodes["fp"] == found["node"], "left")
+        .groupBy(F.coalesce("component", "fp").alias("component"))
+        .agg(F.min("first").alias("row_key"))
+    )
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), text_key)
+    return rows.select("doc", row_key.alias("row_key")).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("doc.*")

@@ -87,5 +87,14 @@ def test_odd_rows(odd_docs, make_docs):
     kept = simhash.one_per_group(odd_docs)
     assert kept.columns == odd_docs.columns
     ids = [r.doc_id for r in kept.collect()]
-    assert sorted(i for i in ids if i) == [1, 4, 5, 6, 7] and len(ids) == len(set(ids))
+    assert sorted(i for i in ids if i) == [1, 4, 5, 5, 6, 7] and ids.count(None) == 1
     assert simhash.near_duplicates(make_docs([])).count() == 0
+
+
+def test_texts_without_an_id_of_their_own_stay(make_docs):
+    rng = random.Random(16)
+    text = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60))
+    a, b, c, d, e = (text() for _ in range(5))
+    rows = [(None, a), (None, a), (None, b), (None, c), (3, c.upper()), (7, d), (7, e), (7, e), (9, d)]
+    kept = simhash.one_per_group(make_docs(rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, a), (0, b), (3, c.upper()), (7, d), (7, e)])
