@@ -13,7 +13,7 @@ from cyclesight.llm.language import with_known_language
 from cyclesight.llm.mixture import mixed_documents
 from cyclesight.llm.packing import pack_documents
 from cyclesight.llm.simhash import one_per_group
-from cyclesight.llm.tables import documents, stored
+from cyclesight.llm.tables import documents, in_stored_order, stored
 from cyclesight.session import read_table
 
 
@@ -33,13 +33,13 @@ def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Repeat documents until the sources have their weights."""
+    """Repeat documents until the sources have their weights, and put them in mixed order."""
     return mixed_documents(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token ids in rows of equal length."""
-    return pack_documents(docs)
+    """Token ids in rows of equal length; each task packs a stretch of the mixed order."""
+    return pack_documents(in_stored_order(docs))
 
 
 STAGES = [

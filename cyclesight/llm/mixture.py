@@ -136,5 +136,8 @@ def mixed_occurrences(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents with their own columns, repeated as the mixture asks for."""
-    return mix_sources(docs).select("doc.*")
+    """The documents with their own columns, repeated and ordered as the mixture asks for.
+
+    Documents without an id share their places, so the text orders them.
+    """
+    return mix_sources(docs).orderBy("mix_order", F.xxhash64("doc.text")).select("doc.*")

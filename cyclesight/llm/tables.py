@@ -19,6 +19,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_stored_order(df: DataFrame) -> DataFrame:
+    """The rows of a Parquet table in the order in which they were written.
+
+    Reading alone deals files out by their size.
+    """
+    return df.orderBy("_metadata.file_name", "_metadata.row_index")
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 

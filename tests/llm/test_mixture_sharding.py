@@ -8,6 +8,7 @@ import pytest
 
 from cyclesight.llm.mixture import _weights, mix_sources, mixed_documents, temperature, token_count
 from cyclesight.llm.sharding import shard_documents
+from cyclesight.llm.tables import in_stored_order, stored
 
 
 def test_bisection_meets_the_entropy():
@@ -49,6 +50,20 @@ def test_sources_reach_their_weights(make_docs):
     assert all(first[s] / sum(first.values()) == pytest.approx(n / len(used), abs=0.03) for s, n in tokens.items())
 
 
+def test_repeats_stand_apart(make_docs):
+    docs = make_docs([(i, "w " * 9, "en", "big" if i % 20 else "small") for i in range(4000)])
+    expected = [r.doc.doc_id for r in sorted(mix_sources(docs).collect(), key=lambda r: r.mix_order)]
+    mixed = [r.doc_id for r in in_stored_order(stored(mixed_documents(docs), "mixed")).collect()]
+    assert mixed == expected and len(mixed) > 4200
+    assert sum(a == b for a, b in zip(mixed, mixed[1:], strict=False)) < 5
+
+
+def test_stored_order_of_files_with_unequal_sizes(spark):
+    parts = [spark.range(a, b, 1, 1) for a, b in ((0, 10), (10, 9000), (9000, 9100))]
+    table = stored(parts[0].union(parts[1]).union(parts[2]), "parts")
+    assert [r.id for r in in_stored_order(table).collect()] == list(range(9100))
+
+
 def test_mixture_of_odd_rows(odd_docs, make_docs):
     mixed = mixed_documents(odd_docs)
     assert mixed.columns == odd_docs.columns
