@@ -8,8 +8,9 @@ together. Texts are searched for such pairs first; no copy is lost by that.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import repeat
 from math import ceil
 
@@ -20,17 +21,22 @@ from pyspark.sql import functions as F
 
 #: Items are held in memory in blocks of about this many bytes of text.
 BLOCK_BYTES = 32_000_000
-#: Shorter items take no part: their words stand in many texts by chance.
-SHORTEST_ITEM = 8
+#: Of shorter items only exact copies count: some of their words stand in many texts by chance.
+SHORTEST_EDITED = 8
 MATCH, MISMATCH, GAP = 1.0, 0.5, 0.5
 
 _SPACED = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
+#: Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese, Chinese.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 FOUND = "array<struct<item_id: bigint, score: double, first_word: int, last_word: int>>"
 
 
 def normal_words(text: str | None) -> list[bytes]:
-    """Lower-cased words without ASCII punctuation."""
-    return (text or "").lower().encode().translate(_SPACED).split()
+    """Lower-cased words without ASCII punctuation; in scripts without spaces each letter is a word."""
+    text = text or ""
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", text)
+    return text.lower().encode().translate(_SPACED).split()
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
@@ -68,11 +74,13 @@ class ItemBlock:
     pairs: np.ndarray
     starts: np.ndarray
     holders: np.ndarray
+    #: Items of a single word, by word id.
+    single: dict[int, list[int]] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]]) -> ItemBlock:
         vocabulary: dict[bytes, int] = {}
-        kept = [(i, w) for i, text in rows if len(w := normal_words(text)) >= SHORTEST_ITEM]
+        kept = [(i, w) for i, text in rows if (w := normal_words(text))]
         words = [np.array([vocabulary.setdefault(x, len(vocabulary)) for x in w]) for _, w in kept]
         none = np.empty(0, np.int64)
         block = cls([i for i, _ in kept], words, vocabulary, none, none, none)
@@ -81,6 +89,9 @@ class ItemBlock:
         block.pairs, starts = np.unique(codes[order], return_index=True)
         block.starts = np.append(starts, len(codes))
         block.holders = np.repeat(np.arange(len(words)), [len(w) - 1 for w in words])[order]
+        for item, w in zip(block.ids, words, strict=True):
+            if len(w) == 1:
+                block.single.setdefault(int(w[0]), []).append(item)
         return block
 
     def word_ids(self, text: str | None) -> np.ndarray:
@@ -110,25 +121,29 @@ class ItemBlock:
         return np.unique(self.holders[at], return_counts=True)
 
     def find(self, text: str | None, least: float) -> list[dict]:
-        """Items that a text holds with at least the share ``least`` of their full score."""
+        """Items that a text holds with at least the share ``least`` of their full score; short ones in full."""
         ids = self.word_ids(text)
         numbers, at = self.hits(ids)
         found = []
+        if self.single:
+            for word, first in zip(*(x.tolist() for x in np.unique(ids, return_index=True)), strict=True):
+                found += [dict(item_id=item, score=1.0, first_word=first, last_word=first) for item in self.single.get(word, ())]
         for item, kept in zip(*(x.tolist() for x in self.pairs_kept(np.unique(numbers))), strict=True):
             words, best = self.words[item], (0.0, 0, 0)
-            fewest, longest = copy_bounds(len(words), least)
+            share = least if len(words) >= SHORTEST_EDITED else 1.0
+            fewest, longest = copy_bounds(len(words), share)
             if kept < fewest:
                 continue
             places = at[np.isin(self.pairs[numbers], self.codes(words)[0])]
             for first, last in _regions(places, fewest, longest, len(ids)):
                 region = ids[first:last]
-                if np.isin(words, region).mean() < least:
+                if np.isin(words, region).mean() < share:
                     continue
                 score, end = align(words, region)
                 if score > best[0]:
                     _, back = align(words[::-1], region[end::-1])
                     best = (score, first + end - back, first + end)
-            if best[0] >= least * len(words) * MATCH:
+            if best[0] >= share * len(words) * MATCH:
                 found.append(dict(item_id=self.ids[item], score=best[0] / len(words) / MATCH, first_word=best[1], last_word=best[2]))
         return found
 
@@ -172,8 +187,9 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, least: float = 0.6) ->
 
     Args:
         docs: ``doc_id`` and ``text``; other columns are ignored.
-        items: ``item_id`` and ``text`` of the test items. Null texts and items
-            under eight words take no part.
+        items: ``item_id`` and ``text`` of the test items. Null texts and texts without
+            words take no part. Items under eight words count only where all their words
+            stand in a row.
         least: smallest score, as a share of the item's score against itself.
 
     Returns:

@@ -82,6 +82,16 @@ def test_no_copy_that_scores_enough_is_missed():
     assert len(scores) > 100 and min(scores) < 0.65
 
 
+def test_short_items_are_found_word_for_word():
+    items = ["What is the capital of Peru?", "Name two", "Photosynthesis", "秘鲁的首都是哪里", "?!"]
+    block = ItemBlock.of(list(enumerate(items)))
+    found = lambda text: {(r["item_id"], r["first_word"], r["last_word"]) for r in block.find(text, 0.6)}
+    assert found("He asked: what is the capital of Peru? Nobody knew.") == {(0, 2, 7)}
+    assert found("What is the old capital of Peru? Name the two.") == set()
+    assert found("Name two steps of photosynthesis") == {(1, 0, 1), (2, 4, 4)}
+    assert found("他问秘鲁的首都是哪里呢") == {(3, 2, 9)}
+
+
 def test_clean_documents_stay(corpus):
     docs, items, truth = corpus
     kept = without_benchmark_passages(docs, items)
@@ -92,7 +102,7 @@ def test_clean_documents_stay(corpus):
 def test_odd_rows(spark, odd_docs, make_docs):
     items = spark.createDataFrame([(1, "the same row twice in one table"), (2, "the same row twice in one table again")], "item_id long, text string")
     found = benchmark_passages(odd_docs, items).collect()
-    assert [(r.doc_id, r.item_id) for r in found] == [(4, 2), (4, 2)]
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(4, 1), (4, 1), (4, 2), (4, 2)]
     assert benchmark_passages(make_docs([]), items).count() == 0
     assert benchmark_passages(odd_docs, items.limit(0)).count() == 0
     assert without_benchmark_passages(odd_docs, items.limit(0)).count() == odd_docs.count()
