@@ -35,6 +35,12 @@ def test_decoding_keeps_no_child_of_a_dropped_element():
     assert decode(np.array([1, -1, 3, -2, -3, 2]), parents).tolist() == [True, True, True, False, False, False]
 
 
+def test_text_after_empty_drawings_and_custom_elements_stays():
+    source = "<p>one <svg/>two <svg width='1' />three <svg-icon></svg-icon>four <svg><path d=''/>no</svg>five</p><title-bar>six</title-bar><p>seven"
+    page = parse_page(source)
+    assert page.text(np.ones(len(page.tags), bool)).split() == "one two three four five six seven".split()
+
+
 def test_article_without_its_surroundings(spark):
     # Invented page with unclosed and misleading markup.
     source = (
