@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cyclesight.llm.clusters import cluster_vectors
 from cyclesight.llm.decontaminate import benchmark_passages
 from cyclesight.llm.language import document_languages
 from cyclesight.llm.licenses import scan_licenses
@@ -71,3 +72,8 @@ def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Main text of every web page."""
     return extract_pages(read_table(spark, tables, "pages"))
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector of 64 components with its cluster among 40, after five rounds."""
+    return cluster_vectors(read_table(spark, tables, "embeddings"))
