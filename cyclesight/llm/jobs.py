@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cyclesight.llm.clusters import cluster_vectors
 from cyclesight.llm.decontaminate import benchmark_passages
-from cyclesight.llm.language import document_languages
+from cyclesight.llm.language import document_languages, held_out
 from cyclesight.llm.licenses import scan_licenses
 from cyclesight.llm.lines import remove_repeated_lines
 from cyclesight.llm.mixture import mixed_occurrences
@@ -20,6 +20,7 @@ from cyclesight.llm.pages import extract_pages
 from cyclesight.llm.sharding import shard_documents
 from cyclesight.llm.simhash import near_duplicates
 from cyclesight.llm.tables import documents
+from cyclesight.llm.toxicity import toxic_documents
 from cyclesight.session import read_table
 
 
@@ -77,3 +78,10 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Every vector of 64 components with its cluster among 40, after five rounds."""
     return cluster_vectors(read_table(spark, tables, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document with the offending spans, learned from the labels that aren't held out."""
+    labels = read_table(spark, tables, "labels").where(~held_out())
+    docs = documents(spark, tables).select("doc_id", held_out().alias("held_out"), "text")
+    return toxic_documents(docs, labels)
