@@ -146,7 +146,9 @@ def grow_forest(
             level_value[leaves] = values - average_path_length(np.array([psi]))[0]
             np.add.at(paths, rows[ended], level_value[gid[ended]])
 
-        thr = f_lo + rng.random(len(counts)) * (f_hi - f_lo)
+        # Weighted ends instead of their difference, which can exceed the largest double.
+        at = rng.random(len(counts))
+        thr = np.maximum(f_lo * (1 - at) + f_hi * at, f_lo)
         thr = np.where(thr >= f_hi, f_lo, thr)
         split = np.flatnonzero(splittable)
         feature[split // width, base + split % width] = f[split]

@@ -8,8 +8,8 @@ tasks (``functions.forest_math``); Spark does the partitioning:
    and scores each group from large Arrow batches.  One shuffle of the feature
    rows, nothing on the driver.
 2. *Large groups* (a fleet, a bucket of a fleet): no task holds a whole group.
-   Every tree draws its own rows from the whole group by content hashes; exact
-   copies are counted first and drawn as often as their count asks for.  Trees
+   Every tree draws its own rows from the whole group by content hashes, in one
+   pass and without replacement; frequent copies are drawn by their number.  Trees
    are grown a few at a time, each from a few hundred rows.  Rows are then
    scored where they are:
 
@@ -40,7 +40,9 @@ from ..session import cut_lineage
 from ..spec import MAX_SAMPLES, SEED, TREES
 
 # Rows drawn per tree beyond its sample, so that chance rarely leaves it short.
-DRAW_SLACK = 1.25
+DRAW_SLACK = 1.5
+# Copies that make up this part of a group or more are drawn by their number.
+FREQUENT = 1000
 GROUP_ROWS = 28_000
 TREES_PER_TASK = 10
 ROWS_PER_SCORE_TASK = 200_000
@@ -190,30 +192,53 @@ def _group_starts(pdf: pd.DataFrame, group) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def _prime_from(n: int) -> int:
+    while any(n % i == 0 for i in range(2, math.isqrt(n) + 1)):
+        n += 1
+    return n
+
+
+def _many_copies(rows: DataFrame, group) -> DataFrame:
+    """Contents that make up ``1 / FREQUENT`` of a group or more, with their number of copies.
+
+    A heavy-hitter sketch per task, merged: rows aren't regrouped. Its counts are off
+    by less than a thousandth of the group.
+    """
+    top = F.expr(f"approx_top_k(_content, {FREQUENT}, {10 * FREQUENT})")
+    found = rows.groupBy(*group, "_m").agg(top.alias("_top")).select(*group, "_m", F.inline("_top").alias("_content", "_copies"))
+    return cut_lineage(found.where(F.col("_copies") * FREQUENT >= F.col("_m")).drop("_m"))
+
+
 def _tree_draws(big, group, features, n_trees, max_samples, seed) -> DataFrame:
     """The rows that each tree draws from its group, as ``_tree`` and ``_order``.
 
-    All draws of a group add up to ``n_trees * max_samples`` and some slack.  A
-    row's share of them is its number of copies over the group's size; the
-    fraction that remains is drawn by the row's hash.
+    Every row decides by its own hash how many trees it enters, and these are all different: it
+    walks round a prime number of places, of which the first ``n_trees`` are trees. Copies of a
+    row would make the same choice. That does no harm while they are few; a frequent row
+    enters each tree by its number of copies instead.
     """
     rows = big.withColumn("_content", F.xxhash64(*group, *features, F.lit(seed)))
-    copies = rows.groupBy(*group, "_content").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
-    share = F.coalesce("_copies", F.lit(1)) * F.lit(n_trees * max_samples * DRAW_SLACK) / F.col("_m")
-    drawn = (
-        rows.join(copies, [*group, "_content"], "left")
-        .withColumn("_draws", F.floor(share + F.col("_u")).cast("int"))
-        .where(F.col("_draws") > 0)
-        .dropDuplicates([*group, "_content"])
-        .withColumn("_draw", F.explode(F.sequence(F.lit(1), F.col("_draws"))))
-    )
-    return drawn.select(
-        *group,
-        *features,
-        F.pmod(F.xxhash64("_content", "_draw", F.lit(1)), F.lit(n_trees)).cast("int").alias("_tree"),
-        F.xxhash64("_content", "_draw", F.lit(2)).alias("_order"),
-        F.greatest(F.lit(1), F.ceil(F.col("_m") / ROWS_PER_SCORE_TASK)).cast("long").alias("_s"),
-    )
+    per_tree = F.lit(max_samples * DRAW_SLACK) / F.col("_m")
+    places = _prime_from(n_trees)
+    start, step = (F.xxhash64("_content", F.lit(i)) for i in (1, 2))
+    place = F.pmod(F.pmod(start, F.lit(places)) + F.col("_draw") * (1 + F.pmod(step, F.lit(places - 1))), F.lit(places))
+    size = F.greatest(F.lit(1), F.ceil(F.col("_m") / ROWS_PER_SCORE_TASK)).cast("long")
+    kept = [*group, *features, F.col("_tree").cast("int").alias("_tree"), F.xxhash64("_content", "_tree", "_copy").alias("_order"), size.alias("_s")]
+
+    frequent = _many_copies(rows, group)
+    some = not frequent.isEmpty()
+    single = rows.join(frequent, [*group, "_content"], "left_anti") if some else rows
+    draws = F.least(F.floor(per_tree * places + F.col("_u")), F.lit(places)).cast("int")
+    single = single.withColumn("_draws", draws).where(F.col("_draws") > 0).withColumn("_copy", F.lit(0))
+    single = single.withColumn("_draw", F.explode(F.sequence(F.lit(1), F.col("_draws")))).withColumn("_tree", place)
+    single = single.where(F.col("_tree") < n_trees).select(*kept)
+    if not some:
+        return single
+    repeated = rows.join(frequent, [*group, "_content"]).dropDuplicates([*group, "_content"])
+    repeated = repeated.withColumn("_tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
+    copies = F.floor(per_tree * F.col("_copies") + uniform_hash("_content", "_tree")).cast("int")
+    repeated = repeated.withColumn("_n", copies).where(F.col("_n") > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    return single.unionByName(repeated.select(*kept))
 
 
 def _fit_drawn(big, group, features, n_trees, max_samples, seed) -> DataFrame:

@@ -14,16 +14,17 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import uniform_hash
 from ..session import cut_lineage
 from ..spec import DEFAULT, SEED, TelemetrySpec
 from .broadcasting import maybe_broadcast
 
 RESTARTS = 8
-#: Distinct setting tuples per fleet from which the starting centres are chosen.
+#: Distinct setting tuples per fleet, on average, from which the starting centres are chosen.
 START_POINTS = 2000
 
 
@@ -57,15 +58,22 @@ def _weighted_kmeans(P: np.ndarray, w: np.ndarray, k: int, seed: int):
     return best, best_cost
 
 
+def _start_points(points: DataFrame, spec: TelemetrySpec, seed: int) -> DataFrame:
+    """About ``START_POINTS`` tuples of each fleet (all of a smaller one): those whose hash falls
+    below the fleet's rate. Every task picks its own, so none sorts or holds a fleet."""
+    rates = points.groupBy(spec.fleet).agg((F.lit(START_POINTS) / F.count(F.lit(1))).alias("_rate"))
+    drawn = points.withColumn("_draw", uniform_hash(*spec.settings, seed=seed)).join(maybe_broadcast(rates), spec.fleet)
+    return drawn.where(F.col("_draw") < F.col("_rate")).drop("_rate")
+
+
 def _starting_centres(points: DataFrame, counts: DataFrame, spec: TelemetrySpec, seed: int) -> DataFrame:
-    """``fleet, cond, <settings>``: k-means centres of ``START_POINTS`` tuples per fleet, drawn by hash."""
+    """``fleet, cond, <settings>``: k-means centres of a sample of each fleet's tuples."""
     s = list(spec.settings)
-    drawn = Window.partitionBy(spec.fleet).orderBy(F.xxhash64(*s, F.lit(seed)), *s)
-    sample = points.withColumn("_draw", F.row_number().over(drawn)).where(F.col("_draw") <= START_POINTS)
+    sample = _start_points(points, spec, seed)
     sample = sample.join(maybe_broadcast(counts), spec.fleet, "left").withColumn("k", F.coalesce("k", F.lit(1)))
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_draw")
+        pdf = pdf.sort_values(["_draw", *s])
         P = pdf[s].to_numpy(dtype=np.float64)
         k = min(max(1, int(pdf["k"].iloc[0])), len(P))
         C, _ = _weighted_kmeans(P, pdf["_w"].to_numpy(dtype=np.float64), k, seed)

@@ -8,7 +8,9 @@ the resulting small table (fleets x regimes rows) is broadcast back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..spec import DEFAULT, ZSCORE_EPS, TelemetrySpec
@@ -48,20 +50,6 @@ def regime_statistics(df: DataFrame, group: list[str], spec: TelemetrySpec = DEF
     )
 
 
-def zscore_columns(sensors, eps: float = ZSCORE_EPS, cond: str | None = "cond"):
-    """Expressions of the standardised sensors over a row joined with its group statistics."""
-    cols = []
-    for s in sensors:
-        x = F.col(s)
-        z = (x - F.col(f"mean__{s}")) / (F.col(f"stddev__{s}") + F.lit(eps))
-        z = F.when(F.col(f"min__{s}") == F.col(f"max__{s}"), F.lit(0.0)).otherwise(z)
-        z = F.when(x.isNull(), F.lit(None)).otherwise(z)
-        if cond is not None:
-            z = F.when(F.col(cond).isNull(), F.lit(None)).otherwise(z)
-        cols.append((s, z.cast("double")))
-    return cols
-
-
 def regime_zscore(
     df: DataFrame,
     group: list[str],
@@ -79,14 +67,37 @@ def regime_zscore(
     """
     if stats is None:
         stats = regime_stats(df.where(F.col(group[-1]).isNotNull()), group, sensors)
-    drop = [c for c in stats.columns if c not in group]
-    out = df.join(maybe_broadcast(stats), group, "left")
-    zs = zscore_columns(sensors, eps, cond=group[-1])
+    # One array per row instead of a column for each statistic: wide rows and long
+    # expressions fall out of compiled code.
+    facts = [
+        F.struct(
+            F.col(f"mean__{s}").alias("mean"),
+            (F.col(f"stddev__{s}") + F.lit(eps)).alias("divisor"),
+            (F.col(f"min__{s}") == F.col(f"max__{s}")).alias("constant"),
+        )
+        for s in sensors
+    ]
+    out = df.join(maybe_broadcast(stats.select(*group, F.array(*facts).alias("_facts"))), group, "left")
     if keep is not None:
-        mask = keep.select(spec.fleet, *[F.array_contains("keep_sensors", s).alias(f"keep__{s}") for s in sensors])
-        out = out.join(maybe_broadcast(mask), spec.fleet, "left")
-        zs = [(s, F.when(F.coalesce(F.col(f"keep__{s}"), F.lit(False)), z).otherwise(F.col(s))) for s, z in zs]
-        drop += [f"keep__{s}" for s in sensors]
-    for s, z in zs:
-        out = out.withColumn(s, z)
-    return out.drop(*drop)
+        out = out.join(maybe_broadcast(kept_flags(keep, sensors, spec)), spec.fleet, "left")
+
+    def scaled(x: Column, i: Column) -> Column:
+        own = F.col("_facts")[i]
+        z = F.when(x.isNotNull(), F.when(own["constant"], F.lit(0.0)).otherwise((x - own["mean"]) / own["divisor"]))
+        return z if keep is None else F.when(F.coalesce(F.col("_kept")[i], F.lit(False)), z).otherwise(x)
+
+    return map_sensors(out, sensors, scaled, df.columns)
+
+
+def kept_flags(keep: DataFrame, sensors, spec: TelemetrySpec = DEFAULT) -> DataFrame:
+    """Per fleet, ``_kept``: whether each sensor is on its keep-list."""
+    return keep.select(spec.fleet, F.array(*[F.array_contains("keep_sensors", s) for s in sensors]).alias("_kept"))
+
+
+def map_sensors(df: DataFrame, sensors, change: Callable[[Column, Column], Column], columns: list[str]) -> DataFrame:
+    """The given columns, with every sensor changed by a function of its value and its position."""
+    place = {s: i for i, s in enumerate(sensors)}
+    changed = F.transform(F.array(*[F.col(s).cast("double") for s in sensors]), change)
+    others = [c for c in columns if c not in place]
+    out = df.select(*others, changed.alias("_changed"))
+    return out.select(*[F.col("_changed")[place[c]].alias(c) if c in place else c for c in columns])

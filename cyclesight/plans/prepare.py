@@ -12,14 +12,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import row_hash_bucket, row_key, series_bucket
+from ..operators.broadcasting import maybe_broadcast
 from ..operators.labels import horizon_label
 from ..operators.profile import informative_sensors
 from ..operators.regimes import assign_regimes, fit_regimes, regime_counts
-from ..operators.scaling import regime_zscore
+from ..operators.scaling import kept_flags, map_sensors, regime_zscore
 from ..session import cut_lineage
 from ..spec import BUCKETS, DEFAULT, HORIZON, SEED, TelemetrySpec
 
@@ -68,8 +69,9 @@ def masked_sensors(df: DataFrame, keep: DataFrame, spec: TelemetrySpec = DEFAULT
     sensors with the others masked equals a forest over the kept ones; this
     lets fleets with different kept sensors share one plan.
     """
-    mask = keep.select(spec.fleet, *[F.array_contains("keep_sensors", s).alias(f"_keep_{s}") for s in spec.sensors])
-    out = df.join(F.broadcast(mask), spec.fleet, "left")
-    for s in spec.sensors:
-        out = out.withColumn(s, F.when(F.coalesce(F.col(f"_keep_{s}"), F.lit(False)), F.col(s)).otherwise(F.lit(0.0)))
-    return out.drop(*[f"_keep_{s}" for s in spec.sensors])
+    out = df.join(maybe_broadcast(kept_flags(keep, spec.sensors, spec)), spec.fleet, "left")
+
+    def masked(x: Column, i: Column) -> Column:
+        return F.when(F.coalesce(F.col("_kept")[i], F.lit(False)), x).otherwise(F.lit(0.0))
+
+    return map_sensors(out, spec.sensors, masked, df.columns)

@@ -120,3 +120,20 @@ def test_broadcast_scoring_does_not_shuffle_rows(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "MapInPandas" in plan and "Exchange" not in plan
     assert out.count() == len(rows)
+
+
+@pytest.mark.parametrize("size", [27_000, 29_000, 33_000])
+def test_trees_draw_without_replacement(spark, size):
+    big = spark.range(size).select(F.lit("g").alias("g"), *[F.rand(i).alias(c) for i, c in enumerate(FEATS)])
+    big = big.withColumn("_m", F.lit(size)).withColumn("_u", forest_mod.uniform_hash("g", *FEATS))
+    draws = forest_mod._tree_draws(big, ["g"], FEATS, 100, 256, 42)
+    assert draws.groupBy("_tree", *FEATS).count().where("count > 1").isEmpty()
+    per_tree = draws.groupBy("_tree").count().collect()
+    assert len(per_tree) == 100 and all(256 <= r["count"] < 550 for r in per_tree)
+
+
+def test_thresholds_lie_between_the_largest_doubles():
+    X = np.array([[-1.7976931348623157e308], [1.7976931348623157e308], *[[float(i)] for i in range(50)]])
+    _, threshold, _, _ = grow_forest(X, 1000, 256, 1)
+    assert np.isfinite(threshold).all()
+    assert 0.4 < (threshold[:, 0] < 0).mean() < 0.6

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cyclesight.operators import regimes
 from cyclesight.operators.regimes import assign_regimes, fit_regimes
+from cyclesight.spec import DEFAULT
 from cyclesight.streaming import telemetry as S
 
 
@@ -117,3 +118,16 @@ def test_stream_unit_scores_laws(spark, data_root):
     got = S.latest_versions(spark, f"{root}/out", ["fleet_code", "unit_nr", "time_cycles", "score"])
     assert got.count() == rows.count()
     assert got.where((F.col("score") <= 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_starting_points_are_drawn_where_the_rows_are(spark):
+    """No task sorts a fleet: the plan has no window, and the rows aren't shuffled."""
+    from cyclesight.operators.regimes import START_POINTS, _start_points
+
+    settings = [F.rand(i).alias(c) for i, c in enumerate(DEFAULT.settings)]
+    points = spark.range(60_000).select(F.when(F.col("id") < 300, "small").otherwise("large").alias("fleet_code"), *settings)
+    drawn = _start_points(points, DEFAULT, 42)
+    plan = drawn._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Sort" not in plan
+    sizes = {r["fleet_code"]: r["count"] for r in drawn.groupBy("fleet_code").count().collect()}
+    assert sizes["small"] == 300 and abs(sizes["large"] - START_POINTS) < 300
