@@ -163,8 +163,10 @@ def grow_forest(
     return feature, threshold, leaf_value, psi
 
 
-def fit_score(X: np.ndarray, n_trees: int, max_samples: int, seed: int, tiebreak: np.ndarray | None = None):
-    """Fit a forest on the rows of X and score those same rows.
+def fit_score(
+    X: np.ndarray, n_trees: int, max_samples: int, seed: int, tiebreak: np.ndarray | None = None, owners: np.ndarray | None = None
+):
+    """Fit a forest on the rows of X and score those same rows (with ``owners``, also explain them).
 
     Rows are put in content order first, so the result does not depend on
     input order.  Groups of at most ``max_samples`` rows (every tree sees
@@ -174,8 +176,10 @@ def fit_score(X: np.ndarray, n_trees: int, max_samples: int, seed: int, tiebreak
     order = canonical_order(X, tiebreak)
     Xs = X[order]
     m = len(X)
-    paths = np.zeros(m) if m <= max_samples else None
+    paths = np.zeros(m) if m <= max_samples and owners is None else None
     feat, thr, leaf, psi = grow_forest(Xs, n_trees, max_samples, seed, paths=paths)
+    if owners is not None:
+        return explain_rows(X, feat, thr, leaf, psi, owners)
     if paths is None:
         return score_rows(X, feat, thr, leaf, psi)
     denom = float(average_path_length(np.array([psi]))[0])
@@ -187,6 +191,20 @@ def fit_score(X: np.ndarray, n_trees: int, max_samples: int, seed: int, tiebreak
     return out
 
 
+def _end_nodes(xs: np.ndarray, feature: np.ndarray, threshold: np.ndarray, limit: int) -> np.ndarray:
+    """The node in which each row of ``xs`` ends, per tree."""
+    t_idx, r_idx = np.arange(feature.shape[0])[:, None], np.arange(xs.shape[0])[None, :]
+    node = np.zeros((feature.shape[0], xs.shape[0]), dtype=np.int64)
+    for _ in range(limit):
+        f = feature[t_idx, node]
+        internal = f >= 0
+        if not internal.any():
+            break
+        right = xs[r_idx, np.maximum(f, 0)] > threshold[t_idx, node]
+        node = np.where(internal, 2 * node + 1 + right, node)
+    return node
+
+
 def score_rows(X: np.ndarray, feature, threshold, leaf_value, psi: int, chunk: int = 20000) -> np.ndarray:
     """Anomaly score ``2 ** (-mean path length / c(psi))`` of each row of X;
     0.5 when ``c(psi)`` is 0 (a forest fitted on one row)."""
@@ -197,23 +215,66 @@ def score_rows(X: np.ndarray, feature, threshold, leaf_value, psi: int, chunk: i
     if n_trees == 0 or denom == 0.0:
         out.fill(0.5)
         return out
-    limit = depth_limit(psi)
     t_idx = np.arange(n_trees)[:, None]
     for start in range(0, n, chunk):
-        xs = X[start : start + chunk]
-        r_idx = np.arange(xs.shape[0])[None, :]
-        node = np.zeros((n_trees, xs.shape[0]), dtype=np.int64)
-        for _ in range(limit):
-            f = feature[t_idx, node]
-            internal = f >= 0
-            if not internal.any():
-                break
-            xv = xs[r_idx, np.maximum(f, 0)]
-            right = xv > threshold[t_idx, node]
-            node = np.where(internal, 2 * node + 1 + right, node)
+        node = _end_nodes(X[start : start + chunk], feature, threshold, depth_limit(psi))
         paths = leaf_value[t_idx, node]
         # Mean path length, taken relative to the first tree so that rows
         # isolated alike in every tree get exactly that path length.
         depth = paths[0] + (paths - paths[0]).mean(axis=0)
         out[start : start + chunk] = np.exp2(-depth / denom)
     return out
+
+
+def _expected_paths(feature: np.ndarray, leaf_value: np.ndarray, psi: int) -> np.ndarray:
+    """Mean path length of the training rows that pass through each node.
+
+    A leaf's value tells how many rows it holds: it is its depth plus ``c(rows)``.
+    """
+    sizes = average_path_length(np.arange(1, psi + 1))
+    depth = np.floor(np.log2(np.arange(1, feature.shape[1] + 1)))
+    rows = 1.0 + np.searchsorted((sizes[1:] + sizes[:-1]) / 2, leaf_value - depth)
+    expected = leaf_value.copy()
+    for level in range(int(depth[-1]) - 1, -1, -1):
+        at = np.arange(2**level - 1, 2 ** (level + 1) - 1)
+        left, right = 2 * at + 1, 2 * at + 2
+        split = feature[:, at] >= 0
+        both = rows[:, left] + rows[:, right]
+        mean = (rows[:, left] * expected[:, left] + rows[:, right] * expected[:, right]) / both
+        rows[:, at] = np.where(split, both, rows[:, at])
+        expected[:, at] = np.where(split, mean, expected[:, at])
+    return expected
+
+
+def explain_rows(X: np.ndarray, feature, threshold, leaf_value, psi: int, owners: np.ndarray, chunk: int = 5000) -> np.ndarray:
+    """Per row: its score, the score of a row to which nothing contributes, and what each owner contributes.
+
+    ``owners`` gives the number of the owner of each feature. On its way down a tree
+    a row's expected path length changes with every split; the change counts for the
+    owner of the split's feature. The contributions of a row add up to the logarithm
+    (base 2) of its score over the common one.
+    """
+    n_trees, n_nodes = feature.shape
+    out = np.zeros((len(X), 2 + int(owners.max(initial=-1)) + 1))
+    out[:, 0] = score_rows(X, feature, threshold, leaf_value, psi)
+    denom = float(average_path_length(np.array([psi]))[0])
+    if n_trees == 0 or denom == 0.0:
+        out[:, 1] = 0.5
+        return out
+    expected = _expected_paths(feature, leaf_value, psi) / (denom * n_trees)
+    out[:, 1] = np.exp2(-expected[:, 0].sum())
+    # Contributions up to each node: those up to its parent, and the change by the parent's split.
+    upto = np.zeros((n_trees, n_nodes, out.shape[1] - 2))
+    trees = np.arange(n_trees)[:, None]
+    for level in range(1, depth_limit(psi) + 1):
+        at = np.arange(2**level - 1, min(2 ** (level + 1) - 1, n_nodes))
+        parent = (at - 1) // 2
+        split = feature[:, parent]
+        upto[:, at] = upto[:, parent]
+        change = np.where(split >= 0, expected[:, parent] - expected[:, at], 0.0)
+        upto[trees, at[None, :], owners[np.maximum(split, 0)]] += change
+    for start in range(0, len(X), chunk):
+        node = _end_nodes(X[start : start + chunk], feature, threshold, depth_limit(psi))
+        for tree, ends in zip(upto, node):
+            out[start : start + chunk, 2:] += tree[ends]
+    return out

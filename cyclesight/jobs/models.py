@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import row_key, sanitize, series_uid
 from ..operators import approx as A
+from ..operators.broadcasting import maybe_broadcast
+from ..operators.change_points import sensor_change_points as _change_points
+from ..operators.covariance import covariance_scores
+from ..operators.curve import detection_report
 from ..operators.forest import isolation_forest
 from ..operators.profile import informative_sensors
 from ..operators.regimes import assign_regimes, fit_regimes, regime_counts
+from ..operators.scaling import kept_flags, map_sensors
 from ..operators.scaling import regime_statistics as _regime_statistics
 from ..operators.windows import series_window_features
 from ..plans import detectors as D
 from ..plans.deliveries import fit_detector, score_deliveries
+from ..plans.prepare import masked_sensors
 from ..plans.prepare import prepare_telemetry as _prepare
 from ..session import cut_lineage, fleets, kept_dir, readings, work_dir
 from ..session import lines as lines_table
@@ -194,6 +200,28 @@ def detection_lead_time(spark: SparkSession, tables: str) -> DataFrame:
     return D.lead_time(_prepared(spark, tables), "C4_proposed")
 
 
+def anomaly_attribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Every reading that the flagship detector flags, with each kept sensor's share in its score."""
+    return D.explain_alarms(_prepared(spark, tables))
+
+
+def covariance_detector(spark: SparkSession, tables: str) -> DataFrame:
+    """A baseline without trees: metrics per fleet of each reading's distance from
+    the fleet's usual joint sensor behaviour."""
+    prepared = _prepared(spark, tables)
+    rows = masked_sensors(prepared.rows, prepared.keep)
+    rows = cut_lineage(rows.select("fleet_code", "label", *[sanitize(s, "zero").alias(s) for s in SENSORS]))
+    return detection_report(covariance_scores(rows, "fleet_code", list(SENSORS)), ["fleet_code"])
+
+
+def sensor_change_points(spark: SparkSession, tables: str) -> DataFrame:
+    """When each kept sensor of a unit shifted to a new level, and by how much."""
+    prepared = _prepared(spark, tables)
+    kept = prepared.rows.join(maybe_broadcast(kept_flags(prepared.keep, SENSORS)), "fleet_code")
+    columns = [*KEY3, *SENSORS]
+    return _change_points(map_sensors(kept, SENSORS, lambda x, i: F.when(F.col("_kept")[i], x), columns))
+
+
 def tagged_config_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Row-level scores of all four configurations beside each row's label."""
     scores = D.config_scores(_prepared(spark, tables), CONFIGS)

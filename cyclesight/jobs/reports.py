@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.asof import asof_join
 from ..session import kept_dir, result_docs, scoring_runs, work_dir
 from ..sources import results as R
 from ..sources.runlog import RUN_RECORD, append_csv, read_csv
@@ -65,6 +66,14 @@ def results_changes(spark: SparkSession, tables: str) -> DataFrame:
     return R.entry_changes(R.flatten_entries(_parsed(spark, tables)))
 
 
+def sweep_results_asof(spark: SparkSession, tables: str) -> DataFrame:
+    """Each scoring sweep with the readable results document that was current when it started."""
+    sweeps = scoring_runs(spark, tables).groupBy("sweep_id").agg(F.min("started_at").alias("started_at"))
+    documents = _parsed(spark, tables).where(F.col("reason").isNull()).select("doc_id", "written_at")
+    paired = asof_join(sweeps, documents, time="started_at", since="written_at", tie="doc_id")
+    return paired.select("sweep_id", "started_at", "doc_id", "written_at")
+
+
 def auc_pivot(spark: SparkSession, tables: str) -> DataFrame:
     """Current AUC of the four configurations side by side, per fleet; a
     fleet whose latest document holds no configuration gets a row of nulls."""

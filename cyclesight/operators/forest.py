@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import uniform_hash
-from ..functions.forest_math import fit_score, grow_forest, score_rows
+from ..functions.forest_math import explain_rows, fit_score, grow_forest, score_rows
 from ..session import cut_lineage
 from ..spec import MAX_SAMPLES, SEED, TREES
 
@@ -50,9 +50,24 @@ ROWS_PER_SCORE_TASK = 200_000
 MAX_BROADCAST_NODES = 10_000_000
 
 
-def _score_schema(df: DataFrame, carry) -> T.StructType:
+def _score_schema(df: DataFrame, carry, owners=None) -> T.StructType:
     fields = [df.schema[c] for c in carry]
-    return T.StructType([*fields, T.StructField("score", T.DoubleType(), False)])
+    explained = [] if owners is None else T.StructType.fromDDL("base_score double, contributions array<double>").fields
+    return T.StructType([*fields, T.StructField("score", T.DoubleType(), False), *explained])
+
+
+def _with_scores(rows: pd.DataFrame, scores: np.ndarray, owners) -> pd.DataFrame:
+    if owners is None:
+        return rows.assign(score=scores)
+    return rows.assign(score=scores[:, 0], base_score=scores[:, 1], contributions=list(scores[:, 2:]))
+
+
+def _scores_of(X: np.ndarray, forest: tuple, owners) -> np.ndarray:
+    return score_rows(X, *forest) if owners is None else explain_rows(X, *forest, owners)
+
+
+def _room(rows: int, owners) -> np.ndarray:
+    return np.empty(rows if owners is None else (rows, 3 + int(owners.max(initial=-1))))
 
 
 def _matrix(pdf: pd.DataFrame, features) -> np.ndarray:
@@ -72,6 +87,7 @@ def isolation_forest(
     group_rows: int = GROUP_ROWS,
     materialise: bool = True,
     clustered: bool = False,
+    owners: list[int] | None = None,
 ) -> DataFrame:
     """Fit one forest per value of ``group`` and score that group's rows.
 
@@ -83,12 +99,17 @@ def isolation_forest(
     ``clustered`` the rows of each group already stand together in one
     partition, as after a window over the group, and groups are small: they are
     fitted right there.
+
+    ``owners`` asks for reasons. It gives each feature the number of what it belongs
+    to (such as its sensor) and adds ``base_score``, one value per forest, and
+    ``contributions``: how far each owner moved ``log2(score)`` away from it.
     """
     group, features, carry = list(group), list(features), list(carry)
+    owners = None if owners is None else np.array(owners, dtype=np.int64)
     cols = list(dict.fromkeys([*group, *carry, *features]))
     rows = df.select(*cols).withColumn("_u", uniform_hash(*group, *features, seed=seed))
     if clustered:
-        return _fit_and_score(rows, group, features, carry, n_trees, max_samples, seed)
+        return _fit_and_score(rows, group, features, carry, n_trees, max_samples, seed, owners)
     if materialise:
         rows = cut_lineage(rows)
     if not group:
@@ -98,18 +119,18 @@ def isolation_forest(
     is_large = F.col("_m") > group_rows
     groups, large = sizes.agg(F.count("*"), F.count(F.when(is_large, 1))).first()
     if not large:
-        return _fit_and_score(_arranged(rows, group), group, features, carry, n_trees, max_samples, seed)
+        return _fit_and_score(_arranged(rows, group), group, features, carry, n_trees, max_samples, seed, owners)
     big = rows.join(sizes.where(is_large), group)
     trees = _fit_drawn(big, group, features, n_trees, max_samples, seed)
     n_nodes = 2 ** (math.ceil(math.log2(max_samples)) + 1) - 1
     if large * n_trees * n_nodes > MAX_BROADCAST_NODES:
-        scored = _score_salted(big, trees, group, features, carry)
+        scored = _score_salted(big, trees, group, features, carry, owners)
     else:
-        scored = _score_broadcast(rows if large == groups else big, trees, group, features, carry)
+        scored = _score_broadcast(rows if large == groups else big, trees, group, features, carry, owners)
     if large == groups:
         return scored
     small = _arranged(rows.join(sizes.where(~is_large), group, "left_semi"), group)
-    return scored.unionByName(_fit_and_score(small, group, features, carry, n_trees, max_samples, seed))
+    return scored.unionByName(_fit_and_score(small, group, features, carry, n_trees, max_samples, seed, owners))
 
 
 def fit_forests(
@@ -137,7 +158,7 @@ def _arranged(rows: DataFrame, group) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows.sparkSession), *group).sortWithinPartitions(*group)
 
 
-def _fit_and_score(rows, group, features, carry, n_trees, max_samples, seed) -> DataFrame:
+def _fit_and_score(rows, group, features, carry, n_trees, max_samples, seed, owners=None) -> DataFrame:
     """Fit and score every (small) group in one pass.
 
     A group's rows are contiguous; ``mapInPandas`` receives large Arrow
@@ -145,18 +166,16 @@ def _fit_and_score(rows, group, features, carry, n_trees, max_samples, seed) ->
     JVM-to-Python round trip per group.  A group cut by a batch boundary is
     carried into the next batch.
     """
-    schema = _score_schema(rows, carry)
+    schema = _score_schema(rows, carry, owners)
 
     def score_groups(pdf: pd.DataFrame) -> pd.DataFrame:
         starts = _group_starts(pdf, group)
         X_all = _matrix(pdf, features)
         u_all = pdf["_u"].to_numpy()
-        scores = np.empty(len(pdf), dtype=np.float64)
+        scores = _room(len(pdf), owners)
         for a, b in zip(starts, [*starts[1:], len(pdf)]):
-            scores[a:b] = fit_score(X_all[a:b], n_trees, max_samples, seed, u_all[a:b])
-        out = pdf[carry].reset_index(drop=True)
-        out["score"] = scores
-        return out
+            scores[a:b] = fit_score(X_all[a:b], n_trees, max_samples, seed, u_all[a:b], owners)
+        return _with_scores(pdf[carry].reset_index(drop=True), scores, owners)
 
     def run(batches):
         pending = None
@@ -272,47 +291,41 @@ def _stack_trees(pdf: pd.DataFrame):
     return stacked("_feature", np.int32, -1), stacked("_threshold", np.float64, 0), stacked("_leaf", np.float64, 0), int(pdf["_psi"].max())
 
 
-def _score_broadcast(rows, trees, group, features, carry) -> DataFrame:
+def _score_broadcast(rows, trees, group, features, carry, owners=None) -> DataFrame:
     """Collect the (size-checked) forests, broadcast them, score in place."""
     forests = {}
     for key, pdf in trees.toPandas().groupby(group, sort=False):
         key = key if isinstance(key, tuple) else (key,)
         forests[tuple(key)] = _stack_trees(pdf)
     shared = rows.sparkSession.sparkContext.broadcast(forests)
-    schema = _score_schema(rows, carry)
+    schema = _score_schema(rows, carry, owners)
 
     def score(batches):
         table = shared.value
         for pdf in batches:
             if pdf.empty:
                 continue
-            out = pdf[carry].copy()
-            out["score"] = 0.5
+            scores = _room(len(pdf), owners)
             for key, idx in pdf.groupby(group, sort=False).indices.items():
                 key = key if isinstance(key, tuple) else (key,)
-                feat, thr, leaf, psi = table[tuple(key)]
-                X = _matrix(pdf.iloc[idx], features)
-                out.iloc[idx, out.columns.get_loc("score")] = score_rows(X, feat, thr, leaf, psi)
-            yield out
+                scores[idx] = _scores_of(_matrix(pdf.iloc[idx], features), table[tuple(key)], owners)
+            yield _with_scores(pdf[carry], scores, owners)
 
     return rows.mapInPandas(score, schema)
 
 
-def _score_salted(rows, trees, group, features, carry) -> DataFrame:
+def _score_salted(rows, trees, group, features, carry, owners=None) -> DataFrame:
     """Score without collecting the forests: split each group into salts of
     bounded size, copy its trees to every salt, cogroup (group, salt)."""
     salts = F.greatest(F.lit(1), F.ceil(F.col("_m") / ROWS_PER_SCORE_TASK))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*carry, *features), salts).cast("int"))
     tree_copies = trees.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_s") - 1).cast("array<int>")))
-    schema = _score_schema(rows, carry)
+    schema = _score_schema(rows, carry, owners)
 
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty:
             return pd.DataFrame({f.name: [] for f in schema.fields})
-        feat, thr, leaf, psi = _stack_trees(right)
-        out = left[carry].copy()
-        out["score"] = score_rows(_matrix(left, features), feat, thr, leaf, psi)
-        return out
+        return _with_scores(left[carry], _scores_of(_matrix(left, features), _stack_trees(right), owners), owners)
 
     keys = [*group, "_salt"]
     return salted.groupBy(*keys).cogroup(tree_copies.groupBy(*keys)).applyInPandas(score, schema)
