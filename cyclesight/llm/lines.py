@@ -84,21 +84,21 @@ def _over_runs(values: np.ndarray, combine: Callable, first: np.ndarray, length:
     return out
 
 
+def line_ids(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A 128-bit id for each line of a text, made from its words, and the words before each line and in all."""
+    _, total = cut_lines(text)
+    words = text.split()
+    spaced = " ".join(words)
+    at = np.cumsum(np.fromiter(chain((0,), map(len, words)), np.int64, len(words) + 1) + 1)[total] - 1
+    lines = map(spaced.__getitem__, map(slice, at[:-1].tolist(), (at[1:] - 1).tolist()))
+    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, lines)), np.uint64).reshape(-1, 2), total
+
+
 class LongRuns:
     """The shortest runs of at least ``min_words`` words that start or end at each line of a text."""
 
-    def __init__(self, text: str, min_words: int):
-        _, total = cut_lines(text)
-        self.first = self.length = np.empty(0, np.int64)
-        self.ids = np.empty((0, 2), np.uint64)
-        self.keys = self.longest = np.empty(0, np.uint64)
-        if total[-1] < min_words:
-            return
-        words = text.split()
-        spaced = " ".join(words)
-        at = np.cumsum(np.fromiter(chain((0,), map(len, words)), np.int64, len(words) + 1) + 1)[total] - 1
-        lines = map(spaced.__getitem__, map(slice, at[:-1].tolist(), (at[1:] - 1).tolist()))
-        self.ids = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, lines)), np.uint64).reshape(-1, 2)
+    def __init__(self, ids: np.ndarray, total: np.ndarray, min_words: int):
+        self.ids = ids
         starts = np.flatnonzero(total[:-1] + min_words <= total[-1])
         ends = np.flatnonzero(total >= min_words)
         forward = np.searchsorted(total, total[starts] + min_words)
@@ -163,20 +163,24 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
         agree in doc_id and text count as one document and are treated alike.
     """
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [LongRuns(x.as_py() or "", min_words) for x in batch.column(2)]
-            found = [x.anchors() for x in texts]
-            sizes = [len(x[0]) for x in found]
-            doc = pa.array(np.repeat(np.arange(len(found)), sizes))
-            columns = [batch.column(0).take(doc), batch.column(1).take(doc), *(pa.array(_joined([x[k] for x in found])) for k in (0, 1))]
-            columns.append(pa.array(np.repeat([len(x.ids) for x in texts], sizes), pa.int32()))
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "same", "anchor", "n", "n_lines"])
+            # Shorter texts can't hold a run.
+            read = ((i, *line_ids(x.as_py())) for i, x in enumerate(batch.column(2)) if len(x.as_py() or "") >= 2 * min_words - 1)
+            found = [(i, ids, total.astype(np.int32), *LongRuns(ids, total, min_words).anchors()) for i, ids, total in read if total[-1] >= min_words]
+            kept, ids, totals, anchors, counts = zip(*found) if found else ([], [], [], [], [])
+            columns = [batch.column(c).take(pa.array(kept, pa.int64())) for c in (0, 1)]
+            columns += [pa.array([x.tobytes() for x in part], pa.binary()) for part in (ids, totals)]
+            columns += [pa.array([x.view(np.int64) for x in part], pa.list_(pa.int64())) for part in (anchors, counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "same", "ids", "total", "anchor", "n"])
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shared = (np.array(x.as_py(), np.int64).view(np.uint64) for x in batch.column(3))
-            found = [LongRuns(x.as_py(), min_words).named(a) for x, a in zip(batch.column(2), shared, strict=True)]
+            found = []
+            for ids, total, anchors in zip(*(batch.column(c) for c in (2, 3, 4)), strict=True):
+                ids = np.frombuffer(ids.as_py(), np.uint64).reshape(-1, 2)
+                own = LongRuns(ids, np.frombuffer(total.as_py(), np.int32).astype(np.int64), min_words)
+                found.append(own.named(np.array(anchors.as_py(), np.int64).view(np.uint64)))
             doc = pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found]))
             columns = [batch.column(0).take(doc), batch.column(1).take(doc)]
             columns += [pa.array(_joined([x[k] for x in found]), pa.int32()) for k in (0, 1)]
@@ -186,11 +190,13 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     text_key = F.struct(F.xxhash64("text").alias("a"), F.hash("text").alias("b"))
     key_type = "same struct<a: bigint, b: int>"
     keyed = docs.select(F.col("doc_id").cast("long"), text_key.alias("same"), F.col("text").cast("string").alias("text"))
-    found = stored(keyed.mapInArrow(anchors, f"doc_id long, {key_type}, anchor long, n long, n_lines int"), "line-anchors")
+    schema = f"doc_id long, {key_type}, ids binary, total binary, anchor array<long>, n array<long>"
+    found = stored(keyed.mapInArrow(lines, schema), "lines")
 
     # One row for each text and anchor, with the first and last document that have the text.
     owner = F.struct("doc_id")
-    texts = found.groupBy("same", "anchor").agg(
+    anchors = found.select("doc_id", "same", F.inline(F.arrays_zip("anchor", "n")), (F.octet_length("total") / 4 - 1).cast("int").alias("n_lines"))
+    texts = anchors.groupBy("same", "anchor").agg(
         F.min(owner).alias("owner"), F.max(owner).alias("last"), F.max("n").alias("n"), F.max("n_lines").alias("n_lines")
     )
     texts = stored(texts, "line-texts")
@@ -201,28 +207,25 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
         .groupBy("same")
         .agg(F.min("owner").alias("owner"), F.max("n_lines").alias("n_lines"), F.collect_set(F.when(F.col("places") > 1, F.col("anchor"))).alias("anchors"))
     )
-    # What is joined to the documents grows with them, so it is never broadcast.
-    marked = stored(keyed.join(suspects.hint("merge"), "same", "left"), "line-suspects")
-    copy = F.col("owner").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("owner.doc_id"))
-    searched = F.col("owner").isNotNull() & ~copy & (F.size("anchors") > 0)
+    suspects = stored(suspects, "line-suspects")
 
-    named = stored(
-        marked.where(searched).select("doc_id", "same", "text", "anchors").mapInArrow(
-            runs, f"doc_id long, {key_type}, first int, n int, name long, name2 long"
-        ),
-        "line-runs",
-    )
+    # What is joined to the documents grows with them, so it is never broadcast.
+    searched = found.drop("anchor", "n").join(suspects.where(F.size("anchors") > 0).hint("merge"), "same")
+    searched = searched.where(F.col("doc_id").eqNullSafe(F.col("owner.doc_id"))).select("doc_id", "same", "ids", "total", "anchors")
+    named = stored(searched.mapInArrow(runs, f"doc_id long, {key_type}, first int, n int, name long, name2 long"), "line-runs")
     place = F.struct("doc_id", "same", "first")
     repeated = named.groupBy("name", "name2").agg(F.min(place).alias("kept"), F.max(place).alias("other")).where("kept != other")
     copies = named.join(repeated.select("name", "name2", "kept"), ["name", "name2"]).where(place != F.col("kept"))
-    lines = copies.select("same", F.sequence("first", F.col("first") + F.col("n") - 1).alias("lines"))
-    deleted = lines.groupBy("same").agg(F.array_distinct(F.flatten(F.collect_set("lines"))).alias("gone"))
+    listed = copies.select("same", F.sequence("first", F.col("first") + F.col("n") - 1).alias("lines"))
+    deleted = listed.groupBy("same").agg(F.array_distinct(F.flatten(F.collect_set("lines"))).alias("gone"))
 
-    changed = marked.where(searched).join(deleted.hint("merge"), "same", "left").select(
-        "doc_id", _without_lines("text", "gone").alias("text"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_deleted")
-    )
-    return marked.where(~searched).select(
+    decided = suspects.drop("anchors").join(deleted, "same", "left")
+    copy = F.col("owner").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("owner.doc_id"))
+    cut = F.col("gone").isNotNull() & ~copy
+    # Texts that stay as they are don't pass through Python.
+    shortened = _without_lines(F.when(cut, F.col("text")), F.when(cut, F.col("gone")))
+    return keyed.join(decided.hint("merge"), "same", "left").select(
         "doc_id",
-        F.when(copy, "").otherwise(F.col("text")).alias("text"),
-        F.when(copy, F.col("n_lines")).otherwise(0).alias("n_deleted"),
-    ).unionByName(changed)
+        F.when(copy, "").when(cut, shortened).otherwise(F.col("text")).alias("text"),
+        F.when(copy, F.col("n_lines")).when(cut, F.size("gone")).otherwise(0).alias("n_deleted"),
+    )
