@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 #: Items are held in memory in blocks of about this many bytes of text.
 BLOCK_BYTES = 32_000_000
-#: Of shorter items only exact copies count: some of their words stand in many texts by chance.
+#: Of items with fewer words only exact copies count: some of their words stand in many texts by chance.
 SHORTEST_EDITED = 8
+#: Items with fewer words remove no document: common phrases would take clean ones along.
+SHORTEST_REMOVING = 5
 MATCH, MISMATCH, GAP = 1.0, 0.5, 0.5
 
 _SPACED = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
@@ -120,7 +122,7 @@ class ItemBlock:
         at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
         return np.unique(self.holders[at], return_counts=True)
 
-    def find(self, text: str | None, least: float) -> list[dict]:
+    def find(self, text: str | None, least: float, shortest_edited: int = SHORTEST_EDITED) -> list[dict]:
         """Items that a text holds with at least the share ``least`` of their full score; short ones in full."""
         ids = self.word_ids(text)
         numbers, at = self.hits(ids)
@@ -130,7 +132,7 @@ class ItemBlock:
                 found += [dict(item_id=item, score=1.0, first_word=first, last_word=first) for item in self.single.get(word, ())]
         for item, kept in zip(*(x.tolist() for x in self.pairs_kept(np.unique(numbers))), strict=True):
             words, best = self.words[item], (0.0, 0, 0)
-            share = least if len(words) >= SHORTEST_EDITED else 1.0
+            share = least if len(words) >= shortest_edited else 1.0
             fewest, longest = copy_bounds(len(words), share)
             if kept < fewest:
                 continue
@@ -159,38 +161,38 @@ def _regions(places: np.ndarray, fewest: int, longest: int, size: int) -> list[t
     return list(zip(first[np.append(True, apart)].tolist(), last[np.append(apart, True)].tolist(), strict=True))
 
 
-def item_blocks(items: DataFrame) -> Iterator[ItemBlock]:
-    """The test items in blocks of bounded size."""
+def item_blocks(items: DataFrame, shortest: int = 1) -> Iterator[ItemBlock]:
+    """The test items of at least ``shortest`` words, in blocks of bounded size."""
     items = items.where("text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, ceil(size / BLOCK_BYTES))
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
-        block = ItemBlock.of([(r["item_id"], r["text"]) for r in rows])
+        block = ItemBlock.of([(r["item_id"], r["text"]) for r in rows if len(normal_words(r["text"])) >= shortest])
         if block.ids:
             yield block
 
 
-def passages(block: ItemBlock, text: Column, least: float) -> Column:
+def passages(block: ItemBlock, text: Column, least: float, shortest_edited: int) -> Column:
     """Items of the block found in a text, each with its score and the words it spans."""
 
     @F.arrow_udf(FOUND)
     def search(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("first_word", pa.int32()), ("last_word", pa.int32())]))
-        return pa.array([block.find(x.as_py(), least) for x in texts], kind)
+        return pa.array([block.find(x.as_py(), least, shortest_edited) for x in texts], kind)
 
     return search(text.cast("string"))
 
 
-def benchmark_passages(docs: DataFrame, items: DataFrame, least: float = 0.6) -> DataFrame:
+def benchmark_passages(docs: DataFrame, items: DataFrame, least: float = 0.6, shortest_edited: int = SHORTEST_EDITED) -> DataFrame:
     """Test items found in documents.
 
     Args:
         docs: ``doc_id`` and ``text``; other columns are ignored.
         items: ``item_id`` and ``text`` of the test items. Null texts and texts without
-            words take no part. Items under eight words count only where all their words
-            stand in a row.
+            words take no part.
         least: smallest score, as a share of the item's score against itself.
+        shortest_edited: items with fewer words count only where all their words stand in a row.
 
     Returns:
         A row per document and item: ``doc_id``, ``item_id``, ``score`` (0 to 1),
@@ -199,14 +201,20 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, least: float = 0.6) ->
     """
     out = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double, first_word int, last_word int")
     for block in item_blocks(items):
-        found = docs.select(F.col("doc_id").cast("long"), F.explode(passages(block, F.col("text"), least)).alias("p"))
+        found = docs.select(F.col("doc_id").cast("long"), F.explode(passages(block, F.col("text"), least, shortest_edited)).alias("p"))
         out = out.unionByName(found.select("doc_id", "p.*"))
     return out
 
 
-def without_benchmark_passages(docs: DataFrame, items: DataFrame, least: float = 0.6) -> DataFrame:
-    """The documents that hold no test item; all their columns stay."""
+def without_benchmark_passages(
+    docs: DataFrame,
+    items: DataFrame,
+    least: float = 0.6,
+    shortest_edited: int = SHORTEST_EDITED,
+    shortest_removing: int = SHORTEST_REMOVING,
+) -> DataFrame:
+    """The documents that hold no test item of ``shortest_removing`` words or more; all their columns stay."""
     clean = docs
-    for block in item_blocks(items):
-        clean = clean.where(F.size(passages(block, F.col("text"), least)) == 0)
+    for block in item_blocks(items, shortest_removing):
+        clean = clean.where(F.size(passages(block, F.col("text"), least, shortest_edited)) == 0)
     return clean

@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 #: Trigrams are hashed into this many cells, which bounds the model at 256 KB a language.
 CELLS = 1 << 16
-#: Languages below this share after the first fit leave the set at once.
-SMALL_SHARE = 0.02
 #: Weight of the penalty: log-likelihood that each further language must add, per log trigram.
 PENALTY = 3.0
 #: Label of texts without letters.
@@ -58,37 +56,43 @@ class LanguageModel:
 
     def mixture(self, text: str | None) -> tuple[list[str], list[float]]:
         """The languages of a text with their shares, largest first; none for a text without letters."""
-        cells = trigram_cells(text)
+        # Equal trigrams count together: a text takes no more room than the model.
+        cells, counts = np.unique(trigram_cells(text), return_counts=True)
         if not len(cells) or not self.languages:
             return [], []
         table = self.probability[cells]
         chosen = np.arange(len(self.languages))
-        shares, fit = _proportions(table)
-        if (shares < SMALL_SHARE).any():
-            chosen = np.flatnonzero((shares >= SMALL_SHARE) | (shares == shares.max()))
-            shares, fit = _proportions(table[:, chosen])
+        shares, fit = _proportions(table, counts)
+        least = PENALTY * np.log(counts.sum() + 1)
+        # If all but the largest can go together, each of them can go alone.
+        fewer = np.array([shares.argmax()])
         while len(chosen) > 1:
-            fewer = np.delete(np.arange(len(chosen)), shares.argmin())
-            next_shares, next_fit = _proportions(table[:, chosen[fewer]])
-            if fit - next_fit > PENALTY * np.log(len(cells) + 1):
+            next_shares, next_fit = _proportions(table[:, chosen[fewer]], counts)
+            if fit - next_fit <= least:
+                chosen, shares, fit = chosen[fewer], next_shares, next_fit
+            elif len(fewer) == len(chosen) - 1:
                 break
-            chosen, shares, fit = chosen[fewer], next_shares, next_fit
+            fewer = np.delete(np.arange(len(chosen)), shares.argmin())
         order = np.argsort(-shares, kind="stable")
         return [self.languages[i] for i in chosen[order]], shares[order].tolist()
 
 
-def _proportions(table: np.ndarray) -> tuple[np.ndarray, float]:
-    """Maximum-likelihood shares of the columns by expectation-maximisation, and the log-likelihood."""
-    n, k = table.shape
+def _proportions(table: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
+    """Maximum-likelihood shares of the columns by expectation-maximisation, and the log-likelihood.
+
+    Row i of the table was drawn ``counts[i]`` times.
+    """
+    n, k = counts.sum(), table.shape[1]
+    counts = counts.astype(table.dtype)
     shares = np.full(k, 1 / k, table.dtype)
-    for _ in range(60 if k > 1 else 0):
-        moved = shares * ((1 / (table @ shares)) @ table) / n
-        done = np.abs(moved - shares).max() < 1e-3
+    for _ in range(100 if k > 1 else 0):
+        moved = shares * ((counts / (table @ shares)) @ table) / n
+        done = np.abs(moved - shares).max() < 1e-4
         shares = moved
         if done:
             break
     shares = shares / shares.sum()
-    return shares.astype(np.float64), float(np.log(table @ shares).sum(dtype=np.float64))
+    return shares.astype(np.float64), float((counts * np.log(table @ shares)).sum(dtype=np.float64))
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel:

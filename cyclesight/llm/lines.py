@@ -167,19 +167,20 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
         for batch in batches:
             # Shorter texts can't hold a run.
             read = ((i, *line_ids(x.as_py())) for i, x in enumerate(batch.column(2)) if len(x.as_py() or "") >= 2 * min_words - 1)
-            found = [(i, ids, total.astype(np.int32), *LongRuns(ids, total, min_words).anchors()) for i, ids, total in read if total[-1] >= min_words]
-            kept, ids, totals, anchors, counts = zip(*found) if found else ([], [], [], [], [])
+            found = [(i, ids, np.diff(total).astype(np.int32), *LongRuns(ids, total, min_words).anchors()) for i, ids, total in read if total[-1] >= min_words]
+            kept, ids, words, anchors, counts = zip(*found) if found else ([], [], [], [], [])
             columns = [batch.column(c).take(pa.array(kept, pa.int64())) for c in (0, 1)]
-            columns += [pa.array([x.tobytes() for x in part], pa.binary()) for part in (ids, totals)]
+            columns += [pa.array([x.tobytes() for x in part], pa.binary()) for part in (ids, words)]
             columns += [pa.array([x.view(np.int64) for x in part], pa.list_(pa.int64())) for part in (anchors, counts)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "same", "ids", "total", "anchor", "n"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "same", "ids", "words", "anchor", "n"])
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for ids, total, anchors in zip(*(batch.column(c) for c in (2, 3, 4)), strict=True):
+            for ids, words, anchors in zip(*(batch.column(c) for c in (2, 3, 4)), strict=True):
                 ids = np.frombuffer(ids.as_py(), np.uint64).reshape(-1, 2)
-                own = LongRuns(ids, np.frombuffer(total.as_py(), np.int32).astype(np.int64), min_words)
+                total = np.append(0, np.cumsum(np.frombuffer(words.as_py(), np.int32), dtype=np.int64))
+                own = LongRuns(ids, total, min_words)
                 found.append(own.named(np.array(anchors.as_py(), np.int64).view(np.uint64)))
             doc = pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found]))
             columns = [batch.column(0).take(doc), batch.column(1).take(doc)]
@@ -190,12 +191,12 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     text_key = F.struct(F.xxhash64("text").alias("a"), F.hash("text").alias("b"))
     key_type = "same struct<a: bigint, b: int>"
     keyed = docs.select(F.col("doc_id").cast("long"), text_key.alias("same"), F.col("text").cast("string").alias("text"))
-    schema = f"doc_id long, {key_type}, ids binary, total binary, anchor array<long>, n array<long>"
+    schema = f"doc_id long, {key_type}, ids binary, words binary, anchor array<long>, n array<long>"
     found = stored(keyed.mapInArrow(lines, schema), "lines")
 
     # One row for each text and anchor, with the first and last document that have the text.
     owner = F.struct("doc_id")
-    anchors = found.select("doc_id", "same", F.inline(F.arrays_zip("anchor", "n")), (F.octet_length("total") / 4 - 1).cast("int").alias("n_lines"))
+    anchors = found.select("doc_id", "same", F.inline(F.arrays_zip("anchor", "n")), (F.octet_length("words") / 4).cast("int").alias("n_lines"))
     texts = anchors.groupBy("same", "anchor").agg(
         F.min(owner).alias("owner"), F.max(owner).alias("last"), F.max("n").alias("n"), F.max("n_lines").alias("n_lines")
     )
@@ -211,7 +212,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     # What is joined to the documents grows with them, so it is never broadcast.
     searched = found.drop("anchor", "n").join(suspects.where(F.size("anchors") > 0).hint("merge"), "same")
-    searched = searched.where(F.col("doc_id").eqNullSafe(F.col("owner.doc_id"))).select("doc_id", "same", "ids", "total", "anchors")
+    searched = searched.where(F.col("doc_id").eqNullSafe(F.col("owner.doc_id"))).select("doc_id", "same", "ids", "words", "anchors")
     named = stored(searched.mapInArrow(runs, f"doc_id long, {key_type}, first int, n int, name long, name2 long"), "line-runs")
     place = F.struct("doc_id", "same", "first")
     repeated = named.groupBy("name", "name2").agg(F.min(place).alias("kept"), F.max(place).alias("other")).where("kept != other")

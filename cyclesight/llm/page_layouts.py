@@ -25,6 +25,12 @@ MAIN = [
     ("main", ""),
     ("section", "story"),
 ]
+#: Classes that name boilerplate on elements that hold the whole page or the main text beside it.
+MISLEADING = [
+    *("has-sidebar", "no-sidebar", "right-sidebar", "with-sidebar layout", "content-sidebar-wrap", "sidebar-left main"),
+    *("cookies-not-set", "cookie-consent-pending", "page-with-comments", "comments-open", "has-ads", "ad-free"),
+    *("nav-open", "menu-closed", "sticky-header", "has-footer", "no-header", "newsletter-page", "social-enabled"),
+]
 _MAIN = re.compile(r"data-main=(\d)")
 
 
@@ -89,7 +95,8 @@ def example_page(rng: random.Random) -> str:
     main = _element(tag, main, 1, name)
     for _ in range(rng.choice([0, 0, 1, 2])):
         beside = _boilerplate(rng) if rng.random() < 0.4 else ""
-        main = _element(rng.choice(["div", "main", "section"]), main + beside, 1, rng.choice(["", "page", "wrapper", "container", "row"]))
+        named = rng.choice(["", "page", "wrapper", "container", "row", rng.choice(MISLEADING), rng.choice(MISLEADING)])
+        main = _element(rng.choice(["div", "main", "section"]), main + beside, 1, named)
     title = _element(rng.choice(["h1", "p", "div"]), _words(rng, 1, 10), 0)
     menu = _element("nav", _links(rng), 0) if rng.random() < 0.7 else _element("div", _links(rng), 0, rng.choice(["menu", "navbar"]))
     top = [_element("header", title + rng.choice(["", menu]), 0)] if rng.random() < 0.5 else []
@@ -97,7 +104,10 @@ def example_page(rng: random.Random) -> str:
     before = [_boilerplate(rng) for _ in range(rng.choice([0, 1, 1, 2]))]
     after = [_boilerplate(rng) for _ in range(rng.choice([0, 0, 1, 2]))]
     bottom = _element(*rng.choice([("footer", "&copy; " + _words(rng, 2, 30), 0), ("div", "&copy; " + _words(rng, 2, 30), 0, "footer")]))
-    return "<html data-main=1><body data-main=1>" + "".join([*top, *before, main, *after, bottom]) + "</body></html>"
+    body = "".join([*top, *before, main, *after, bottom])
+    # Some frameworks put one form around the whole page.
+    body = _element("form", body, 1) if rng.random() < 0.15 else body
+    return "<html data-main=1>" + _element("body", body, 1, rng.choice(["", "", rng.choice(MISLEADING)])) + "</html>"
 
 
 def labels(source: str) -> list[int]:

@@ -196,17 +196,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFra
         digits) and ``component_id``, the smallest doc_id reachable over links.
         Null and empty texts have fingerprint zero and link like any other.
         Rows with a null doc_id take part, but never name a component; without
-        another id in reach their component_id is null.
+        another id in reach their component_id is null. Texts alone make links: rows
+        that share a doc_id but not their text may be in different components.
     """
     marked = stored(fingerprints(docs, shingle), "fingerprints")
     nodes = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("id")), "fingerprint-nodes")
-    found = connected_components(close_links(nodes.where("id is not null"), bits))
-    classes = stored(
-        nodes.join(found, nodes["id"] == found["node"], "left").select(
-            "fp", F.coalesce("component", "id").alias("component_id")
-        ),
-        "fingerprint-classes",
-    )
+    found = connected_components(close_links(nodes.select("fp", F.col("fp").alias("id")), bits))
+    members = nodes.join(found, nodes["fp"] == found["node"], "left").select("fp", "id", F.coalesce("component", "fp").alias("component"))
+    smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))
+    classes = stored(members.join(smallest, "component").select("fp", "component_id"), "fingerprint-classes")
     return marked.join(classes, "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )

@@ -106,3 +106,10 @@ def test_odd_rows(spark, odd_docs, make_docs):
     assert benchmark_passages(make_docs([]), items).count() == 0
     assert benchmark_passages(odd_docs, items.limit(0)).count() == 0
     assert without_benchmark_passages(odd_docs, items.limit(0)).count() == odd_docs.count()
+
+
+def test_very_short_items_remove_no_document(spark, make_docs):
+    docs = make_docs([(1, "what is the capital of this country"), (2, "say yes or no"), (3, None)])
+    items = spark.createDataFrame([(1, "yes"), (2, "the capital of"), (3, "what is the capital of")], "item_id long, text string")
+    assert {r.doc_id for r in without_benchmark_passages(docs, items).collect()} == {2, 3}
+    assert without_benchmark_passages(docs, items, shortest_removing=1).count() == 1

@@ -2,7 +2,10 @@
 
 import random
 
-from cyclesight.llm.language import document_languages, learn_languages, with_known_language
+import numpy as np
+import pytest
+
+from cyclesight.llm.language import CELLS, LanguageModel, document_languages, learn_languages, trigram_cells, with_known_language
 
 SYLLABLES = {"xa": ["ka", "lo", "mi", "tu"], "xb": ["sch", "ein", "zu", "ber"], "xc": ["été", "oui", "eau", "ç"]}
 
@@ -46,3 +49,17 @@ def test_odd_rows(odd_docs, make_docs):
     unlabelled = make_docs([(1, "some words", None, None)])
     assert document_languages(unlabelled).first().lang_pred == "und"
     assert document_languages(make_docs([])).count() == 0
+
+
+def test_a_small_passage_in_another_language_is_listed():
+    """Only the penalised fit decides: 1.5 % of a long text are enough."""
+    rng = np.random.default_rng(8)
+    words = {x: ["".join(rng.choice(list(letters), 5)) for _ in range(300)] for x, letters in (("aa", "abcdefg"), ("bb", "mnopqrs"), ("cc", "tuvwxyz"))}
+    probability = np.full((CELLS, 3), 0.5)
+    for k, own in enumerate(words.values()):
+        np.add.at(probability[:, k], trigram_cells(" ".join(own)), 2000)
+    model = LanguageModel(list(words), (probability / probability.sum(axis=0)).astype(np.float32))
+    text = " ".join([*rng.choice(words["aa"], 9850), *rng.choice(words["bb"], 150)])
+    languages, shares = model.mixture(text)
+    assert languages == ["aa", "bb"] and shares[1] == pytest.approx(0.015, abs=0.004)
+    assert model.mixture(" ".join(rng.choice(words["cc"], 500)))[0] == ["cc"]

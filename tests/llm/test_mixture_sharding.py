@@ -87,11 +87,22 @@ def test_shards(make_docs):
     assert 20_000 / 9 * 0.9 < moved < 20_000 / 9 * 1.1
 
 
-def test_a_heavier_shard_only_gains(make_docs):
+def test_movement_stays_in_branches_that_change(make_docs):
     docs = make_docs([(i, "x") for i in range(5000)])
-    before = {r.doc_id: r.shard for r in shard_documents(docs, 6, [1, 1, 1, 1, 1, 1]).collect()}
-    after = {r.doc_id: r.shard for r in shard_documents(docs, 6, [1, 1, 1, 3, 1, 1]).collect()}
-    assert all(after[i] in (s, 3) for i, s in before.items())
+
+    def placed(weights: list[float]) -> dict[int, int]:
+        return {r.doc_id: r.shard for r in shard_documents(docs, len(weights), weights).collect()}
+
+    before = placed([1, 1, 1, 1, 1, 1])
+    # The first rack weighs as much as before: no document leaves or enters it.
+    inside = placed([1.75, 0.25, 1, 1, 1, 1])
+    assert all(s == before[i] or before[i] == 1 and s == 0 for i, s in inside.items())
+    # The second rack and the first region grow: they only gain, and so does the shard within its rack.
+    after = placed([1, 1, 1, 3, 1, 1])
+    for i, s in before.items():
+        assert after[i] == s or after[i] < 4
+        assert s >= 4 or after[i] in (s, 2, 3)
+        assert s not in (2, 3) or after[i] in (s, 3)
     assert Counter(after.values())[3] == pytest.approx(5000 * 3 / 8, rel=0.1)
 
 

@@ -67,3 +67,24 @@ def test_article_without_its_surroundings(spark):
         (3, "", 0),
     ]
     assert extract_pages(spark.createDataFrame([], PAGES)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "start, end",
+    [
+        *((f"<body class='{x}'>", "") for x in ("has-sidebar", "no-sidebar", "right-sidebar", "cookies-not-set", "page-with-comments")),
+        ("<body><div class='content-sidebar-wrap'>", "</div>"),
+        ("<body><form id='aspnetForm' action='/page'>", "</form>"),
+    ],
+)
+def test_the_article_stays_whatever_holds_it(trees, start, end):
+    # An invented page, laid out as blog themes and older web frameworks do.
+    said = [f"Paragraph {i} of the article tells, in a few plain words, what happened on day {i}." for i in range(8)]
+    source = (
+        f"<html>{start}<nav><ul><li><a href='/'>Home</a></li><li><a href='/all'>All</a></li></ul></nav>"
+        f"<article><h1>A plain title</h1>{''.join(f'<p>{x}</p>' for x in said)}</article>"
+        f"<div class='sidebar'><p>Other things to read</p></div><footer>&copy; The site</footer>{end}</body></html>"
+    )
+    page = parse_page(source)
+    kept = decode(trees.margin(describe(page)), np.array(page.parents))
+    assert page.text(kept).split("\n\n") == ["A plain title", *said]

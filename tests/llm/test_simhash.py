@@ -98,3 +98,12 @@ def test_texts_without_an_id_of_their_own_stay(make_docs):
     rows = [(None, a), (None, a), (None, b), (None, c), (3, c.upper()), (7, d), (7, e), (7, e), (9, d)]
     kept = simhash.one_per_group(make_docs(rows)).collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, a), (0, b), (3, c.upper()), (7, d), (7, e)])
+
+
+def test_groups_hang_together_over_texts_alone(make_docs):
+    """Null ids lie in the group of their text, and a shared id doesn't join two groups."""
+    rng = random.Random(17)
+    a, b = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(2))
+    rows = [(1, a), (None, a.upper()), (7, a), (7, b), (20, b), (None, "text without any id")]
+    found = simhash.near_duplicates(make_docs(rows)).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 1), (1, 1), (7, 1), (7, 7), (20, 7)]
