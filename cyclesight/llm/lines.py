@@ -217,8 +217,10 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     place = F.struct("doc_id", "same", "first")
     repeated = named.groupBy("name", "name2").agg(F.min(place).alias("kept"), F.max(place).alias("other")).where("kept != other")
     copies = named.join(repeated.select("name", "name2", "kept"), ["name", "name2"]).where(place != F.col("kept"))
-    listed = copies.select("same", F.sequence("first", F.col("first") + F.col("n") - 1).alias("lines"))
-    deleted = listed.groupBy("same").agg(F.array_distinct(F.flatten(F.collect_set("lines"))).alias("gone"))
+    # Runs overlap, so they are listed line by line only once they stand together.
+    runs_of = copies.groupBy("same").agg(F.collect_set(F.struct("first", "n")).alias("runs"))
+    lines_of = F.transform("runs", lambda run: F.sequence(run["first"], run["first"] + run["n"] - 1))
+    deleted = runs_of.select("same", F.array_distinct(F.flatten(lines_of)).alias("gone"))
 
     decided = suspects.drop("anchors").join(deleted, "same", "left")
     copy = F.col("owner").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("owner.doc_id"))
