@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cyclesight.functions.columns import row_hash_bucket, row_key, series_bucket
+from cyclesight.functions.columns import row_hash_bucket, row_key, sanitize, series_bucket
 from pyspark.sql import Window
 
 from cyclesight.operators.windows import _feature_columns, bucket_window_features, series_window_features
@@ -63,3 +63,23 @@ def test_bucket_windows_equal_one_big_window(spark, data_root, many_slices):
     b = direct.select(*keys, *feats).exceptAll(sliced.select(*keys, *feats))
     assert sliced.count() == direct.count() == df.count()
     assert a.count() == 0 and b.count() == 0
+
+
+def test_batch_features_equal_window_aggregates(spark):
+    """Made-up values with nulls, NaN and infinities, in a series that spans several batches."""
+    odd = F.when(F.col("c") % 13 == 0, None).when(F.col("c") % 97 == 5, float("nan")).when(F.col("c") % 89 == 7, float("inf"))
+    df = spark.range(900).select(
+        F.lit("F").alias("fleet_code"), (F.col("id") % 3 + F.col("id") % 2).alias("unit_nr"), F.col("id").alias("time_cycles"), F.col("id").alias("c")
+    ).withColumn("x", odd.otherwise(F.sin("c") * 1000)).drop("c")
+    part = Window.partitionBy("fleet_code", "unit_nr").orderBy("time_cycles", "x")
+    names = ["time_cycles", "x", "x_rm", "x_rs", "x_dl"]
+    expected = df.select("*", *_feature_columns(["x"], part.rowsBetween(-19, 0), part, 20, ("rm", "rs", "dl"))).select(*names)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+    try:
+        found = series_window_features(df, ["x"], spec=SPEC).select(*names).orderBy("time_cycles").collect()
+        finite = series_window_features(df, ["x"], spec=SPEC, finite="zero").select(*names).orderBy("time_cycles").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [str(r) for r in found] == [str(r) for r in expected.orderBy("time_cycles").collect()]
+    made_finite = expected.select("time_cycles", *[sanitize(c, "zero").alias(c) for c in names[1:]]).orderBy("time_cycles")
+    assert finite == made_finite.collect()
