@@ -6,12 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .broadcasting import maybe_broadcast
-
 RIDGE = 0.001
 
 
@@ -58,17 +56,41 @@ def fit_covariances(df: DataFrame, group: str, features: list[str], ridge: float
     return df.select(group, *features).mapInPandas(partial, sums).groupBy(group).applyInPandas(whole, fitted)
 
 
+def _squared_distances(X: np.ndarray, mean: np.ndarray, whitening: np.ndarray) -> np.ndarray:
+    """Squared length of each column's whitened deviation.
+
+    Terms are added one after the other and not as a matrix product, whose rounding
+    depends on a row's place: equal rows get equal distances.
+    """
+    apart, total = X - mean[:, None], np.zeros(X.shape[1])
+    for weights in whitening:
+        independent = np.zeros(X.shape[1])
+        for i in np.flatnonzero(weights):
+            independent += weights[i] * apart[i]
+        total += independent * independent
+    return total
+
+
 def covariance_scores(df: DataFrame, group: str, features: list[str], ridge: float = RIDGE) -> DataFrame:
     """``df`` with ``score``, the squared distance of its row from the group's mean.
 
     ``features`` are finite doubles and ``group`` is never null. ``ridge`` is added to each
-    variance, so constant features are allowed. Equal rows get equal scores.
+    variance, so constant features are allowed. Equal rows get equal scores. What is fitted, a
+    small matrix per group, passes through Spark's driver.
     """
-    apart = F.zip_with(F.array(*features), "_mean", lambda x, m: x - m)
-
-    def total(values, term):
-        return F.aggregate(values, F.lit(0.0), lambda s, x: s + term(x))
-
-    independent = F.transform("_whitening", lambda row: total(F.zip_with(row, apart, lambda w, d: w * d), lambda x: x))
-    fitted = maybe_broadcast(fit_covariances(df, group, features, ridge))
-    return df.join(fitted, group).select(*df.columns, total(independent, lambda x: x * x).alias("score"))
+    fitted = {
+        name: (np.array(mean), np.array(whitening))
+        for name, mean, whitening in fit_covariances(df, group, features, ridge).select(group, "_mean", "_whitening").collect()
+    }
+    schema = T.StructType([*df.schema.fields, T.StructField("score", T.DoubleType())])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            X = np.array([batch.column(c).to_numpy() for c in features]).reshape(len(features), -1)
+            scores = np.zeros(batch.num_rows)
+            names = batch.column(group).to_pandas()
+            for name, own in names.groupby(names, sort=False).indices.items():
+                scores[own] = _squared_distances(X[:, own], *fitted[name])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=schema.names)
+
+    return df.mapInArrow(score, schema)

@@ -76,3 +76,10 @@ def test_missing_label_fails(spark):
     labels = spark.createDataFrame([(1, 1)], "row_id long, label int")
     with pytest.raises(Exception, match="no label"):
         curve.join_labels(scores, labels, ["row_id"]).collect()
+
+
+def test_running_totals_bring_the_sum_of_their_part(spark, many_slices):
+    points = spark.range(60).select((F.col("id") % 2).alias("g"), "id", F.lit(2).alias("count"))
+    rows = running_totals(points, ["g"], "id", ["count"], whole="all_").collect()
+    assert {(r.g, r.all_count) for r in rows} == {(0, 60), (1, 60)} and len(rows) == 60
+    assert {r.all_count for r in running_totals(points, [], "id", ["count"], whole="all_").collect()} == {120}
