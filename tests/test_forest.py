@@ -137,3 +137,19 @@ def test_thresholds_lie_between_the_largest_doubles():
     _, threshold, _, _ = grow_forest(X, 1000, 256, 1)
     assert np.isfinite(threshold).all()
     assert 0.4 < (threshold[:, 0] < 0).mean() < 0.6
+
+
+def test_prepared_features_are_stored_for_drawn_rows_only(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    df = _frame(spark, [("x", k, *map(float, rng.normal(size=3))) for k in range(4000)])
+    stored = []
+    monkeypatch.setattr(forest_mod, "cut_lineage", lambda df, store=forest_mod.cut_lineage: stored.append(store(df)) or stored[-1])
+
+    def prepare(rows):
+        return rows.select("g", "k", F.array("a", "b", "c").alias("features"))
+
+    given = {"n_trees": 2, "group_rows": 300}
+    found = isolation_forest(df, ["g"], "features", ["g", "k"], prepare=prepare, **given).collect()
+    with_features = [t.where(F.col("_x").isNotNull()).count() for t in stored if "_x" in t.columns]
+    assert with_features and max(with_features) < 1500
+    assert {(r.g, r.k): r.score for r in found} == _scores(df, **given)
