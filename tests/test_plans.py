@@ -34,3 +34,8 @@ def test_scans_prune_columns_and_partitions(spark, data_root):
     assert "ReadSchema: struct<fleet_code:string,unit_nr:bigint>" in plan
     plan = _plan(ingest.parquet_scan(spark, tables))
     assert "PartitionFilters: [isnotnull(fleet_code" in plan
+
+
+def test_lifetimes_of_few_units_reach_the_rows_without_a_shuffle(spark, data_root):
+    plan = _plan(telemetry.remaining_life(spark, str(data_root / "sf0.001")))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
