@@ -6,6 +6,8 @@ from __future__ import annotations
 import re
 
 from cyclesight.jobs import ingest, telemetry
+from cyclesight.session import lines
+from cyclesight.sources import text
 
 
 def _plan(df) -> str:
@@ -39,3 +41,8 @@ def test_scans_prune_columns_and_partitions(spark, data_root):
 def test_lifetimes_of_few_units_reach_the_rows_without_a_shuffle(spark, data_root):
     plan = _plan(telemetry.remaining_life(spark, str(data_root / "sf0.001")))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_delivered_lines_are_split_once(spark, data_root):
+    parsed = text.parse_lines(lines(spark, str(data_root / "sf0.001")))
+    assert _plan(text.valid_rows(parsed)).count("split(") == 1
