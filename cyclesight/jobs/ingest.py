@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import lines, readings, work_dir
+from ..session import cut_lineage, lines, readings, work_dir
 from ..sources import store, text
 from ..spec import DEFAULT
 
 TYPED = list(DEFAULT.columns)
 KEY = ["fleet_code", "unit_nr", "time_cycles"]
+# Names of so many units, about 50 MB, are broadcast to the stored rows.
+MAX_BROADCAST_UNITS = 1_000_000
 
 
 def text_scan(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,13 +55,20 @@ def merged_readings(stored: DataFrame, raw: DataFrame) -> DataFrame:
     """Stored readings brought up to date with delivered lines.
 
     A delivered key replaces all its stored copies by its last valid line: by
-    arrival, then by file name, then by line.
+    arrival, then by file name, then by line.  Rows of units that weren't delivered
+    stay where they are: only the others are shuffled to be compared by key.
     """
     arrivals = raw.groupBy("source_file").agg(F.max("received_at").alias("received_at"))
     valid = text.valid_rows(text.parse_lines(raw)).join(arrivals, "source_file")
     last = F.max_by(F.struct(*[c for c in TYPED if c not in KEY]), F.struct("received_at", "source_file", "line_no"))
-    latest = valid.groupBy(*KEY).agg(last.alias("row")).select(*KEY, "row.*").select(*TYPED)
-    return stored.select(*TYPED).join(latest.select(*KEY), KEY, "left_anti").unionByName(latest)
+    latest = cut_lineage(valid.groupBy(*KEY).agg(last.alias("row")).select(*KEY, "row.*").select(*TYPED))
+    series, keys, stored = list(DEFAULT.series), latest.select(*KEY), stored.select(*TYPED)
+    units = cut_lineage(keys.select(*series).distinct())
+    if units.count() > MAX_BROADCAST_UNITS:
+        return stored.join(keys, KEY, "left_anti").unionByName(latest)
+    units = F.broadcast(units)
+    delivered = stored.join(units, series, "left_semi").join(keys, KEY, "left_anti")
+    return stored.join(units, series, "left_anti").unionByName(delivered).unionByName(latest)
 
 
 def merge_deliveries(spark: SparkSession, tables: str) -> DataFrame:

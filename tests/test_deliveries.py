@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import datetime
 
 import pytest
@@ -70,6 +71,20 @@ def test_latest_delivered_line_replaces_stored_copies(spark):
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
 
 
+def test_rows_of_other_units_are_merged_without_a_comparison_by_key(spark, monkeypatch):
+    day = "2026-01-01"
+    known = _lines(spark, [(_file("A"), n, _line(n // 3, n % 3), day) for n in range(9)])
+    readings = text.valid_rows(text.parse_lines(known)).select(*ingest.TYPED)
+    raw = _lines(spark, [(_file("A"), 1, _line(1, 1, 20.0), day), (_file("A"), 2, _line(7, 1, 20.0), day)])
+    merged = ingest.merged_readings(readings, raw)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"BroadcastHashJoin \[fleet_code#\d+, unit_nr#\d+L\], \[[^]]*\], LeftAnti", plan)
+    rows = sorted((r.unit_nr, r.time_cycles, r.s_1) for r in merged.collect())
+    assert rows == sorted([(u, c, 20.0 if (u, c) == (1, 1) else 1.0) for u in range(3) for c in range(3)] + [(7, 1, 20.0)])
+    monkeypatch.setattr(ingest, "MAX_BROADCAST_UNITS", 0)
+    assert rows == sorted((r.unit_nr, r.time_cycles, r.s_1) for r in ingest.merged_readings(readings, raw).collect())
+
+
 def test_merge_job_matches_brute_force(spark, data_root):
     tables = str(data_root / "sf0.001")
     merged = ingest.merge_deliveries(spark, tables)
