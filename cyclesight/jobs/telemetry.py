@@ -148,7 +148,7 @@ def telemetry_quality_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def _window_job(spark, tables, stat: str) -> DataFrame:
     r = readings(spark, tables)
-    feats = series_window_features_op(r, SENSORS, stats=(stat,))
+    feats = series_window_features_op(r, SENSORS, stats=(stat,), carry=KEY3)
     return feats.select(*KEY3, *[f"{s}_{stat}" for s in SENSORS])
 
 
