@@ -46,24 +46,18 @@ def fleet_counts(df: DataFrame, spec: TelemetrySpec = DEFAULT, rsd: float = 0.00
     )
 
 
-#: Bounds looked up together.
-BLOCK = 32
+def count_below(df: DataFrame, key: str, bounds: str, name: str, most: int) -> DataFrame:
+    """``df`` with the column ``name``: how many of the ascending ``bounds`` (at most ``most``) lie strictly below ``key``.
 
-
-def count_below(key, bounds) -> F.Column:
-    """How many of the ascending ``bounds`` lie strictly below ``key``.
-
-    Two levels: first every ``BLOCK``-th bound, then the bounds inside the
-    block found, so a lookup costs about ``2 * BLOCK`` comparisons instead of
-    one per bound.  Each level is a single array expression, which the
-    optimizer never duplicates into later grouping keys.
+    A binary search with a column per step. Each step reads one bound by its place, so
+    it stays within generated code and its cost doesn't depend on how many bounds there are.
     """
-    key = F.col(key) if isinstance(key, str) else key
-    bounds = F.col(bounds) if isinstance(bounds, str) else bounds
-    coarse = F.filter(bounds, lambda b, i: (i + 1) % BLOCK == 0)
-    blocks = F.size(F.filter(coarse, lambda b: b < key))
-    inside = F.slice(bounds, blocks * BLOCK + 1, BLOCK - 1)
-    return blocks * BLOCK + F.size(F.filter(inside, lambda b: b < key))
+    df = df.withColumn(name, F.lit(0))
+    for power in range(most.bit_length() - 1, -1, -1):
+        # There is no bound beyond the last one, and null is not below the key.
+        further = F.get(bounds, F.col(name) + (2**power - 1)) < F.col(key)
+        df = df.withColumn(name, F.col(name) + F.when(further, 2**power).otherwise(0))
+    return df
 
 
 def approx_roc_auc(df: DataFrame, keys: list[str], score: str = "score", label: str = "label", bins: int = 1000) -> DataFrame:
@@ -76,7 +70,7 @@ def approx_roc_auc(df: DataFrame, keys: list[str], score: str = "score", label:
     rows = scored_rows(df, score)
     fractions = [i / bins for i in range(1, bins)]
     bounds = rows.groupBy(*keys).agg(F.array_distinct(F.percentile_approx(score, fractions, 10 * bins)).alias("_b"))
-    binned = rows.join(bounds, keys).withColumn("_bin", count_below(score, "_b"))
+    binned = count_below(rows.join(bounds, keys), score, "_b", "_bin", bins)
     hist = binned.groupBy(*keys, "_bin").agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("double").alias("pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("double").alias("neg"),

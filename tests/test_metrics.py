@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclesight.operators import curve
-from cyclesight.operators.approx import approx_prevalence_threshold, approx_roc_auc
+from cyclesight.operators.approx import approx_prevalence_threshold, approx_roc_auc, count_below
 from cyclesight.operators.prefix import running_totals
 
 
@@ -83,3 +83,12 @@ def test_running_totals_bring_the_sum_of_their_part(spark, many_slices):
     rows = running_totals(points, ["g"], "id", ["count"], whole="all_").collect()
     assert {(r.g, r.all_count) for r in rows} == {(0, 60), (1, 60)} and len(rows) == 60
     assert {r.all_count for r in running_totals(points, [], "id", ["count"], whole="all_").collect()} == {120}
+
+
+def test_bins_are_found_by_generated_code(spark):
+    bounds = np.unique(np.random.default_rng(5).integers(0, 5000, 999)).astype(float)
+    keys = [-1.0, *bounds[::97], *(bounds[::89] + 0.5), 1e9]
+    df = spark.createDataFrame([(float(k), bounds.tolist()) for k in keys], "x double, b array<double>")
+    found = count_below(df, "x", "b", "bin", 1000)
+    assert [r.bin for r in found.select("bin").collect()] == np.searchsorted(bounds, keys).tolist()
+    assert "lambda" not in found._jdf.queryExecution().executedPlan().toString()
