@@ -5,8 +5,12 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from cyclesight.jobs import ingest, telemetry
-from cyclesight.session import lines
+from cyclesight.plans.detectors import config_scores
+from cyclesight.plans.prepare import prepare_telemetry
+from cyclesight.session import fleets, lines, readings
 from cyclesight.sources import text
 
 
@@ -46,3 +50,11 @@ def test_lifetimes_of_few_units_reach_the_rows_without_a_shuffle(spark, data_roo
 def test_delivered_lines_are_split_once(spark, data_root):
     parsed = text.parse_lines(lines(spark, str(data_root / "sf0.001")))
     assert _plan(text.valid_rows(parsed)).count("split(") == 1
+
+
+@pytest.mark.parametrize("config", ["C3_win_unaware", "C4_proposed"])
+def test_window_features_of_small_groups_are_not_shuffled(spark, data_root, config):
+    tables = str(data_root / "sf0.001")
+    plan = _plan(config_scores(prepare_telemetry(readings(spark, tables), fleets(spark, tables)), [config]))
+    fitted, features = plan.index("MapInPandas"), plan.index("MapInArrow")
+    assert fitted < features and "Exchange" not in plan[fitted:features]

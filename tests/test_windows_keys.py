@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cyclesight.functions.columns import row_hash_bucket, row_key, sanitize, series_bucket
 from pyspark.sql import Window
 
+from cyclesight.operators import windows
 from cyclesight.operators.windows import _feature_columns, bucket_window_features, series_window_features
 from cyclesight.session import readings
 from cyclesight.spec import TelemetrySpec
@@ -65,6 +66,19 @@ def test_bucket_windows_equal_one_big_window(spark, data_root, many_slices):
     assert a.count() == 0 and b.count() == 0
 
 
+@pytest.mark.parametrize("bits", [0, 2])
+def test_bucket_windows_reach_back_over_many_slices(spark, monkeypatch, bits):
+    """Units of one to four rows each, so that a frame spans more units than a slice has."""
+    monkeypatch.setattr(windows, "SLICE_BITS", bits)
+    df = spark.range(400).select(
+        F.lit("F").alias("fleet_code"), (F.col("id") % 3).alias("b"), F.floor(F.sqrt("id") * 7 - 60).alias("unit_nr"),
+        F.col("id").alias("time_cycles"), F.round(F.sin("id") * 100).alias("x"),
+    )
+    names = [*df.columns, "x_rm", "x_rs", "x_dl"]
+    sliced = bucket_window_features(df, ["x"], "b", spec=SPEC).select(names).orderBy("time_cycles").collect()
+    assert sliced == bucket_window_features_direct(df, ["x"], "b").select(names).orderBy("time_cycles").collect()
+
+
 def test_batch_features_equal_window_aggregates(spark):
     """Made-up values with nulls, NaN and infinities, in a series that spans several batches."""
     odd = F.when(F.col("c") % 13 == 0, None).when(F.col("c") % 97 == 5, float("nan")).when(F.col("c") % 89 == 7, float("inf"))
